@@ -1,0 +1,24 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A broadcast side is shipped whole to every executor; keep it to a few
+# million narrow rows.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def sized_join(left: DataFrame, right: DataFrame, on: str | list[str] | Column,
+               how: str = "inner", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Joins ``left`` to ``right``, broadcasting ``right`` only if it is proven small.
+
+    The right side is counted first.  At or below ``max_broadcast_rows`` it
+    is broadcast and ``left`` is never shuffled, which also keeps a hot key
+    of ``left`` in place; above it the join is left to the planner, where
+    adaptive execution splits skewed partitions.
+    """
+    if right.count() <= max_broadcast_rows:
+        right = F.broadcast(right)
+    return left.join(right, on, how)

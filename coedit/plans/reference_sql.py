@@ -1,3 +1,249 @@
-"""DuckDB SQL stating the result of queries that SQL can express."""
+"""DuckDB SQL that states the result of the named queries SQL can express.
 
-REFERENCE_SQL: dict[str, str] = {}
+The input tables are views under their own names (``rev_records``,
+``article_records``, ``title_queries``, ``lineitem``, ``orders``,
+``events``).  Each query is a top-level constant built from the shared
+stages below, written from the definitions of the jobs, not from their
+Spark code: plain ``row_number`` over the whole key set for dense ids, a
+self-join on the contributor for the dot products.  They serve as an
+independent statement of the expected rows in tests.
+"""
+
+from __future__ import annotations
+
+NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
+COORD = r"(?s)\{\{(?i:coord)\|(.*?)\}\}"
+
+
+def _num(i: int) -> str:
+    return f"(CASE WHEN regexp_full_match(f[{i}], '{NUMBER}') THEN CAST(f[{i}] AS DOUBLE) END)"
+
+
+def _sign(i: int, pos: str, neg: str) -> str:
+    return f"(CASE f[{i}] WHEN '{pos}' THEN 1e0 WHEN '{neg}' THEN -1e0 END)"
+
+
+def _deg(*idx: int) -> str:
+    parts = [_num(idx[0])] + [f"{_num(i)} / {s}" for i, s in zip(idx[1:], ("60e0", "3600e0"))]
+    return "(" + " + ".join(parts) + ")"
+
+
+_LAT = (f"CASE ns_at WHEN 2 THEN {_deg(1)} * {_sign(2, 'N', 'S')} "
+        f"WHEN 3 THEN {_deg(1, 2)} * {_sign(3, 'N', 'S')} "
+        f"WHEN 4 THEN {_deg(1, 2, 3)} * {_sign(4, 'N', 'S')} ELSE {_num(1)} END")
+_LNG = (f"CASE ns_at WHEN 2 THEN {_deg(3)} * {_sign(4, 'E', 'W')} "
+        f"WHEN 3 THEN {_deg(4, 5)} * {_sign(6, 'E', 'W')} "
+        f"WHEN 4 THEN {_deg(5, 6, 7)} * {_sign(8, 'E', 'W')} ELSE {_num(2)} END")
+
+# Stages of the job, in order; every query below reads a prefix of them.
+_STAGES = [
+    ("rev", """
+  SELECT DISTINCT ON (rrevid) rrevid, rpageid, rpagens,
+         coalesce(runm, '') || '/' || coalesce(ruid, '') || '/' || coalesce(ruip, '') AS contributor
+  FROM rev_records"""),
+    ("art", """
+  SELECT rpageid, rpagens, title, text, rtime, runm, ruid, ruip
+  FROM article_records WHERE dump_file LIKE '%xml-%'"""),
+    ("tpl", f"""
+  SELECT rpageid, title, text,
+         CASE WHEN regexp_matches(text, '{COORD}')
+              THEN string_split(regexp_extract(text, '{COORD}', 1), '|') END AS f
+  FROM art WHERE rpagens = '0'"""),
+    ("parsed", f"""
+  SELECT rpageid, title, text, f IS NOT NULL AS has_tpl, lat, lng
+  FROM (SELECT *, {_LAT} AS lat, {_LNG} AS lng
+        FROM (SELECT *, list_position(list_transform(f, lambda x: x = 'N' OR x = 'S'), true) AS ns_at
+              FROM tpl))"""),
+    ("geo", """
+  SELECT rpageid AS id, title, lat, lng FROM parsed
+  WHERE has_tpl AND lat IS NOT NULL AND lng IS NOT NULL AND abs(lat) <= 90 AND abs(lng) <= 180"""),
+    ("pruned", """
+  SELECT rrevid, rpageid, contributor FROM rev WHERE rpageid IN (SELECT id FROM geo)"""),
+    ("page_dict", """
+  SELECT key, n, CAST(row_number() OVER (ORDER BY n DESC, key ASC) AS INTEGER) AS id
+  FROM (SELECT rpageid AS key, count(*) AS n FROM pruned GROUP BY rpageid)"""),
+    ("user_dict", """
+  SELECT key, n, CAST(row_number() OVER (ORDER BY n DESC, key ASC) AS INTEGER) AS id
+  FROM (SELECT contributor AS key, count(*) AS n FROM pruned GROUP BY contributor)"""),
+    ("encoded", """
+  SELECT p.rrevid, pd.id AS page, ud.id AS "user"
+  FROM pruned p JOIN page_dict pd ON p.rpageid = pd.key JOIN user_dict ud ON p.contributor = ud.key"""),
+    ("enc_art", """
+  SELECT g.id AS raw_id, pd.id, g.title, g.lat, g.lng
+  FROM geo g LEFT JOIN page_dict pd ON g.id = pd.key"""),
+    ("pages", """
+  SELECT id, title,
+         CAST(CASE WHEN lat > 89.999e0 THEN 89.999e0 WHEN lat < -89.999e0 THEN -89.999e0
+                   ELSE lat END AS FLOAT) AS lat,
+         CAST(lng AS FLOAT) AS lng
+  FROM enc_art WHERE id IS NOT NULL"""),
+    ("counts", """
+  SELECT page, "user", CAST(count(*) AS INTEGER) AS count FROM encoded GROUP BY page, "user\""""),
+    ("factors", """
+  SELECT "user", df, 1e0 / df AS idf, exp(-((df - 2048e0) * (df - 2048e0)) / 7000000e0) AS bell,
+         (1e0 / df) * exp(-((df - 2048e0) * (df - 2048e0)) / 7000000e0) AS factor
+  FROM (SELECT "user", count(*) AS df FROM counts GROUP BY "user")"""),
+    ("weights", """
+  SELECT c.page, c."user", ln(1e0 + c.count) * f.factor AS weight
+  FROM counts c JOIN factors f ON c."user" = f."user\""""),
+    ("inv", """
+  SELECT page, CASE WHEN s = 0 THEN 0e0 ELSE 1e0 / sqrt(s) END AS inv_norm
+  FROM (SELECT page, sum(weight * weight) AS s FROM weights GROUP BY page)"""),
+    ("kept", """
+  SELECT * FROM weights WHERE CAST(weight AS FLOAT) <> 0"""),
+    ("dots", """
+  SELECT a.page, b.page AS neighbor, sum(a.weight * b.weight) AS dot
+  FROM kept a JOIN kept b ON a."user" = b."user" AND a.page <> b.page
+  GROUP BY a.page, b.page"""),
+    ("scores", """
+  SELECT d.page, d.neighbor, d.dot, d.dot * ib.inv_norm AS score,
+         d.dot * ia.inv_norm * ib.inv_norm AS cosine
+  FROM dots d JOIN inv ia ON d.page = ia.page JOIN inv ib ON d.neighbor = ib.page"""),
+    ("dist", """
+  SELECT page, neighbor, 2e0 * 6373e0 * asin(sqrt(CASE WHEN h > 1 THEN 1e0 ELSE h END)) AS km
+  FROM (SELECT d.page, d.neighbor,
+               pow(sin((radians(CAST(q.lat AS DOUBLE)) - radians(CAST(p.lat AS DOUBLE))) / 2), 2)
+               + cos(radians(CAST(p.lat AS DOUBLE))) * cos(radians(CAST(q.lat AS DOUBLE)))
+               * pow(sin((radians(CAST(q.lng AS DOUBLE)) - radians(CAST(p.lng AS DOUBLE))) / 2), 2) AS h
+        FROM dots d JOIN pages p ON d.page = p.id JOIN pages q ON d.neighbor = q.id)"""),
+    ("near", """
+  SELECT * FROM (
+    SELECT page, CAST(row_number() OVER (PARTITION BY page ORDER BY round(score, 12) DESC,
+                                           neighbor ASC) AS INTEGER) AS rank,
+           neighbor, score, cosine FROM scores) WHERE rank <= 20"""),
+    ("far", """
+  SELECT * FROM (
+    SELECT s.page, CAST(row_number() OVER (PARTITION BY s.page ORDER BY round(s.score, 12) DESC,
+                                             s.neighbor ASC) AS INTEGER) AS rank,
+           s.neighbor, s.score, s.cosine
+    FROM scores s JOIN dist d ON s.page = d.page AND s.neighbor = d.neighbor
+    WHERE d.km IS NULL OR d.km >= 500) WHERE rank <= 20"""),
+    ("ranked", """
+  SELECT 'near' AS variant, * FROM near UNION ALL SELECT 'far' AS variant, * FROM far"""),
+    ("codes", """
+  SELECT variant, page, rank, CAST(CASE WHEN code = 0 THEN 0 ELSE neighbor END AS INTEGER) AS neighbor,
+         CAST(code AS SMALLINT) AS code
+  FROM (SELECT *, CASE WHEN score = 0 THEN 0 ELSE
+          CAST(floor(CASE WHEN -ln(score) / ln(1.1e0) < 1 THEN 1e0
+                          WHEN -ln(score) / ln(1.1e0) > 256 THEN 256e0
+                          ELSE -ln(score) / ln(1.1e0) END) AS INTEGER) % 256 END AS code
+        FROM ranked)"""),
+]
+_ORDER = [name for name, _ in _STAGES]
+
+
+def _with(last: str, select: str) -> str:
+    upto = _ORDER[: _ORDER.index(last) + 1]
+    body = ",\n".join(f"{name} AS ({sql}\n)" for name, sql in _STAGES if name in upto)
+    return f"WITH {body}\n{select}"
+
+
+INGEST_ARTICLE_DUMP_SQL = _with("art", "SELECT * FROM art")
+EXTRACT_GEOTAGGED_ARTICLES_SQL = _with("geo", "SELECT * FROM geo")
+INVALID_COORDINATE_PAGES_SQL = _with("parsed", """
+SELECT rpageid AS id, title,
+       CASE WHEN has_tpl AND (lat IS NULL OR lng IS NULL) THEN 'unreadable'
+            WHEN has_tpl AND (abs(lat) > 90 OR abs(lng) > 180) THEN 'out_of_range'
+            WHEN NOT has_tpl AND regexp_matches(text, '(?i)\\{\\{coord missing') THEN 'missing'
+       END AS reason
+FROM parsed
+WHERE (has_tpl AND (lat IS NULL OR lng IS NULL OR abs(lat) > 90 OR abs(lng) > 180))
+   OR (NOT has_tpl AND regexp_matches(text, '(?i)\\{\\{coord missing'))""")
+PAGE_FREQUENCY_DICTIONARY_SQL = _with("page_dict", "SELECT * FROM page_dict")
+USER_FREQUENCY_DICTIONARY_SQL = _with("user_dict", "SELECT * FROM user_dict")
+ENCODE_ARTICLES_SQL = _with("enc_art", "SELECT * FROM enc_art")
+TYPED_PAGES_SQL = _with("pages", "SELECT * FROM pages")
+PAIR_COUNTS_SQL = _with("counts", "SELECT * FROM counts")
+EDITS_PER_PAGE_SQL = _with("counts", "SELECT page, CAST(sum(count) AS BIGINT) AS edits FROM counts GROUP BY page")
+USERS_PER_PAGE_SQL = _with("counts", "SELECT page, count(*) AS users FROM counts GROUP BY page")
+TOTAL_PAGES_SQL = _with("counts", "SELECT count(DISTINCT page) AS n FROM counts")
+EDITS_PER_USER_SQL = _with("counts", 'SELECT "user", CAST(sum(count) AS BIGINT) AS edits FROM counts GROUP BY "user"')
+PAGES_PER_USER_SQL = _with("counts", 'SELECT "user", count(*) AS df FROM counts GROUP BY "user"')
+USER_WEIGHT_FACTORS_SQL = _with("factors", "SELECT * FROM factors")
+TFIDF_WEIGHTS_SQL = _with("weights", "SELECT * FROM weights")
+INVERSE_NORMS_SQL = _with("inv", "SELECT * FROM inv")
+DROP_ZERO_WEIGHTS_SQL = _with("kept", "SELECT * FROM kept")
+MATRIX_SUMMARY_SQL = _with("kept", """
+SELECT CAST(max(page) + 1 AS BIGINT) AS page_rows, CAST(max("user") + 1 AS BIGINT) AS user_columns,
+       count(*) AS cells, (SELECT count(*) FROM kept) AS kept_cells FROM counts""")
+SPARSE_DOT_PRODUCTS_SQL = _with("dots", "SELECT * FROM dots")
+SIMILARITY_SCORES_SQL = _with("scores", "SELECT * FROM scores")
+PAIR_DISTANCES_SQL = _with("dist", "SELECT * FROM dist")
+TOP_SIMILAR_SQL = _with("near", "SELECT * FROM near")
+TOP_FAR_SIMILAR_SQL = _with("far", "SELECT * FROM far")
+LOG_CODE_NEIGHBORS_SQL = _with("codes", "SELECT * FROM codes")
+UNPACK_NEIGHBORS_SQL = _with("codes", "SELECT * FROM codes WHERE code <> 0")
+RELATED_PAGES_FULL_RUN_SQL = _with("codes", """
+SELECT variant, page, rank, neighbor, code, CAST(neighbor * 256 + code AS INTEGER) AS packed
+FROM codes WHERE code <> 0""")
+PAGE_ACTIVITY_PROFILE_SQL = _with("counts", """
+SELECT p.id, p.title, p.lat, p.lng, e.edits, e.users
+FROM pages p LEFT JOIN (SELECT page, CAST(sum(count) AS BIGINT) AS edits, count(*) AS users
+                        FROM counts GROUP BY page) e ON p.id = e.page""")
+LOOKUP_TITLE_SQL = _with("pages", "SELECT * FROM pages WHERE title = 'Velmora'")
+JSON_FIELDS_SQL = """
+SELECT event_id,
+       CASE WHEN json_valid(props) AND json_type(props, '$.k') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(props, '$.k') AS BIGINT) END AS k
+FROM events"""
+PART_CO_BUYER_NEIGHBORS_SQL = """
+WITH counts AS (
+  SELECT l.l_partkey AS page, o.o_custkey AS "user", count(*) AS count
+  FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey
+  WHERE l.l_partkey IS NOT NULL AND o.o_custkey IS NOT NULL
+  GROUP BY 1, 2),
+factors AS (
+  SELECT "user", (1e0 / df) * exp(-((df - 2048e0) * (df - 2048e0)) / 7000000e0) AS factor
+  FROM (SELECT "user", count(*) AS df FROM counts GROUP BY "user")),
+weights AS (
+  SELECT c.page, c."user", ln(1e0 + c.count) * f.factor AS weight
+  FROM counts c JOIN factors f ON c."user" = f."user"),
+inv AS (
+  SELECT page, CASE WHEN s = 0 THEN 0e0 ELSE 1e0 / sqrt(s) END AS inv_norm
+  FROM (SELECT page, sum(weight * weight) AS s FROM weights GROUP BY page)),
+kept AS (SELECT * FROM weights WHERE CAST(weight AS FLOAT) <> 0),
+dots AS (
+  SELECT a.page, b.page AS neighbor, sum(a.weight * b.weight) AS dot
+  FROM kept a JOIN kept b ON a."user" = b."user" AND a.page <> b.page GROUP BY 1, 2),
+scores AS (
+  SELECT d.page, d.neighbor, d.dot * ib.inv_norm AS score, d.dot * ia.inv_norm * ib.inv_norm AS cosine
+  FROM dots d JOIN inv ia ON d.page = ia.page JOIN inv ib ON d.neighbor = ib.page)
+SELECT * FROM (
+  SELECT page, CAST(row_number() OVER (PARTITION BY page ORDER BY round(score, 12) DESC,
+                                         neighbor ASC) AS INTEGER) AS rank,
+         neighbor, score, cosine FROM scores) WHERE rank <= 20"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "ingest_article_dump": INGEST_ARTICLE_DUMP_SQL,
+    "extract_geotagged_articles": EXTRACT_GEOTAGGED_ARTICLES_SQL,
+    "invalid_coordinate_pages": INVALID_COORDINATE_PAGES_SQL,
+    "page_frequency_dictionary": PAGE_FREQUENCY_DICTIONARY_SQL,
+    "user_frequency_dictionary": USER_FREQUENCY_DICTIONARY_SQL,
+    "encode_articles": ENCODE_ARTICLES_SQL,
+    "typed_pages": TYPED_PAGES_SQL,
+    "pair_counts": PAIR_COUNTS_SQL,
+    "densify_history": PAIR_COUNTS_SQL,
+    "edits_per_page": EDITS_PER_PAGE_SQL,
+    "users_per_page": USERS_PER_PAGE_SQL,
+    "total_pages": TOTAL_PAGES_SQL,
+    "edits_per_user": EDITS_PER_USER_SQL,
+    "pages_per_user": PAGES_PER_USER_SQL,
+    "user_weight_factors": USER_WEIGHT_FACTORS_SQL,
+    "tfidf_weights": TFIDF_WEIGHTS_SQL,
+    "inverse_norms": INVERSE_NORMS_SQL,
+    "drop_zero_weights": DROP_ZERO_WEIGHTS_SQL,
+    "matrix_summary": MATRIX_SUMMARY_SQL,
+    "sparse_dot_products": SPARSE_DOT_PRODUCTS_SQL,
+    "similarity_scores": SIMILARITY_SCORES_SQL,
+    "pair_distances": PAIR_DISTANCES_SQL,
+    "top_similar": TOP_SIMILAR_SQL,
+    "top_far_similar": TOP_FAR_SIMILAR_SQL,
+    "resume_top_similar_in_blocks": TOP_SIMILAR_SQL,
+    "log_code_neighbors": LOG_CODE_NEIGHBORS_SQL,
+    "unpack_neighbors": UNPACK_NEIGHBORS_SQL,
+    "related_pages_full_run": RELATED_PAGES_FULL_RUN_SQL,
+    "page_activity_profile": PAGE_ACTIVITY_PROFILE_SQL,
+    "lookup_title": LOOKUP_TITLE_SQL,
+    "json_fields": JSON_FIELDS_SQL,
+    "part_co_buyer_neighbors": PART_CO_BUYER_NEIGHBORS_SQL,
+}

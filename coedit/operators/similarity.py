@@ -92,43 +92,53 @@ def _attributes(cells: DataFrame, inv: DataFrame, pages: DataFrame | None,
     attrs = inv.select(F.col(page).alias("_p"), "inv_norm")
     if pages is not None:
         attrs = attrs.join(pages.select(F.col("id").alias("_p"), "lat", "lng"), "_p", "left")
-    return cells.join(attrs, cells[page] == attrs["_p"]).drop("_p")
+    return cells.join(attrs, F.col(page) == F.col("_p")).drop("_p")
 
 
-def candidate_pairs(cells: DataFrame, inv: DataFrame, pages: DataFrame | None = None,
-                    sources: DataFrame | None = None, max_user_pages: int | None = None,
-                    block_pages: int = DEFAULT_BLOCK_PAGES, page: str = "page",
-                    user: str = "user") -> DataFrame:
-    """Scored pairs of distinct pages that share a kept user.
+def pair_inputs(cells: DataFrame, inv: DataFrame, pages: DataFrame | None = None,
+                max_user_pages: int | None = None, block_pages: int = DEFAULT_BLOCK_PAGES,
+                page: str = "page", user: str = "user") -> DataFrame:
+    """The cells that take part in the products, with their per-page values.
 
-    ``cells`` are ``(page, user, weight, df)`` before dropping; ``inv`` the
-    inverse norms.  Returns ``page, neighbor, dot, score, cosine`` and, with
-    ``pages`` (``id, lat, lng`` in degrees), ``km``.  ``sources`` (a frame
-    with a ``page`` column) limits the left side, ``max_user_pages`` leaves
-    users of more pages out of the products.
+    Keeps cells that survive float32 of users with ``df >= 2`` (and at most
+    ``max_user_pages``), adds the page's inverse norm and, with ``pages``,
+    its coordinates, and the user's number of salt buckets.  Both sides of
+    the self-join read this table, so it is worth materialising once.
     """
     kept = cells.where(survives_float() & (F.col("df") >= 2))
     if max_user_pages is not None:
         kept = kept.where(F.col("df") <= max_user_pages)
     kept = _attributes(kept, inv, pages, page)
     buckets = F.greatest(F.lit(1), F.ceil(F.col("df") / F.lit(block_pages))).cast("int")
-    kept = kept.withColumn("_buckets", buckets)
+    cols = [F.col(page).alias("page"), F.col(user).alias("user"), "weight", "inv_norm",
+            buckets.alias("buckets")]
+    if pages is not None:
+        cols += ["lat", "lng"]
+    return kept.select(*cols)
 
-    left = kept
+
+def pairs_from_inputs(inputs: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """Scored pairs from :func:`pair_inputs`: a salted self-join on the user.
+
+    Returns ``page, neighbor, dot, score, cosine`` and ``km`` when the inputs
+    carry coordinates.  ``sources`` (a frame with a ``page`` column) limits
+    the left side, for a run over some source pages only.
+    """
+    coords = "lat" in inputs.columns
+    left = inputs
     if sources is not None:
-        left = left.join(sources.select(page).distinct(), page, "left_semi")
-    coords = pages is not None
-    lcols = [F.col(page).alias("page"), F.col(user).alias("_ua"), F.col("weight").alias("_wa"),
+        left = left.join(sources.select("page").distinct(), "page", "left_semi")
+    lcols = [F.col("page"), F.col("user").alias("_ua"), F.col("weight").alias("_wa"),
              F.col("inv_norm").alias("_ia"),
-             F.pmod(F.xxhash64(page), F.col("_buckets")).cast("int").alias("_sa")]
-    rcols = [F.col(page).alias("neighbor"), F.col(user).alias("_ub"), F.col("weight").alias("_wb"),
-             F.col("inv_norm").alias("_ib"),
-             F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_sb")]
+             F.pmod(F.xxhash64("page"), F.col("buckets")).cast("int").alias("_sa")]
+    rcols = [F.col("page").alias("neighbor"), F.col("user").alias("_ub"),
+             F.col("weight").alias("_wb"), F.col("inv_norm").alias("_ib"),
+             F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("_sb")]
     if coords:
         lcols += [F.col("lat").alias("_lata"), F.col("lng").alias("_lnga")]
         rcols += [F.col("lat").alias("_latb"), F.col("lng").alias("_lngb")]
     a = left.select(*lcols)
-    b = kept.select(*rcols)
+    b = inputs.select(*rcols)
     joined = a.join(b, (F.col("_ua") == F.col("_ub")) & (F.col("_sa") == F.col("_sb"))
                     & (F.col("page") != F.col("neighbor")))
     aggs = [F.sum(F.col("_wa") * F.col("_wb")).alias("dot"),
@@ -146,6 +156,22 @@ def candidate_pairs(cells: DataFrame, inv: DataFrame, pages: DataFrame | None =
     return pairs.select(*out)
 
 
+def candidate_pairs(cells: DataFrame, inv: DataFrame, pages: DataFrame | None = None,
+                    sources: DataFrame | None = None, max_user_pages: int | None = None,
+                    block_pages: int = DEFAULT_BLOCK_PAGES, page: str = "page",
+                    user: str = "user") -> DataFrame:
+    """Scored pairs of distinct pages that share a kept user.
+
+    ``cells`` are ``(page, user, weight, df)`` before dropping; ``inv`` the
+    inverse norms.  Returns ``page, neighbor, dot, score, cosine`` and, with
+    ``pages`` (``id, lat, lng`` in degrees), ``km``.  ``sources`` (a frame
+    with a ``page`` column) limits the left side, ``max_user_pages`` leaves
+    users of more pages out of the products.
+    """
+    inputs = pair_inputs(cells, inv, pages, max_user_pages, block_pages, page, user)
+    return pairs_from_inputs(inputs, sources)
+
+
 def rank_key() -> list[Column]:
     return [F.round(F.col("score"), RANK_DECIMALS).desc(), F.col("neighbor").asc()]
 

@@ -1,10 +1,13 @@
 """The stages of the related-pages job over one folder of input tables.
 
-``HistoryFrames`` builds each stage lazily from the ones before it and keeps
-it, so the jobs that need several stages (a report that joins rankings with
-titles and distances, say) share one lineage.  Nothing is computed until an
-action runs, except the dense numbering, which checkpoints its sorted key
-table once so that ids stay fixed.
+``HistoryFrames`` builds each stage from the ones before it and keeps it, so
+the jobs that need several stages (a report that joins rankings with titles
+and distances, say) share one lineage.  Stages that several later ones read
+(the geotagged articles, the pruned revisions, the page table, the count
+matrix and the inputs of the pair products) are checkpointed to the shared
+checkpoint folder when first built, which cuts the lineage and keeps Spark
+from recomputing them; the dense numbering checkpoints its sorted key table
+so that ids stay fixed.  Everything else stays lazy.
 """
 
 from __future__ import annotations
@@ -16,12 +19,19 @@ from pyspark.sql import functions as F
 
 from coedit.functions.scalar import DEFAULT_CENTER, DEFAULT_WIDTH
 from coedit.operators import encoding, export, ingest, similarity, stats
+from coedit.session import checkpoint_dir
 from coedit.sources import records
 
 DEFAULT_K = 20
 DEFAULT_MIN_KM = 500.0
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialises a stage that several later ones read, in the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class HistoryFrames:
     """Every stage from raw records to ranked neighbours, for one data folder."""
 
@@ -54,11 +64,11 @@ class HistoryFrames:
 
     @cached_property
     def geo_articles(self) -> DataFrame:
-        return ingest.extract_geotagged_articles(self.articles)
+        return _cut(ingest.extract_geotagged_articles(self.articles))
 
     @cached_property
     def pruned(self) -> DataFrame:
-        return ingest.prune_revisions(self.revisions, self.geo_articles)
+        return _cut(ingest.prune_revisions(self.revisions, self.geo_articles))
 
     # Encoding -------------------------------------------------------------
     @cached_property
@@ -79,11 +89,11 @@ class HistoryFrames:
 
     @cached_property
     def pages(self) -> DataFrame:
-        return encoding.typed_pages(self.encoded_articles)
+        return _cut(encoding.typed_pages(self.encoded_articles))
 
     @cached_property
     def counts(self) -> DataFrame:
-        return encoding.pair_counts(self.encoded)
+        return _cut(encoding.pair_counts(self.encoded))
 
     @cached_property
     def max_page_id(self) -> int:
@@ -111,10 +121,14 @@ class HistoryFrames:
         return similarity.drop_zero_weights(self.weights)
 
     # Pairs and rankings ---------------------------------------------------
+    @cached_property
+    def pair_inputs(self) -> DataFrame:
+        return _cut(similarity.pair_inputs(self.cells, self.inv_norms, self.pages))
+
     @cached_property
     def pairs(self) -> DataFrame:
         """``page, neighbor, dot, score, cosine, km`` for every candidate pair."""
-        return similarity.candidate_pairs(self.cells, self.inv_norms, self.pages)
+        return similarity.pairs_from_inputs(self.pair_inputs)
 
     @cached_property
     def near(self) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coedit.operators.joins import sized_join
 from coedit.functions.scalar import (DEFAULT_CENTER, DEFAULT_WIDTH, EARTH_RADIUS_KM,
                                      bell_weight, haversine_km, inverse_df, log_tf, to_radians)
 
@@ -53,8 +54,8 @@ def user_weight_factors(counts: DataFrame, center: float = DEFAULT_CENTER,
 def weighted_cells(counts: DataFrame, factors: DataFrame, page: str = "page",
                    user: str = "user") -> DataFrame:
     """``(page, user, weight, df)`` for every cell; no cell is dropped."""
-    return (counts.join(factors.select(user, "df", "factor"), user)
-            .select(page, user, (log_tf("count") * F.col("factor")).alias("weight"), "df"))
+    joined = sized_join(counts, factors.select(user, "df", "factor"), user)
+    return joined.select(page, user, (log_tf("count") * F.col("factor")).alias("weight"), "df")
 
 
 def tfidf_weights(counts: DataFrame, factors: DataFrame, page: str = "page",
@@ -92,7 +93,7 @@ def _attributes(cells: DataFrame, inv: DataFrame, pages: DataFrame | None,
     attrs = inv.select(F.col(page).alias("_p"), "inv_norm")
     if pages is not None:
         attrs = attrs.join(pages.select(F.col("id").alias("_p"), "lat", "lng"), "_p", "left")
-    return cells.join(attrs, F.col(page) == F.col("_p")).drop("_p")
+    return sized_join(cells, attrs, F.col(page) == F.col("_p")).drop("_p")
 
 
 def pair_inputs(cells: DataFrame, inv: DataFrame, pages: DataFrame | None = None,

@@ -213,7 +213,71 @@ SELECT * FROM (
                                          neighbor ASC) AS INTEGER) AS rank,
          neighbor, score, cosine FROM scores) WHERE rank <= 20"""
 
+_TOKEN = r"([A-Za-z0-9]|[^\x00-\x7F])+"
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+
+
+def _tokens(col: str) -> str:
+    return f"regexp_extract_all(translate({col}, '{_UPPER}', '{_LOWER}'), '{_TOKEN}')"
+
+
+BUILD_TITLE_INDEX_SQL = _with("pages", f"""
+SELECT token, id, CAST(pos AS INTEGER) AS pos FROM (
+  SELECT id, unnest(t) AS token, unnest(generate_series(0, len(t) - 1)) AS pos
+  FROM (SELECT id, {_tokens("title")} AS t FROM pages) WHERE len(t) > 0)""")
+
+AUTOCOMPLETE_SQL = _with("pages", f""",
+idx AS (SELECT DISTINCT id, unnest({_tokens("title")}) AS token FROM pages),
+q AS (SELECT DISTINCT ON (query_id) query_id, {_tokens("typed")} AS qt FROM title_queries),
+terms AS (SELECT query_id, len(qt) AS m, unnest(qt) AS term,
+                 unnest(generate_series(1, len(qt))) AS qpos
+          FROM q WHERE len(qt) > 0),
+hits AS (
+  SELECT t.query_id, i.id FROM terms t JOIN idx i
+    ON (t.qpos < t.m AND i.token = t.term) OR (t.qpos = t.m AND starts_with(i.token, t.term))
+  GROUP BY t.query_id, i.id HAVING count(DISTINCT t.qpos) = max(t.m))
+SELECT query_id, CAST(rank AS INTEGER) AS rank, id FROM (
+  SELECT query_id, id, row_number() OVER (PARTITION BY query_id ORDER BY id) AS rank FROM hits)
+WHERE rank <= 10""".replace("SELECT * FROM pages", "").lstrip())
+
+_SLOTS = """,
+grid AS (
+  SELECT v.variant, CAST(g.generate_series AS INTEGER) AS page, CAST(r.generate_series AS INTEGER) AS rank
+  FROM (SELECT unnest(['near', 'far']) AS variant) v
+  CROSS JOIN generate_series(0, (SELECT coalesce(max(id), 0) FROM pages)) g
+  CROSS JOIN generate_series(1, 20) r),
+slots AS (
+  SELECT g.variant, g.page, g.rank, CAST(coalesce(c.neighbor, 0) AS INTEGER) AS neighbor,
+         CAST(coalesce(c.code, 0) AS SMALLINT) AS code
+  FROM grid g LEFT JOIN codes c ON g.variant = c.variant AND g.page = c.page AND g.rank = c.rank)
+"""
+
+
+def _pivot(variant: str, parts: list[tuple[str, str, str]]) -> str:
+    cols = ", ".join(f"CAST(max(CASE WHEN rank = {r} THEN {expr} END) AS {typ}) AS {prefix}{r}"
+                     for prefix, expr, typ in parts for r in range(20, 0, -1))
+    return f"SELECT page AS id, {cols} FROM slots WHERE variant = '{variant}' GROUP BY page"
+
+
+def _with_slots(select: str) -> str:
+    return _with("codes", "").rstrip() + _SLOTS + select
+
+
+PAD_SLOTS_SQL = _with_slots("SELECT * FROM slots")
+_PACKED = "CASE WHEN code = 0 THEN 0 ELSE neighbor * 256 + code END"
+PACKED_NEAR_NEIGHBORS_SQL = _with_slots(_pivot("near", [("ps", _PACKED, "INTEGER")]))
+PACKED_FAR_NEIGHBORS_SQL = _with_slots(_pivot("far", [("ps", _PACKED, "INTEGER")]))
+TOPS_WIDE_SQL = _with_slots(_pivot("near", [("sim", "code", "SMALLINT"),
+                                            ("page", "neighbor", "INTEGER")]))
+
 REFERENCE_SQL: dict[str, str] = {
+    "build_title_index": BUILD_TITLE_INDEX_SQL,
+    "autocomplete": AUTOCOMPLETE_SQL,
+    "pad_slots": PAD_SLOTS_SQL,
+    "packed_near_neighbors": PACKED_NEAR_NEIGHBORS_SQL,
+    "packed_far_neighbors": PACKED_FAR_NEIGHBORS_SQL,
+    "tops_wide": TOPS_WIDE_SQL,
     "ingest_article_dump": INGEST_ARTICLE_DUMP_SQL,
     "extract_geotagged_articles": EXTRACT_GEOTAGGED_ARTICLES_SQL,
     "invalid_coordinate_pages": INVALID_COORDINATE_PAGES_SQL,

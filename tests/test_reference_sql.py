@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from coedit.plans import events, history, jobs, related, retail
+from coedit.plans import events, history, jobs, related, retail, search
 from coedit.plans.reference_sql import REFERENCE_SQL
 
 from oracle import duckdb_rows, rows_match
 
 QUERIES = {
+    "build_title_index": search.build_title_index,
+    "autocomplete": search.autocomplete,
+    "pad_slots": related.pad_slots,
+    "packed_near_neighbors": related.packed_near_neighbors,
+    "packed_far_neighbors": related.packed_far_neighbors,
+    "tops_wide": related.tops_wide,
     "ingest_article_dump": history.ingest_article_dump,
     "extract_geotagged_articles": history.extract_geotagged_articles,
     "invalid_coordinate_pages": history.invalid_coordinate_pages,

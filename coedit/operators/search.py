@@ -8,7 +8,10 @@ Prefix matching is an equi-join: each distinct (token, page) posting is
 expanded into its prefixes, but only prefixes that some search actually ends
 with are kept, so the expansion never grows past what the searches need.
 Searches are answered once per distinct token sequence and joined back to
-the log lines, so a popular search costs the same as a rare one.
+the log lines, so a popular search costs the same as a rare one.  A
+one-word search reads only the ``limit`` lowest ids of its prefix; longer
+searches intersect their complete words first and test the last word's
+prefix only on those candidates.
 """
 
 from __future__ import annotations
@@ -28,36 +31,54 @@ def build_title_index(pages: DataFrame) -> DataFrame:
 
 
 def autocomplete(queries: DataFrame, index: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """``(query_id, rank, id)``: up to ``limit`` matching pages per logged search."""
+    """``(query_id, rank, id)``: up to ``limit`` matching pages per logged search.
+
+    One-word searches take the ``limit`` lowest ids of their prefix, cut per
+    prefix inside every task before any join.  Longer searches first
+    intersect the posting lists of their complete words, then keep the
+    candidates whose title also has a token starting with the last word.
+    """
     logged = (queries.dropDuplicates(["query_id"])
               .select("query_id", title_tokens("typed").alias("qt"))
               .where(F.size("qt") > 0)
               .withColumn("qkey", F.array_join("qt", " ")))
-    distinct = logged.select("qkey", "qt").dropDuplicates(["qkey"])
-    terms = distinct.select("qkey", F.size("qt").alias("m"),
-                            F.posexplode("qt").alias("qpos", "term"))
-    terms = terms.withColumn("is_last", F.col("qpos") == F.col("m") - 1)
-
+    distinct = (logged.select("qkey", "qt").dropDuplicates(["qkey"])
+                .withColumn("m", F.size("qt")))
     postings = index.select("token", "id").distinct()
-    exact = (terms.where(~F.col("is_last"))
-             .join(postings, F.col("term") == F.col("token"))
-             .select("qkey", "qpos", "m", "id"))
 
-    last_terms = terms.where(F.col("is_last")).select("term").distinct()
+    last_terms = distinct.select(F.element_at("qt", -1).alias("term")).distinct()
     prefixes = (postings
                 .select("id", F.explode(F.transform(
                     F.sequence(F.lit(1), F.length("token")),
                     lambda n: F.substring(F.col("token"), 1, n))).alias("prefix"))
                 .join(last_terms, F.col("prefix") == F.col("term"), "left_semi")
                 .distinct())
-    prefix = (terms.where(F.col("is_last"))
-              .join(prefixes, F.col("term") == F.col("prefix"))
-              .select("qkey", "qpos", "m", "id"))
-
-    hits = (exact.unionByName(prefix)
-            .groupBy("qkey", "id").agg(F.count_distinct("qpos").alias("_got"), F.max("m").alias("m"))
-            .where(F.col("_got") == F.col("m")))
-    w = Window.partitionBy("qkey").orderBy(F.col("id").asc())
-    best = (hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
-            .select("qkey", F.col("rank").cast("int").alias("rank"), "id"))
+
+    by_prefix = Window.partitionBy("prefix").orderBy(F.col("id").asc())
+    top_prefix = (prefixes.withColumn("rank", F.row_number().over(by_prefix))
+                  .where(F.col("rank") <= limit))
+    single = (distinct.where(F.col("m") == 1)
+              .select("qkey", F.element_at("qt", 1).alias("term"))
+              .join(top_prefix, F.col("term") == F.col("prefix"))
+              .select("qkey", F.col("rank").cast("int").alias("rank"), "id"))
+
+    words = (distinct.where(F.col("m") >= 2)
+             .select("qkey", "m", F.posexplode(F.slice("qt", 1, F.col("m") - 1))
+                     .alias("qpos", "term")))
+    candidates = (words.join(postings, F.col("term") == F.col("token"))
+                  .groupBy("qkey", "id")
+                  .agg(F.count_distinct("qpos").alias("_got"), F.max("m").alias("m"))
+                  .where(F.col("_got") == F.col("m") - 1)
+                  .select("qkey", "id"))
+    last = distinct.where(F.col("m") >= 2).select("qkey", F.element_at("qt", -1).alias("term"))
+    tests = prefixes.select(F.col("prefix").alias("_pfx"), F.col("id").alias("_pid"))
+    hits = (candidates.join(last, "qkey")
+            .join(tests, (F.col("term") == F.col("_pfx")) & (F.col("id") == F.col("_pid")),
+                  "left_semi")
+            .select("qkey", "id").distinct())
+    by_query = Window.partitionBy("qkey").orderBy(F.col("id").asc())
+    multi = (hits.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= limit)
+             .select("qkey", F.col("rank").cast("int").alias("rank"), "id"))
+
+    best = single.unionByName(multi)
     return logged.select("query_id", "qkey").join(best, "qkey").select("query_id", "rank", "id")

@@ -9,16 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coedit.operators import ingest, similarity, stats
+from coedit.operators import encoding, ingest, similarity, stats
 from coedit.plans.frames import HistoryFrames
+from coedit.session import work_dir
+from coedit.sources import tables
 
 DEFAULT_TITLE = "Velmora"
 PROBE_IDS = [0, 1, 2, 3, 2147483647]
 
 
-def ingest_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def written(spark: SparkSession, name: str, df: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Writes ``df`` as the table ``name`` under ``out_dir`` (a fresh work folder by
+    default) and returns the table read back; a committed table is reused."""
+    folder = out_dir or work_dir(spark, name)
+    return tables.stage_table(spark, f"{folder}/{name}", lambda: df)
+
+
+def ingest_revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per revision with its UTC edit time and contributor key."""
-    return HistoryFrames(spark, data_dir).revisions
+    h = HistoryFrames(spark, data_dir)
+    folder = out_dir or work_dir(spark, "revision-history")
+    written(spark, "unreadable_edit_times", ingest.unreadable_edit_times(h.raw_revisions), folder)
+    return written(spark, "revisions", h.revisions, folder)
 
 
 def unreadable_edit_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,34 +38,35 @@ def unreadable_edit_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.unreadable_edit_times(HistoryFrames(spark, data_dir).raw_revisions)
 
 
-def ingest_article_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_article_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Page records of the split dump files."""
-    return HistoryFrames(spark, data_dir).articles
+    return written(spark, "articles", HistoryFrames(spark, data_dir).articles, out_dir)
 
 
-def extract_geotagged_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_geotagged_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Main-namespace articles with a position from their first coord template."""
-    return HistoryFrames(spark, data_dir).geo_articles
+    return written(spark, "geo_articles", HistoryFrames(spark, data_dir).geo_articles, out_dir)
 
 
-def invalid_coordinate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_coordinate_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Articles whose coordinate markup exists but gives no position."""
-    return ingest.invalid_coordinate_pages(HistoryFrames(spark, data_dir).articles)
+    bad = ingest.invalid_coordinate_pages(HistoryFrames(spark, data_dir).articles)
+    return written(spark, "invalid_coordinate_pages", bad, out_dir)
 
 
-def prune_revisions_to_geo_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def prune_revisions_to_geo_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Revisions of geotagged articles only."""
-    return HistoryFrames(spark, data_dir).pruned
+    return written(spark, "pruned_revisions", HistoryFrames(spark, data_dir).pruned, out_dir)
 
 
-def page_frequency_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_frequency_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dense page ids by descending revision count."""
-    return HistoryFrames(spark, data_dir).page_dict
+    return written(spark, "page_dictionary", HistoryFrames(spark, data_dir).page_dict, out_dir)
 
 
-def user_frequency_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_frequency_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dense contributor ids by descending revision count."""
-    return HistoryFrames(spark, data_dir).user_dict
+    return written(spark, "user_dictionary", HistoryFrames(spark, data_dir).user_dict, out_dir)
 
 
 def encode_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +79,14 @@ def encode_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return HistoryFrames(spark, data_dir).encoded_articles
 
 
-def typed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The page table: dense id, title, float coordinates."""
-    return HistoryFrames(spark, data_dir).pages
+    return written(spark, "pages", encoding.sort_pages(HistoryFrames(spark, data_dir).pages), out_dir)
 
 
-def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Revisions per dense page and contributor."""
-    return HistoryFrames(spark, data_dir).counts
+    return written(spark, "counts", HistoryFrames(spark, data_dir).counts, out_dir)
 
 
 def edits_per_page(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from coedit.operators import export, similarity
 from coedit.plans.frames import HistoryFrames
-from coedit.plans.history import DEFAULT_TITLE
+from coedit.plans.history import DEFAULT_TITLE, written
 from coedit.session import work_dir
+from coedit.sources.arrow_stream import write_arrow_streams
 
 APPROX_MAX_USER_PAGES = 1000
 
@@ -31,14 +32,16 @@ def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 RANKED_COLUMNS = ["page", "rank", "neighbor", "score", "cosine"]
 
 
-def top_similar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most similar pages of every page."""
-    return HistoryFrames(spark, data_dir).near.select(*RANKED_COLUMNS)
+def top_similar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 20 most similar pages of every page, written as the ranked table."""
+    return written(spark, "top_similar",
+                   HistoryFrames(spark, data_dir).near.select(*RANKED_COLUMNS), out_dir)
 
 
-def top_far_similar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most similar pages at least 500 km away."""
-    return HistoryFrames(spark, data_dir).far.select(*RANKED_COLUMNS)
+def top_far_similar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 20 most similar pages at least 500 km away, written as the ranked table."""
+    return written(spark, "top_far_similar",
+                   HistoryFrames(spark, data_dir).far.select(*RANKED_COLUMNS), out_dir)
 
 
 def approx_top_similar(spark: SparkSession, data_dir: str,
@@ -64,17 +67,29 @@ def pad_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.pad_slots(h.codes, h.max_page_id, h.k)
 
 
-def tops_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def tops_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Codes and neighbour ids of every page id, worst rank first, written as a table."""
     h = HistoryFrames(spark, data_dir)
-    return export.tops_wide(h.variant_codes("near"), h.max_page_id, h.k)
+    return written(spark, "tops_wide",
+                   export.tops_wide(h.variant_codes("near"), h.max_page_id, h.k), out_dir)
 
 
-def packed_near_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return HistoryFrames(spark, data_dir).packed_near
+def _packed_export(spark: SparkSession, name: str, packed: DataFrame,
+                   out_dir: str | None) -> DataFrame:
+    """Writes a packed table with its id, then again as id-less Arrow streams in id order."""
+    folder = out_dir or work_dir(spark, name)
+    table = written(spark, name, packed, folder)
+    export.check_contiguous(table, 0)
+    write_arrow_streams(table, f"{folder}/{name}_streams", order_by="id")
+    return table
 
 
-def packed_far_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return HistoryFrames(spark, data_dir).packed_far
+def packed_near_neighbors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _packed_export(spark, "packed_near", HistoryFrames(spark, data_dir).packed_near, out_dir)
+
+
+def packed_far_neighbors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _packed_export(spark, "packed_far", HistoryFrames(spark, data_dir).packed_far, out_dir)
 
 
 def unpack_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

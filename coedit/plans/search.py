@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coedit.operators import search
 from coedit.plans.frames import HistoryFrames
+from coedit.plans.history import written
 from coedit.sources import records
 
 
-def build_title_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings of every typed page's title tokens."""
-    return search.build_title_index(HistoryFrames(spark, data_dir).pages)
+def build_title_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Postings of every typed page's title tokens, written as the index table."""
+    return written(spark, "title_index",
+                   search.build_title_index(HistoryFrames(spark, data_dir).pages), out_dir)
 
 
 def autocomplete(spark: SparkSession, data_dir: str, limit: int = search.DEFAULT_LIMIT) -> DataFrame:

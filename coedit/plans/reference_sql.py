@@ -35,11 +35,16 @@ _LNG = (f"CASE ns_at WHEN 2 THEN {_deg(3)} * {_sign(4, 'E', 'W')} "
         f"WHEN 3 THEN {_deg(4, 5)} * {_sign(6, 'E', 'W')} "
         f"WHEN 4 THEN {_deg(5, 6, 7)} * {_sign(8, 'E', 'W')} ELSE {_num(2)} END")
 
+_EDIT_TIME = ("CASE WHEN regexp_full_match(rtime, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z') "
+              "THEN try_strptime(rtime, '%Y-%m-%dT%H:%M:%SZ') "
+              "WHEN regexp_full_match(rtime, '\\d{14}') THEN try_strptime(rtime, '%Y%m%d%H%M%S') END")
+
 # Stages of the job, in order; every query below reads a prefix of them.
 _STAGES = [
-    ("rev", """
-  SELECT DISTINCT ON (rrevid) rrevid, rpageid, rpagens,
-         coalesce(runm, '') || '/' || coalesce(ruid, '') || '/' || coalesce(ruip, '') AS contributor
+    ("rev", f"""
+  SELECT DISTINCT ON (rrevid) rrevid, rpageid, rpagens, {_EDIT_TIME} AS edit_time, runm, ruid, ruip,
+         coalesce(runm, '') || '/' || coalesce(ruid, '') || '/' || coalesce(ruip, '') AS contributor,
+         shard, rtime
   FROM rev_records"""),
     ("art", """
   SELECT rpageid, rpagens, title, text, rtime, runm, ruid, ruip
@@ -58,7 +63,7 @@ _STAGES = [
   SELECT rpageid AS id, title, lat, lng FROM parsed
   WHERE has_tpl AND lat IS NOT NULL AND lng IS NOT NULL AND abs(lat) <= 90 AND abs(lng) <= 180"""),
     ("pruned", """
-  SELECT rrevid, rpageid, contributor FROM rev WHERE rpageid IN (SELECT id FROM geo)"""),
+  SELECT rrevid, rpageid, edit_time, contributor FROM rev WHERE rpageid IN (SELECT id FROM geo)"""),
     ("page_dict", """
   SELECT key, n, CAST(row_number() OVER (ORDER BY n DESC, key ASC) AS INTEGER) AS id
   FROM (SELECT rpageid AS key, count(*) AS n FROM pruned GROUP BY rpageid)"""),
@@ -66,7 +71,7 @@ _STAGES = [
   SELECT key, n, CAST(row_number() OVER (ORDER BY n DESC, key ASC) AS INTEGER) AS id
   FROM (SELECT contributor AS key, count(*) AS n FROM pruned GROUP BY contributor)"""),
     ("encoded", """
-  SELECT p.rrevid, pd.id AS page, ud.id AS "user"
+  SELECT p.rrevid, pd.id AS page, ud.id AS "user", p.edit_time AS time
   FROM pruned p JOIN page_dict pd ON p.rpageid = pd.key JOIN user_dict ud ON p.contributor = ud.key"""),
     ("enc_art", """
   SELECT g.id AS raw_id, pd.id, g.title, g.lat, g.lng
@@ -271,7 +276,129 @@ PACKED_FAR_NEIGHBORS_SQL = _with_slots(_pivot("far", [("ps", _PACKED, "INTEGER")
 TOPS_WIDE_SQL = _with_slots(_pivot("near", [("sim", "code", "SMALLINT"),
                                             ("page", "neighbor", "INTEGER")]))
 
+def _parse_sql(source: str) -> str:
+    """Rows of ``source`` (rpageid, title, text) with the first coord template read."""
+    tpl = (f"SELECT rpageid, title, text, CASE WHEN regexp_matches(text, '{COORD}') "
+           f"THEN string_split(regexp_extract(text, '{COORD}', 1), '|') END AS f FROM {source}")
+    return (f"SELECT rpageid, title, text, f IS NOT NULL AS has_tpl, lat, lng FROM ("
+            f"SELECT *, {_LAT} AS lat, {_LNG} AS lng FROM ("
+            f"SELECT *, list_position(list_transform(f, lambda x: x = 'N' OR x = 'S'), true) "
+            f"AS ns_at FROM ({tpl})))")
+
+
+_POSITIONED = "has_tpl AND lat IS NOT NULL AND lng IS NOT NULL AND abs(lat) <= 90 AND abs(lng) <= 180"
+
+INGEST_REVISION_HISTORY_SQL = _with("rev", """
+SELECT rrevid, rpageid, rpagens, edit_time, runm, ruid, ruip, contributor, shard FROM rev""")
+UNREADABLE_EDIT_TIMES_SQL = _with("rev", """
+SELECT rrevid, rpageid, shard, rtime FROM rev WHERE edit_time IS NULL""")
+PRUNE_REVISIONS_TO_GEO_PAGES_SQL = _with("pruned", "SELECT * FROM pruned")
+ENCODE_REVISIONS_SQL = _with("encoded", "SELECT * FROM encoded")
+UPSERT_PAGE_CONTRIBUTOR_COUNTS_SQL = _with("pruned", """
+SELECT rpageid, contributor, count(DISTINCT rrevid) AS count FROM pruned GROUP BY 1, 2""")
+STREAM_DAILY_PAGE_EDITS_SQL = _with("rev", """
+SELECT rpageid, CAST(edit_time AS DATE) AS day, count(DISTINCT rrevid) AS edits FROM rev GROUP BY 1, 2""")
+APPLY_ARTICLE_CHANGES_SQL = _with("geo", f""",
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY rpageid
+                                 ORDER BY {_EDIT_TIME} DESC NULLS LAST, logged_at DESC,
+                                          change_id DESC) AS rn
+    FROM article_changes) WHERE rn = 1),
+changed AS (SELECT rpageid, title, text FROM latest WHERE action <> 'delete' AND rpagens = '0'),
+cparsed AS ({_parse_sql("changed")})
+SELECT id, title, lat, lng FROM geo WHERE id NOT IN (SELECT rpageid FROM latest)
+UNION ALL
+SELECT rpageid AS id, title, lat, lng FROM cparsed WHERE {_POSITIONED}""")
+IDF_CURVE_SQL = _with("counts", """
+SELECT CAST(row_number() OVER (ORDER BY value) - 1 AS BIGINT) AS position, value FROM (
+  SELECT CAST((SELECT count(DISTINCT page) FROM counts) AS DOUBLE) / count(*) AS value
+  FROM counts GROUP BY "user")""")
+INVERSE_EDITOR_CURVE_SQL = _with("counts", """
+SELECT CAST(row_number() OVER (ORDER BY value) - 1 AS BIGINT) AS position, value FROM (
+  SELECT 1e0 / count(*) AS value FROM counts GROUP BY page)""")
+LOOKUP_STATS_SQL = _with("counts", """,
+probe AS (SELECT * FROM (VALUES ('page', 0), ('page', 1), ('page', 2), ('page', 3),
+                                ('page', 2147483647), ('user', 0), ('user', 1), ('user', 2),
+                                ('user', 3), ('user', 2147483647)) t(kind, id)),
+stat AS (SELECT 'page' AS kind, page AS id, count(*) AS value FROM counts GROUP BY page
+         UNION ALL SELECT 'user', "user", count(*) FROM counts GROUP BY "user")
+SELECT p.kind, CAST(p.id AS INTEGER) AS id, CAST(coalesce(s.value, 0) AS BIGINT) AS value
+FROM probe p LEFT JOIN stat s ON p.kind = s.kind AND p.id = s.id""")
+ZERO_WEIGHT_USERS_SQL = _with("weights", """
+SELECT w."user", u.key, f.df
+FROM (SELECT "user" FROM weights GROUP BY "user" HAVING NOT bool_or(CAST(weight AS FLOAT) <> 0)) w
+JOIN user_dict u ON w."user" = u.id JOIN factors f ON w."user" = f."user"
+""")
+_BINS = """,
+pos AS (SELECT score FROM near WHERE score > 0),
+q AS (SELECT quantile_cont(score, [i / 256e0 FOR i IN range(256)]) AS edges FROM pos
+      WHERE (SELECT count(*) FROM pos) > 0),
+e AS (SELECT CAST(generate_subscripts(edges, 1) - 1 AS INTEGER) AS bin, unnest(edges) AS raw FROM q),
+bins AS (
+  SELECT bin, CASE WHEN bin = 0 THEN 0e0 ELSE raw END AS edge,
+         CAST(CASE WHEN bin = 0 OR raw = 0 THEN 255
+                   ELSE floor(CASE WHEN -ln(raw) / ln(1.1e0) < 1 THEN 1e0
+                                   WHEN -ln(raw) / ln(1.1e0) > 255 THEN 255e0
+                                   ELSE -ln(raw) / ln(1.1e0) END) END AS SMALLINT) AS code
+  FROM e)
+"""
+QUANTILE_BINS_SQL = _with("near", _BINS + "SELECT * FROM bins")
+QUANTILE_QUANTIZE_SQL = _with("near", _BINS + """
+SELECT n.page, n.rank, n.score,
+       coalesce((SELECT min(b.edge) FROM bins b WHERE b.edge >= n.score),
+                (SELECT b.edge FROM bins b WHERE b.bin = 255)) AS quantized
+FROM near n""")
+NEIGHBOR_TITLES_REPORT_SQL = _with("dist", """,
+near AS (SELECT * FROM (
+  SELECT page, CAST(row_number() OVER (PARTITION BY page ORDER BY round(score, 12) DESC,
+                                         neighbor ASC) AS INTEGER) AS rank,
+         neighbor, score, cosine FROM scores) WHERE rank <= 20),
+far AS (SELECT * FROM (
+  SELECT s.page, CAST(row_number() OVER (PARTITION BY s.page ORDER BY round(s.score, 12) DESC,
+                                           s.neighbor ASC) AS INTEGER) AS rank,
+         s.neighbor, s.score, s.cosine
+  FROM scores s JOIN dist d ON s.page = d.page AND s.neighbor = d.neighbor
+  WHERE d.km IS NULL OR d.km >= 500) WHERE rank <= 20),
+ranked AS (SELECT 'near' AS variant, * FROM near UNION ALL SELECT 'far' AS variant, * FROM far)
+SELECT r.page, p.title AS page_title, r.variant, r.rank, r.neighbor, q.title AS neighbor_title,
+       r.score, r.cosine, d.km
+FROM ranked r JOIN pages p ON r.page = p.id JOIN pages q ON r.neighbor = q.id
+JOIN dist d ON r.page = d.page AND r.neighbor = d.neighbor""")
+NEIGHBORS_FOR_TITLE_SQL = NEIGHBOR_TITLES_REPORT_SQL.replace(
+    """SELECT r.page, p.title AS page_title, r.variant, r.rank, r.neighbor, q.title AS neighbor_title,
+       r.score, r.cosine, d.km""",
+    """SELECT r.page, r.variant, r.rank, r.neighbor, q.title AS neighbor_title, r.score, d.km""") \
+    + "\nWHERE p.title = 'Velmora'"
+POSITIONAL_PAGE_EXPORT_SQL = _with("pages", """
+SELECT CAST(id - 1 AS BIGINT) AS position, title, lat, lng FROM pages""")
+
+RANK_SLICES_EXPORT_SQL = _with_slots("""
+SELECT variant, 'ps' || rank AS slot, CAST(page AS BIGINT) AS position,
+       CAST(CASE WHEN code = 0 THEN 0 ELSE neighbor * 256 + code END AS INTEGER) AS ps
+FROM slots""")
+
 REFERENCE_SQL: dict[str, str] = {
+    "rank_slices_export": RANK_SLICES_EXPORT_SQL,
+    "ingest_revision_history": INGEST_REVISION_HISTORY_SQL,
+    "unreadable_edit_times": UNREADABLE_EDIT_TIMES_SQL,
+    "prune_revisions_to_geo_pages": PRUNE_REVISIONS_TO_GEO_PAGES_SQL,
+    "ingest_dumps": PRUNE_REVISIONS_TO_GEO_PAGES_SQL,
+    "ndjson_round_trip": PRUNE_REVISIONS_TO_GEO_PAGES_SQL,
+    "encode_revisions": ENCODE_REVISIONS_SQL,
+    "upsert_page_contributor_counts": UPSERT_PAGE_CONTRIBUTOR_COUNTS_SQL,
+    "stream_pair_counts": UPSERT_PAGE_CONTRIBUTOR_COUNTS_SQL,
+    "stream_daily_page_edits": STREAM_DAILY_PAGE_EDITS_SQL,
+    "apply_article_changes": APPLY_ARTICLE_CHANGES_SQL,
+    "idf_curve": IDF_CURVE_SQL,
+    "inverse_editor_curve": INVERSE_EDITOR_CURVE_SQL,
+    "lookup_stats": LOOKUP_STATS_SQL,
+    "zero_weight_users": ZERO_WEIGHT_USERS_SQL,
+    "quantile_bins": QUANTILE_BINS_SQL,
+    "quantile_quantize": QUANTILE_QUANTIZE_SQL,
+    "neighbor_titles_report": NEIGHBOR_TITLES_REPORT_SQL,
+    "neighbors_for_title": NEIGHBORS_FOR_TITLE_SQL,
+    "positional_page_export": POSITIONAL_PAGE_EXPORT_SQL,
     "build_title_index": BUILD_TITLE_INDEX_SQL,
     "autocomplete": AUTOCOMPLETE_SQL,
     "pad_slots": PAD_SLOTS_SQL,

@@ -16,7 +16,7 @@ A value is ``d + m/60 + s/3600``, negated for S or W; later fields such as
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COORD_TEMPLATE = r"(?s)\{\{(?i:coord)\|(.*?)\}\}"
@@ -51,14 +51,7 @@ def coord_fields(text: Column | str) -> Column:
                   F.split(inner, r"\|", -1))
 
 
-def coord_position(text: Column | str) -> Column:
-    """``struct(lat, lng, status)`` read from a page's markup.
-
-    ``status`` is ``none`` without a template, ``unreadable`` when the first
-    template does not parse, ``out_of_range`` beyond +-90 / +-180 and ``ok``
-    otherwise; lat and lng are set only when the status is ``ok``.
-    """
-    f = coord_fields(text)
+def _lat_lng(f: Column) -> tuple[Column, Column]:
     ns_at = F.array_position(F.transform(f, lambda x: x.isin("N", "S")), True)
 
     def deg(*idx: int) -> Column:
@@ -75,15 +68,50 @@ def coord_position(text: Column | str) -> Column:
            .when(ns_at == 3, deg(4, 5) * _sign(f, 6, "E", "W"))
            .when(ns_at == 4, deg(5, 6, 7) * _sign(f, 8, "E", "W"))
            .otherwise(_num(f, 2)))
-    status = (F.when(f.isNull(), F.lit(STATUS_NONE))
-              .when(lat.isNull() | lng.isNull(), F.lit(STATUS_UNREADABLE))
-              .when((F.abs(lat) > 90) | (F.abs(lng) > 180), F.lit(STATUS_OUT_OF_RANGE))
-              .otherwise(F.lit(STATUS_OK)))
+    return lat, lng
+
+
+def _status(has: Column, lat: Column, lng: Column) -> Column:
+    return (F.when(~has, F.lit(STATUS_NONE))
+            .when(lat.isNull() | lng.isNull(), F.lit(STATUS_UNREADABLE))
+            .when((F.abs(lat) > 90) | (F.abs(lng) > 180), F.lit(STATUS_OUT_OF_RANGE))
+            .otherwise(F.lit(STATUS_OK)))
+
+
+def _position(status: Column, lat: Column, lng: Column) -> Column:
     ok = status == STATUS_OK
     return F.struct(F.when(ok, lat).alias("lat"), F.when(ok, lng).alias("lng"),
                     status.alias("status"))
 
 
+def coord_position(text: Column | str) -> Column:
+    """``struct(lat, lng, status)`` read from a page's markup.
+
+    ``status`` is ``none`` without a template, ``unreadable`` when the first
+    template does not parse, ``out_of_range`` beyond +-90 / +-180 and ``ok``
+    otherwise; lat and lng are set only when the status is ``ok``.  As one
+    expression it repeats the template search; :func:`with_coord_position`
+    computes the same in steps, for whole tables.
+    """
+    f = coord_fields(text)
+    lat, lng = _lat_lng(f)
+    return _position(_status(f.isNotNull(), lat, lng), lat, lng)
+
+
+def with_coord_position(df: DataFrame, text: str = "text", out: str = "pos") -> DataFrame:
+    """Adds ``out`` as :func:`coord_position` of ``text``, searching each text once.
+
+    The template fields and the raw coordinates are separate projections, so
+    the regular expression runs once per row rather than once per use.
+    """
+    fields = df.withColumn("_coord_f", coord_fields(text))
+    lat, lng = _lat_lng(F.col("_coord_f"))
+    raw = fields.withColumn("_coord_lat", lat).withColumn("_coord_lng", lng)
+    status = _status(F.col("_coord_f").isNotNull(), F.col("_coord_lat"), F.col("_coord_lng"))
+    return (raw.withColumn(out, _position(status, F.col("_coord_lat"), F.col("_coord_lng")))
+            .drop("_coord_f", "_coord_lat", "_coord_lng"))
+
+
 def has_coord_missing(text: Column | str) -> Column:
     """True when the markup carries ``{{coord missing`` in any letter case."""
     t = F.col(text) if isinstance(text, str) else text

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coedit.functions.coords import (STATUS_NONE, STATUS_OK, STATUS_OUT_OF_RANGE,
-                                     STATUS_UNREADABLE, coord_position, has_coord_missing)
+                                     STATUS_UNREADABLE, has_coord_missing, with_coord_position)
 from coedit.functions.scalar import contributor_key, parse_edit_time
 from coedit.operators.joins import sized_join
 
@@ -53,7 +53,7 @@ def filter_namespace(articles: DataFrame, ns: str = MAIN_NAMESPACE) -> DataFrame
 
 def with_coordinates(articles: DataFrame) -> DataFrame:
     """Adds ``pos``: lat, lng and parse status of the first coord template."""
-    return articles.withColumn("pos", coord_position("text"))
+    return with_coord_position(articles, "text", "pos")
 
 
 def extract_geotagged_articles(articles: DataFrame) -> DataFrame:

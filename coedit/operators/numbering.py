@@ -4,9 +4,10 @@ A ``row_number()`` over an unpartitioned window runs in a single task.  Here
 the rows are range-partitioned on the sort key instead, so every task holds
 one contiguous slice of the order, sorted within itself.  Each row gets its
 place inside its task from ``monotonically_increasing_id`` (partition index
-in the upper bits, row index in the lower 33), the result is checkpointed so
-the sampled range bounds are fixed, and the per-task sizes (one small row
-per partition) turn into offsets that are broadcast back.
+in the upper bits, row index in the lower 33).  The result is written once
+to the shared checkpoint folder, which fixes the sampled range bounds, and
+the per-task sizes (one small row per partition) turn into offsets that are
+broadcast back.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coedit.session import checkpoint_dir
+from coedit.sources.tables import cut_lineage
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -28,11 +29,9 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     an unspecified order.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                         .withColumn("_mid", F.monotonically_increasing_id()), "positions")
     tagged = (tagged.withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,8 +4,8 @@
 the jobs that need several stages (a report that joins rankings with titles
 and distances, say) share one lineage.  Stages that several later ones read
 (the geotagged articles, the pruned revisions, the page table, the count
-matrix and the inputs of the pair products) are checkpointed to the shared
-checkpoint folder when first built, which cuts the lineage and keeps Spark
+matrix, the inputs of the pair products and the two rankings) are written
+once to tables in the shared checkpoint folder when first built, which cuts the lineage and keeps Spark
 from recomputing them; the dense numbering checkpoints its sorted key table
 so that ids stay fixed.  Everything else stays lazy.
 """
@@ -19,17 +19,15 @@ from pyspark.sql import functions as F
 
 from coedit.functions.scalar import DEFAULT_CENTER, DEFAULT_WIDTH
 from coedit.operators import encoding, export, ingest, similarity, stats
-from coedit.session import checkpoint_dir
-from coedit.sources import records
+from coedit.sources import records, tables
 
 DEFAULT_K = 20
 DEFAULT_MIN_KM = 500.0
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def _cut(df: DataFrame, name: str) -> DataFrame:
     """Materialises a stage that several later ones read, in the shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return tables.cut_lineage(df, name)
 
 
 class HistoryFrames:
@@ -64,11 +62,11 @@ class HistoryFrames:
 
     @cached_property
     def geo_articles(self) -> DataFrame:
-        return _cut(ingest.extract_geotagged_articles(self.articles))
+        return _cut(ingest.extract_geotagged_articles(self.articles), "geo-articles")
 
     @cached_property
     def pruned(self) -> DataFrame:
-        return _cut(ingest.prune_revisions(self.revisions, self.geo_articles))
+        return _cut(ingest.prune_revisions(self.revisions, self.geo_articles), "pruned")
 
     # Encoding -------------------------------------------------------------
     @cached_property
@@ -89,11 +87,11 @@ class HistoryFrames:
 
     @cached_property
     def pages(self) -> DataFrame:
-        return _cut(encoding.typed_pages(self.encoded_articles))
+        return _cut(encoding.typed_pages(self.encoded_articles), "pages")
 
     @cached_property
     def counts(self) -> DataFrame:
-        return _cut(encoding.pair_counts(self.encoded))
+        return _cut(encoding.pair_counts(self.encoded), "counts")
 
     @cached_property
     def max_page_id(self) -> int:
@@ -123,7 +121,7 @@ class HistoryFrames:
     # Pairs and rankings ---------------------------------------------------
     @cached_property
     def pair_inputs(self) -> DataFrame:
-        return _cut(similarity.pair_inputs(self.cells, self.inv_norms, self.pages))
+        return _cut(similarity.pair_inputs(self.cells, self.inv_norms, self.pages), "pair-inputs")
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -140,8 +138,14 @@ class HistoryFrames:
 
     @cached_property
     def ranked(self) -> DataFrame:
-        """Near and far rankings together, with ``variant``."""
-        return similarity.rank_near_far(self.pairs, self.k, self.min_km)
+        """Near and far rankings together, with ``variant`` (checkpointed: every
+        export reads it, and it is only ``2 k`` rows per page)."""
+        return _cut(similarity.rank_near_far(self.pairs, self.k, self.min_km), "ranked")
+
+    @cached_property
+    def near_table(self) -> DataFrame:
+        """The near ranking, checkpointed for jobs that read it more than once."""
+        return _cut(self.near, "near")
 
     @cached_property
     def codes(self) -> DataFrame:

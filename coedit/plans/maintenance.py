@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coedit.functions.coords import STATUS_OK, coord_position
+from coedit.functions.coords import STATUS_OK, with_coord_position
 from coedit.functions.scalar import parse_edit_time
 from coedit.plans.frames import HistoryFrames
 from coedit.session import work_dir
@@ -65,9 +65,8 @@ def apply_changes(existing: DataFrame, changes: DataFrame) -> DataFrame:
     """The geotagged article table after the feed: deletes, edits, creations and moves."""
     last = latest_changes(changes)
     kept = existing.join(last.select("id"), "id", "left_anti")
-    pos = coord_position("text")
-    updated = (last.where((F.col("action") != "delete") & (F.col("rpagens") == "0"))
-               .withColumn("pos", pos)
+    changed = last.where((F.col("action") != "delete") & (F.col("rpagens") == "0"))
+    updated = (with_coord_position(changed, "text", "pos")
                .where(F.col("pos.status") == STATUS_OK)
                .select("id", "title", F.col("pos.lat").alias("lat"), F.col("pos.lng").alias("lng")))
     return kept.unionByName(updated)

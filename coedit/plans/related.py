@@ -99,16 +99,19 @@ def unpack_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export.quantile_bins(HistoryFrames(spark, data_dir).near)
+    """Exact equi-depth edges of the positive near scores, with their codes."""
+    return export.quantile_bins(HistoryFrames(spark, data_dir).near_table)
 
 
 def quantile_bins_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based equi-depth edges, for inputs too large for exact order statistics."""
     return export.quantile_bins_approx(HistoryFrames(spark, data_dir).near)
 
 
 def quantile_quantize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near scores rounded up to their equi-depth edge."""
     h = HistoryFrames(spark, data_dir)
-    return export.quantile_quantize(h.near, export.quantile_bins(h.near))
+    return export.quantile_quantize(h.near_table, export.quantile_bins(h.near_table))
 
 
 def positional_page_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -81,6 +81,19 @@ def stage_table(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     return spark.read.parquet(done)
 
 
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once to a fresh table in the shared checkpoint folder and reads it back.
+
+    Unlike an eager ``checkpoint()``, which runs the plan once to count and
+    again to save, the write computes the plan a single time; the table read
+    back also carries file statistics that the planner can size joins by.
+    """
+    from coedit.session import work_dir
+
+    spark = df.sparkSession
+    return spark.read.parquet(write_table(df, work_dir(spark, f"stage-{name}")))
+
+
 def checkpoint_table(df: DataFrame, path: str) -> DataFrame:
     """Saves ``df`` as a typed table and reads it back, cutting its lineage."""
     spark = df.sparkSession

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coedit.functions.scalar import pack_neighbor
 from coedit.operators import encoding, export, ingest, search, similarity
@@ -22,7 +23,6 @@ from coedit.session import work_dir
 from coedit.sources import tables
 from coedit.sources.arrow_stream import write_arrow_streams
 from coedit.sources.ndjson import read_ndjson, write_ndjson
-from pyspark.sql import types as T
 
 PRUNED_SCHEMA = T.StructType([
     T.StructField("rrevid", T.LongType()),
@@ -155,8 +155,10 @@ def resume_top_similar_in_blocks(spark: SparkSession, data_dir: str, out_dir: st
     """
     out = out_dir or work_dir(spark, "blocked-top-similar")
     d = run_densify(spark, data_dir, out)
-    cells, inv = _weights_stages(spark, out, d, HistoryFrames(spark, data_dir).center,
-                                 HistoryFrames(spark, data_dir).width)
+    h = HistoryFrames(spark, data_dir)
+    cells, inv = _weights_stages(spark, out, d, h.center, h.width)
+    inputs = tables.stage_table(spark, f"{out}/pair_inputs",
+                                lambda: similarity.pair_inputs(cells, inv))
     max_id = export.largest_id(d.pages)
     size = max(1, math.ceil(max_id / blocks))
     parts = []
@@ -165,7 +167,7 @@ def resume_top_similar_in_blocks(spark: SparkSession, data_dir: str, out_dir: st
         sources = spark.range(lo, hi + 1).select(F.col("id").cast("int").alias("page"))
         path = f"{out}/blocks/block={b:06d}"
         tables.stage_table(spark, path, lambda s=sources: similarity.rank_top(
-            similarity.candidate_pairs(cells, inv, None, sources=s), k)
+            similarity.pairs_from_inputs(inputs, sources=s), k)
             .select("page", "rank", "neighbor", "score", "cosine"))
         parts.append(tables.committed_attempt(spark, path))
 

@@ -115,3 +115,37 @@ def test_curves_are_sorted(spark, tiny_dir):
         assert [r["position"] for r in rows] == list(range(len(rows)))
         values = [r["value"] for r in rows]
         assert values == sorted(values)
+
+
+def test_approx_error_is_within_the_left_out_share(spark, tiny_dir):
+    """Brute force: the reported score is the exact one minus at most the left-out users' part."""
+    m = 3
+    h = HistoryFrames(spark, tiny_dir)
+    weights = h.weights.toPandas()
+    df = weights.groupby("user")["page"].count()
+    inv = {r["page"]: r["inv_norm"] for r in h.inv_norms.collect()}
+    heavy = weights[weights["user"].map(df) > m]
+    left_out = heavy.merge(heavy, on="user", suffixes=("", "_n"))
+    left_out = left_out[left_out["page"] != left_out["page_n"]]
+    left_out["d"] = left_out["weight"] * left_out["weight_n"] * left_out["page_n"].map(inv)
+    bound = left_out.groupby(["page", "page_n"])["d"].sum().to_dict()
+    exact = {(r["page"], r["neighbor"]): r["score"]
+             for r in related.similarity_scores(spark, tiny_dir).collect()}
+    for r in related.approx_top_similar(spark, tiny_dir, max_user_pages=m).collect():
+        gap = exact[(r["page"], r["neighbor"])] - r["score"]
+        assert -1e-12 <= gap <= bound.get((r["page"], r["neighbor"]), 0.0) + 1e-12
+
+
+def test_approx_quantiles_within_one_percent_rank(spark, tiny_dir):
+    """Brute force over the sorted positive scores: each edge is a score within 1% rank."""
+    import numpy as np
+
+    h = HistoryFrames(spark, tiny_dir)
+    scores = np.sort(np.array([r["score"] for r in h.near.collect() if r["score"] > 0]))
+    edges = {r["bin"]: r["edge"] for r in related.quantile_bins_approx(spark, tiny_dir).collect()}
+    assert sorted(edges) == list(range(256)) and edges[0] == 0.0
+    for b in range(1, 256):
+        lo = np.quantile(scores, max(0.0, b / 256 - 0.01))
+        hi = np.quantile(scores, min(1.0, b / 256 + 0.01))
+        assert lo - 1e-12 <= edges[b] <= hi + 1e-12
+        assert np.isclose(scores, edges[b], rtol=0, atol=1e-15).any()

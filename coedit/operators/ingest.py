@@ -80,6 +80,11 @@ def invalid_coordinate_pages(articles: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def project_revisions(revisions: DataFrame) -> DataFrame:
+    """Keeps what the similarity needs of a revision: id, page, time and contributor key."""
+    return revisions.select("rrevid", "rpageid", "edit_time", "contributor")
+
+
 def page_key_set(geo_articles: DataFrame) -> DataFrame:
     """Distinct ids of the geotagged pages."""
     return geo_articles.select("id").distinct()
@@ -88,5 +93,17 @@ def page_key_set(geo_articles: DataFrame) -> DataFrame:
 def prune_revisions(revisions: DataFrame, geo_articles: DataFrame) -> DataFrame:
     """Revisions of geotagged pages only (a semi-join on the raw page id)."""
     keys = page_key_set(geo_articles).withColumnRenamed("id", "rpageid")
-    return (sized_join(revisions, keys, "rpageid", "left_semi")
-            .select("rrevid", "rpageid", "edit_time", "contributor"))
+    return project_revisions(sized_join(revisions, keys, "rpageid", "left_semi"))
+
+
+def pruned_history(raw: DataFrame, geo_articles: DataFrame) -> DataFrame:
+    """The same rows as ``prune_revisions(ingest_revision_history(raw), geo)``, cheaper.
+
+    Copies of a revision are identical, so the semi-join on the page can run
+    before the deduplication: with a broadcast key set it filters each task's
+    records in place, and only the geotagged pages' records reach the
+    shuffle on ``rrevid``.
+    """
+    keys = page_key_set(geo_articles).withColumnRenamed("id", "rpageid")
+    kept = sized_join(raw, keys, "rpageid", "left_semi")
+    return project_revisions(ingest_revision_history(kept))

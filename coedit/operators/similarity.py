@@ -187,11 +187,19 @@ def rank_top(scored: DataFrame, k: int = 20) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def exclude_self(pairs: DataFrame) -> DataFrame:
+    """Drops pairs of a page with itself (the pair join already leaves them out)."""
+    return pairs.where(F.col("page") != F.col("neighbor"))
+
+
 def far_candidates(scored: DataFrame, min_km: float = 500.0) -> DataFrame:
     """Pairs at least ``min_km`` apart, or of unknown distance (filter before ranking)."""
     return scored.where(F.col("km").isNull() | (F.col("km") >= min_km))
 
 
+filter_far = far_candidates
+
+
 def rank_near_far(scored: DataFrame, k: int = 20, min_km: float = 500.0) -> DataFrame:
     """Both rankings with a ``variant`` column, from one shared pair table."""
     near = rank_top(scored, k).withColumn("variant", F.lit("near"))

@@ -66,7 +66,7 @@ class HistoryFrames:
 
     @cached_property
     def pruned(self) -> DataFrame:
-        return _cut(ingest.prune_revisions(self.revisions, self.geo_articles), "pruned")
+        return _cut(ingest.pruned_history(self.raw_revisions, self.geo_articles), "pruned")
 
     # Encoding -------------------------------------------------------------
     @cached_property

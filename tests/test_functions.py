@@ -119,6 +119,7 @@ def test_coord_grammar(spark, text, expected):
 
 
 def test_contributor_key(spark):
+    # Names, ids and the address are made up for the test (192.0.2.0/24 is a documentation range).
     df = spark.createDataFrame([("ann", "7", None), (None, None, "192.0.2.1"), (None, None, None)],
                                "n string, u string, i string")
     assert [r["k"] for r in df.select(contributor_key("n", "u", "i").alias("k")).collect()] == \

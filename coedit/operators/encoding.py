@@ -11,14 +11,35 @@ from coedit.operators.joins import sized_join
 from coedit.operators.numbering import frequency_dictionary
 
 
-def page_dictionary(pruned: DataFrame) -> DataFrame:
-    """Pages of the pruned revisions numbered 1..N by descending revision count."""
-    return frequency_dictionary(pruned, "rpageid")
+def page_dictionary(pruned: DataFrame, weight: str | None = None) -> DataFrame:
+    """Pages of the pruned revisions numbered 1..N by descending revision count.
+
+    With ``weight``, the input is :func:`raw_pair_counts` and the counts add up.
+    """
+    return frequency_dictionary(pruned, "rpageid", weight)
 
 
-def user_dictionary(pruned: DataFrame) -> DataFrame:
+def user_dictionary(pruned: DataFrame, weight: str | None = None) -> DataFrame:
     """Contributor keys numbered 1..N by descending revision count."""
-    return frequency_dictionary(pruned, "contributor")
+    return frequency_dictionary(pruned, "contributor", weight)
+
+
+def raw_pair_counts(pruned: DataFrame) -> DataFrame:
+    """Revisions per (raw page id, contributor key), before any encoding.
+
+    One shuffle of the revisions (partially aggregated in each task) gives a
+    table the size of the matrix; both dictionaries and the encoded counts
+    are then built from it, so no later step touches revision-sized data.
+    """
+    return pruned.groupBy("rpageid", "contributor").agg(F.count(F.lit(1)).alias("count"))
+
+
+def encode_counts(raw_counts: DataFrame, page_dict: DataFrame, user_dict: DataFrame) -> DataFrame:
+    """The count matrix under dense ids: the encoding joins run per cell, not per revision."""
+    pages = page_dict.select(F.col("key").alias("rpageid"), F.col("id").alias("page"))
+    users = user_dict.select(F.col("key").alias("contributor"), F.col("id").alias("user"))
+    return (sized_join(raw_counts, pages, "rpageid").join(users, "contributor")
+            .select("page", "user", F.col("count").cast(T.IntegerType()).alias("count")))
 
 
 def encode_revisions(pruned: DataFrame, page_dict: DataFrame, user_dict: DataFrame) -> DataFrame:

@@ -48,13 +48,17 @@ def key_histogram(df: DataFrame, key: str, name: str = "n") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def frequency_dictionary(df: DataFrame, key: str) -> DataFrame:
+def frequency_dictionary(df: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     """``(key, n, id)``: ids 1..N by descending count, ties by key ascending.
 
-    Keys compare as text by code point, so ids do not depend on input order
-    or partitioning.
+    ``n`` counts rows per key, or sums ``weight`` when the input is already
+    aggregated.  Keys compare as text by code point, so ids do not depend on
+    input order or partitioning.
     """
-    hist = key_histogram(df, key).withColumnRenamed(key, "key")
+    if weight is None:
+        hist = key_histogram(df, key).withColumnRenamed(key, "key")
+    else:
+        hist = df.groupBy(F.col(key).alias("key")).agg(F.sum(weight).cast("long").alias("n"))
     order = [F.col("n").desc(), F.col("key").asc()]
     return (global_positions(hist, order, "pos")
             .select("key", "n", (F.col("pos") + 1).cast("int").alias("id")))

@@ -3,7 +3,7 @@
 ``HistoryFrames`` builds each stage from the ones before it and keeps it, so
 the jobs that need several stages (a report that joins rankings with titles
 and distances, say) share one lineage.  Stages that several later ones read
-(the geotagged articles, the pruned revisions, the page table, the count
+(the geotagged articles, the raw page-contributor counts, the page table, the count
 matrix, the inputs of the pair products and the two rankings) are written
 once to tables in the shared checkpoint folder when first built, which cuts the lineage and keeps Spark
 from recomputing them; the dense numbering checkpoints its sorted key table
@@ -66,16 +66,21 @@ class HistoryFrames:
 
     @cached_property
     def pruned(self) -> DataFrame:
-        return _cut(ingest.pruned_history(self.raw_revisions, self.geo_articles), "pruned")
+        return ingest.pruned_history(self.raw_revisions, self.geo_articles)
 
     # Encoding -------------------------------------------------------------
+    @cached_property
+    def raw_counts(self) -> DataFrame:
+        """Revisions per (raw page id, contributor key): the only pass over revisions."""
+        return _cut(encoding.raw_pair_counts(self.pruned), "raw-counts")
+
     @cached_property
     def page_dict(self) -> DataFrame:
-        return encoding.page_dictionary(self.pruned)
+        return encoding.page_dictionary(self.raw_counts, "count")
 
     @cached_property
     def user_dict(self) -> DataFrame:
-        return encoding.user_dictionary(self.pruned)
+        return encoding.user_dictionary(self.raw_counts, "count")
 
     @cached_property
     def encoded(self) -> DataFrame:
@@ -91,7 +96,9 @@ class HistoryFrames:
 
     @cached_property
     def counts(self) -> DataFrame:
-        return _cut(encoding.pair_counts(self.encoded), "counts")
+        """The count matrix; equal to ``pair_counts(encoded)``, built from the raw counts."""
+        return _cut(encoding.encode_counts(self.raw_counts, self.page_dict, self.user_dict),
+                    "counts")
 
     @cached_property
     def max_page_id(self) -> int:

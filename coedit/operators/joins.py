@@ -14,11 +14,12 @@ def sized_join(left: DataFrame, right: DataFrame, on: str | list[str] | Column,
                how: str = "inner", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Joins ``left`` to ``right``, broadcasting ``right`` only if it is proven small.
 
-    The right side is counted first.  At or below ``max_broadcast_rows`` it
+    The right side is counted first, stopping once it passes the limit, so a
+    large side costs no full count.  At or below ``max_broadcast_rows`` it
     is broadcast and ``left`` is never shuffled, which also keeps a hot key
     of ``left`` in place; above it the join is left to the planner, where
     adaptive execution splits skewed partitions.
     """
-    if right.count() <= max_broadcast_rows:
+    if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         right = F.broadcast(right)
     return left.join(right, on, how)

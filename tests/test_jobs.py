@@ -118,3 +118,30 @@ def test_full_run_writes_every_export(spark, tiny_dir, scratch):
         assert tables.committed_attempt(spark, os.path.join(scratch, name)), name
     slices = glob.glob(os.path.join(scratch, "rank_slices", "attempt-*", "variant=*", "slot=*"))
     assert len(slices) == 40
+
+
+def test_uncommitted_attempt_is_ignored(spark, scratch):
+    path = os.path.join(scratch, "table")
+    # A half-written attempt, as a stopped job leaves it: files but no commit marker.
+    partial = os.path.join(path, "attempt-00000000000000-deadbeef")
+    os.makedirs(partial)
+    spark.range(3).write.parquet(os.path.join(partial, "data"))
+    got = tables.stage_table(spark, path, lambda: spark.range(5))
+    assert got.count() == 5
+    done = tables.committed_attempt(spark, path)
+    assert done is not None and "deadbeef" not in done
+    assert tables.stage_table(spark, path, lambda: spark.range(7)).count() == 5
+
+
+def test_arrow_streams_keep_order_across_files(spark, scratch):
+    from coedit.sources.arrow_stream import read_arrow_streams, write_arrow_streams
+
+    df = spark.range(0, 1000).select(F.col("id").cast("int").alias("id"),
+                                     (F.col("id") * 3).alias("v"))
+    path = os.path.join(scratch, "streams")
+    write_arrow_streams(df, path, order_by="id", partitions=7)
+    back = read_arrow_streams(spark, path)
+    assert back.where(F.col("v") != F.col("position") * 3).count() == 0
+    assert back.count() == 1000
+    files = glob.glob(os.path.join(path, "attempt-*", "*.arrows"))
+    assert len(files) > 1 and sorted(files) == sorted(files, key=lambda f: int(f[-26:-7]))

@@ -145,9 +145,14 @@ class HistoryFrames:
 
     @cached_property
     def ranked(self) -> DataFrame:
-        """Near and far rankings together, with ``variant`` (checkpointed: every
-        export reads it, and it is only ``2 k`` rows per page)."""
-        return _cut(similarity.rank_near_far(self.pairs, self.k, self.min_km), "ranked")
+        """Near and far rankings together, with ``variant``.
+
+        The pair table is written once and both rankings read it, so the
+        products are not computed twice; the rankings are written too, since
+        every export reads them and they are only ``2 k`` rows per page.
+        """
+        pairs = _cut(self.pairs, "pairs")
+        return _cut(similarity.rank_near_far(pairs, self.k, self.min_km), "ranked")
 
     @cached_property
     def near_table(self) -> DataFrame:

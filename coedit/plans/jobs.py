@@ -126,8 +126,8 @@ def related_pages_full_run(spark: SparkSession, data_dir: str, out_dir: str | No
         return tables.stage_table(spark, f"{out}/{name}", build, partition_by)
 
     cells, inv = _weights_stages(spark, out, d, h.center, h.width)
-    ranked = stage("ranked", lambda: similarity.rank_near_far(
-        similarity.candidate_pairs(cells, inv, d.pages), k, min_km), ["variant"])
+    pairs = stage("pairs", lambda: similarity.candidate_pairs(cells, inv, d.pages))
+    ranked = stage("ranked", lambda: similarity.rank_near_far(pairs, k, min_km), ["variant"])
     codes = stage("codes", lambda: export.log_code_neighbors(ranked))
     max_id = export.largest_id(d.pages)
     near_codes = codes.where(F.col("variant") == "near")

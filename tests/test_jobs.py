@@ -145,3 +145,19 @@ def test_arrow_streams_keep_order_across_files(spark, scratch):
     assert back.count() == 1000
     files = glob.glob(os.path.join(path, "attempt-*", "*.arrows"))
     assert len(files) > 1 and sorted(files) == sorted(files, key=lambda f: int(f[-26:-7]))
+
+
+def test_stream_resumes_from_its_checkpoint(spark, tiny_dir, scratch):
+    """Two runs over one source folder: files added after the first run count once."""
+    table = pq.read_table(os.path.join(tiny_dir, "rev_records.parquet"))
+    source = os.path.join(scratch, "incoming")
+    os.makedirs(source)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(source, "part-000.parquet"))
+    out = os.path.join(scratch, "out")
+    streaming.stream_pair_counts(spark, tiny_dir, out, source)
+    pq.write_table(table.slice(half), os.path.join(source, "part-001.parquet"))
+    pq.write_table(table.slice(0, 40), os.path.join(source, "part-002.parquet"))
+    got = streaming.stream_pair_counts(spark, tiny_dir, out, source)
+    want = maintenance.contributor_counts(HistoryFrames(spark, tiny_dir).pruned)
+    assert rows(got) == rows(want)

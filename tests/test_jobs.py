@@ -161,3 +161,13 @@ def test_stream_resumes_from_its_checkpoint(spark, tiny_dir, scratch):
     got = streaming.stream_pair_counts(spark, tiny_dir, out, source)
     want = maintenance.contributor_counts(HistoryFrames(spark, tiny_dir).pruned)
     assert rows(got) == rows(want)
+
+
+def test_feed_order_does_not_matter(spark, small_dir):
+    geo = HistoryFrames(spark, small_dir).geo_articles
+    changes = spark.read.parquet(os.path.join(small_dir, "article_changes.parquet"))
+    shuffled = changes.repartition(5, "change_id").orderBy(F.col("change_id").desc())
+    doubled = changes.unionByName(changes)
+    first = rows(maintenance.apply_changes(geo, changes))
+    assert rows(maintenance.apply_changes(geo, shuffled)) == first
+    assert rows(maintenance.apply_changes(geo, doubled)) == first

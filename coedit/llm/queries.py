@@ -5,11 +5,14 @@ Every function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coedit.llm import exact_dedup, mixing
+from coedit.llm import exact_dedup, mixing, packing, token_store
 from coedit.llm.common import word_count
+from coedit.session import work_dir
 from coedit.sources.tables import cut_lineage
 
 
@@ -17,6 +20,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes, repeats counted."""
     sized = cut_lineage(documents(spark, data_dir).select(
@@ -34,3 +42,20 @@ def repeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", exact_dedup.text_digest(F.col("text")).alias("text_sha256"))
     return exact_dedup.mark_repeats(digests).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    pieces = packing.pack_documents(documents(spark, data_dir),
+                                    tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from a written store."""
+    path = work_dir(spark, "token-store")
+    token_store.write_token_store(documents(spark, data_dir), path,
+                                  tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return token_store.read_token_store(spark, path).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -43,3 +43,15 @@ def in_slices(total: int, step: int) -> Iterator[tuple[int, int]]:
     """``(start, end)`` pairs that cover ``range(total)`` in order."""
     for start in range(0, total, step):
         yield start, min(start + step, total)
+
+
+def hash_sample(rows: DataFrame, size: int, *identity: str) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of the ``identity`` columns.
+
+    A threshold on the hash thins the rows where they lie, so that tasks send
+    little more than ``size`` rows altogether.
+    """
+    total = rows.count()
+    place = uniform(F.lit(size), *[F.col(c) for c in identity])
+    margin = (size + 6 * size ** 0.5 + 6) / max(total, 1)
+    return rows.where(place < margin).orderBy(place, *identity).limit(size)

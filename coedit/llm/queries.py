@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coedit.llm import exact_dedup, mixing, packing, token_store
+from coedit.llm import exact_dedup, mixing, packing, simhash, token_store
 from coedit.llm.common import word_count
 from coedit.session import work_dir
 from coedit.sources.tables import cut_lineage
@@ -59,3 +59,12 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
                                   tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return token_store.read_token_store(spark, path).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-copy component of every document."""
+    prints = simhash.with_fingerprints(documents(spark, data_dir).select("doc_id", "text"),
+                                       "text", "fingerprint")
+    return simhash.mark_components(prints.drop("text")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "component_id")

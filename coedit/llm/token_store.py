@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coedit.llm.common import hash_sample
 from coedit.llm.encoding import TextEncoder, encode_texts
 
 SAMPLE_ROWS = 1000
@@ -66,8 +67,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     width = 2 if TextEncoder.load(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else 4
-    sample = (rows.where(F.length("text") <= SAMPLE_CHARS)
-              .orderBy(F.xxhash64("key", "text")).limit(SAMPLE_ROWS).select("text").collect())
+    short = rows.where(F.length("text") <= SAMPLE_CHARS)
+    sample = hash_sample(short, SAMPLE_ROWS, "key", "text").select("text").collect()
     dictionary = train_dictionary([ids.astype(f"<u{width}").tobytes() for ids in
                                    encode_texts(tokenizer, [r["text"] for r in sample], end_id)])
     digest = hashlib.sha256(dictionary).hexdigest()

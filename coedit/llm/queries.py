@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coedit.llm import exact_dedup, mixing, packing, simhash, token_store
+from coedit.llm import (exact_dedup, mixing, nearest, packing, simhash, token_store, toxicity)
 from coedit.llm.common import word_count
 from coedit.session import work_dir
 from coedit.sources.tables import cut_lineage
@@ -68,3 +68,30 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.mark_components(prints.drop("text")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors most alike to every 50th vector, by inner product in 1/256 steps."""
+    vectors = nearest.scaled_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"),
+                                     "vec_id", "embedding")
+    return nearest.top_matches(vectors, F.col("id") % 50 == 0)
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the quarter of documents that no model learns from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def learned_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
+    labelled = documents(spark, data_dir).select("doc_id", "text").join(labels, "doc_id")
+    return toxicity.fit_toxicity(labelled.where(~held_out(F.col("doc_id"))))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, and whether it reaches 0.3."""
+    model = learned_toxicity(spark, data_dir)
+    return (documents(spark, data_dir)
+            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                    toxicity.toxicity_score(model, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

@@ -23,6 +23,11 @@ def free_names(df: DataFrame, *wanted: str) -> list[str]:
     return out
 
 
+def whole_row(df: DataFrame) -> Column:
+    """The row as one struct, so that its columns cannot clash with those an operator adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def word_count(text: Column) -> Column:
     """Number of maximal runs of non-space characters; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{SPACE_CHARS}]+")), F.lit(0)).cast("long")

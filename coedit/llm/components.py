@@ -23,6 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     turns grows with the logarithm of the longest path.  Links of a node to
     itself keep it as a component of its own.
     """
+    links = cut_lineage(links, "found-links")
     selves = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     edges = cut_lineage(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coedit.llm.common import SPACE_CHARS, free_names
+from coedit.llm.common import SPACE_CHARS, free_names, whole_row
 from coedit.sources.tables import cut_lineage
 
 
@@ -92,14 +92,6 @@ def mark_repeats(rows: DataFrame, digest: str = "text_sha256", key: str = "doc_i
 
 def drop_repeated_texts(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` without later copies of a text, in the columns of ``docs``."""
-    digest, = free_names(docs, "text_digest")
-    keep = [F.col(f"`{c}`") for c in docs.columns]
-    names = free_names(docs, "keep_id", "group_size", "kept")
-    if names != ["keep_id", "group_size", "kept"]:
-        # Columns that clash with the decision columns travel under other names.
-        packed, = free_names(docs, "packed_row")
-        wrapped = docs.select(F.struct(*keep).alias(packed), F.col(key).alias("key"),
-                              text_digest(F.col(text)).alias(digest))
-        return mark_repeats(wrapped, digest, "key").where("kept").select(f"{packed}.*")
-    marked = mark_repeats(docs.withColumn(digest, text_digest(F.col(text))), digest, key)
-    return marked.where("kept").select(*keep)
+    wrapped = docs.select(whole_row(docs).alias("document"), F.col(key).alias("key"),
+                          text_digest(F.col(text)).alias("digest"))
+    return mark_repeats(wrapped, "digest", "key").where("kept").select("document.*")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coedit.llm.common import free_names, uniform
+from coedit.llm.common import free_names, uniform, whole_row, word_count
 from coedit.sources.tables import cut_lineage
 
 CYCLED_WEIGHTS = (5, 2, 1)
@@ -116,3 +116,18 @@ def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
     return (rows.where(F.col(copies) > 0)
             .withColumn(turn, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int"))))
             .drop(turn, copies))
+
+
+def mix_documents(docs: DataFrame, text: str = "text", source: str = "source",
+                  key: str = "doc_id", weights: tuple[int, ...] = CYCLED_WEIGHTS) -> DataFrame:
+    """The mix itself: each document as often as it is taken, in the columns of ``docs``.
+
+    Size is the number of words.  An empty input gives an empty result.
+    """
+    wrapped = docs.select(whole_row(docs).alias("document"), F.col(key).alias("doc_id"),
+                          F.col(source).alias("source"), F.col(text).alias("text"))
+    sized = cut_lineage(wrapped.select("doc_id", "source",
+                                       word_count(F.col("text")).alias("size")), "sized")
+    targets = source_targets(cycled_weights(source_totals(sized, "source", "size"), weights))
+    mixed = mix_copies(wrapped.drop("text"), draw_seeds(sized, targets, "source", "size"))
+    return repeat_rows(mixed).select("document.*")

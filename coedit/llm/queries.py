@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coedit.llm import (exact_dedup, mixing, nearest, packing, simhash, token_store, toxicity)
+from coedit.llm import (exact_dedup, html_text, language, mixing, nearest, packing, passages,
+                        simhash, token_store, toxicity)
 from coedit.llm.common import word_count
 from coedit.session import work_dir
 from coedit.sources.tables import cut_lineage
@@ -95,3 +96,26 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                     toxicity.toxicity_score(model, F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+    return html_text.extract_text(pages).select("page_id", "url", "text",
+                                                F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of every document, its share of the words, and all language spans."""
+    docs = documents(spark, data_dir)
+    model = language.fit_languages(docs.where(~held_out(F.col("doc_id"))))
+    spans = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                        language.language_spans(model, F.col("text")).alias("spans"))
+    best = spans.withColumn("best", language.main_language(F.col("spans")))
+    return best.select("doc_id", "held_out", F.col("best.language").alias("lang_pred"),
+                       F.col("best.share").alias("score"), "spans")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage that a document shares with others, and which document keeps it."""
+    return passages.shared_passages(documents(spark, data_dir))

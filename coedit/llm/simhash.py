@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coedit.llm.common import free_names, text_bytes
+from coedit.llm.common import free_names, text_bytes, whole_row
 from coedit.llm.components import connected_components
 from coedit.sources.tables import cut_lineage
 
@@ -221,7 +221,7 @@ def drop_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id",
     Texts that are null or hold no word have fingerprint 0 and link like any
     other.
     """
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
-                        F.col(key).alias("key"), F.col(text).alias("text"))
+    whole = docs.select(whole_row(docs).alias("document"), F.col(key).alias("key"),
+                        F.col(text).alias("text"))
     prints = with_fingerprints(whole, "text", "fingerprint", shingle_words).drop("text")
     return mark_components(prints, "key", radius).where("kept").select("document.*")

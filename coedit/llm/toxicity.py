@@ -20,40 +20,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coedit.llm.common import hash_sample
+from coedit.llm.subwords import TABLE_BITS, ngrams, text_chars
 
-TABLE_BITS = 18
 NGRAMS = (3, 4, 5, 6)
 TRAIN_ROWS = 1500
 TRAIN_CHARS = 20_000
 # N-grams without a say that every mean takes in, so that a short text needs more than one hint.
 NEUTRAL_NGRAMS = 500
 
-# Letters and digits keep their byte, all else counts as the space between words.
-_WORD_BYTES = np.array([b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
-
 
 def ngram_slots(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Table slots of all n-grams, and the number of the text that each is from.
-
-    An n-gram may take in the space at either end of a word but none inside.
-    """
-    data = [f" {t} ".lower().encode("utf-8", "replace") for t in texts]
-    chars = _WORD_BYTES[np.frombuffer(b"".join(data), np.uint8)]
-    of_text = np.repeat(np.arange(len(texts), dtype=np.int32), [len(d) for d in data])
-    space = chars == 32
-    value = chars.astype(np.uint32)
-    rolled, inner = value.copy(), np.zeros(len(chars), bool)
-    slots, owners = [], []
-    for n in range(2, max(NGRAMS) + 1):
-        # rolled[i] covers n bytes from i on; inner[i] tells of a space among those between.
-        rolled = rolled[:-1] * np.uint32(0x01000193) ^ value[n - 1:]
-        inner = inner[:-1] | space[n - 2:-1] if n > 2 else inner[:-1]
-        if n in NGRAMS:
-            good = np.flatnonzero(~inner & (of_text[:len(inner)] == of_text[n - 1:]))
-            mixed = rolled[good] * np.uint32(0x9E3779B1)
-            slots.append(mixed >> np.uint32(32 - TABLE_BITS))
-            owners.append(of_text[good])
-    return np.concatenate(slots), np.concatenate(owners)
+    """Table slots of all n-grams, and the number of the text that each is from."""
+    chars, of_text = text_chars(texts)
+    slots, starts = ngrams(chars, NGRAMS)
+    return slots, of_text[starts]
 
 
 @dataclass

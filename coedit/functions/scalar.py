@@ -141,5 +141,8 @@ def json_member_bigint(json_text: Column | str, member: str) -> Column:
 
     Strings, fractions, out-of-range numbers and invalid JSON all give null.
     """
-    schema = T.StructType([T.StructField(member, T.LongType())])
-    return F.from_json(_col(json_text), schema, {"mode": "PERMISSIVE"}).getField(member)
+    schema = T.ArrayType(T.StructType([T.StructField(member, T.LongType())]))
+    # As the only element of an array, the text must be one whole JSON value.
+    found = F.from_json(F.concat(F.lit("["), _col(json_text), F.lit("]")), schema,
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, found[0].getField(member))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
-TOKEN_PATTERN = r"(?:[A-Za-z0-9]|[^\x00-\x7F])+"
+TOKEN_PATTERN = r"[A-Za-z0-9[^\x00-\x7F]]+"
 
 
 def ascii_lower(text: Column | str) -> Column:

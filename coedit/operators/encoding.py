@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coedit.functions.scalar import clamp_latitude
-from coedit.operators.joins import sized_join
 from coedit.operators.numbering import frequency_dictionary
 
 
@@ -38,20 +37,19 @@ def encode_counts(raw_counts: DataFrame, page_dict: DataFrame, user_dict: DataFr
     """The count matrix under dense ids: the encoding joins run per cell, not per revision."""
     pages = page_dict.select(F.col("key").alias("rpageid"), F.col("id").alias("page"))
     users = user_dict.select(F.col("key").alias("contributor"), F.col("id").alias("user"))
-    return (sized_join(raw_counts, pages, "rpageid").join(users, "contributor")
+    return (raw_counts.join(pages, "rpageid").join(users, "contributor")
             .select("page", "user", F.col("count").cast(T.IntegerType()).alias("count")))
 
 
 def encode_revisions(pruned: DataFrame, page_dict: DataFrame, user_dict: DataFrame) -> DataFrame:
     """Replaces page and contributor keys by their dense ids.
 
-    The page dictionary is broadcast when its size allows, which keeps a hot
-    page's revisions where they are; the contributor dictionary, which grows
-    with the number of editors, goes through a shuffle join.
+    Adaptive execution broadcasts a dictionary that is small, which keeps a hot
+    page's revisions where they are, and splits hot keys otherwise.
     """
     pages = page_dict.select(F.col("key").alias("rpageid"), F.col("id").alias("page"))
     users = user_dict.select(F.col("key").alias("contributor"), F.col("id").alias("user"))
-    with_page = sized_join(pruned, pages, "rpageid")
+    with_page = pruned.join(pages, "rpageid")
     return (with_page.join(users, "contributor")
             .select("rrevid", "page", "user", F.col("edit_time").alias("time")))
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from coedit.functions.coords import (STATUS_NONE, STATUS_OK, STATUS_OUT_OF_RANGE,
                                      STATUS_UNREADABLE, has_coord_missing, with_coord_position)
 from coedit.functions.scalar import contributor_key, parse_edit_time
-from coedit.operators.joins import sized_join
 
 REVISION_COLUMNS = ["rrevid", "rpageid", "rpagens", "edit_time", "runm", "ruid", "ruip",
                     "contributor", "shard"]
@@ -34,8 +33,8 @@ def ingest_revision_history(raw: DataFrame) -> DataFrame:
 
 def unreadable_edit_times(raw: DataFrame) -> DataFrame:
     """Side output: revisions whose edit time is missing or in no known form."""
-    return (raw.dropDuplicates(["rrevid"])
-            .where(parse_edit_time("rtime").isNull())
+    return (raw.where(parse_edit_time("rtime").isNull())
+            .dropDuplicates(["rrevid"])
             .select("rrevid", "rpageid", "shard", "rtime"))
 
 
@@ -93,7 +92,7 @@ def page_key_set(geo_articles: DataFrame) -> DataFrame:
 def prune_revisions(revisions: DataFrame, geo_articles: DataFrame) -> DataFrame:
     """Revisions of geotagged pages only (a semi-join on the raw page id)."""
     keys = page_key_set(geo_articles).withColumnRenamed("id", "rpageid")
-    return project_revisions(sized_join(revisions, keys, "rpageid", "left_semi"))
+    return project_revisions(revisions.join(keys, "rpageid", "left_semi"))
 
 
 def pruned_history(raw: DataFrame, geo_articles: DataFrame) -> DataFrame:
@@ -105,5 +104,5 @@ def pruned_history(raw: DataFrame, geo_articles: DataFrame) -> DataFrame:
     shuffle on ``rrevid``.
     """
     keys = page_key_set(geo_articles).withColumnRenamed("id", "rpageid")
-    kept = sized_join(raw, keys, "rpageid", "left_semi")
+    kept = raw.join(keys, "rpageid", "left_semi")
     return project_revisions(ingest_revision_history(kept))

@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coedit.operators.joins import sized_join
 from coedit.functions.scalar import (DEFAULT_CENTER, DEFAULT_WIDTH, EARTH_RADIUS_KM,
                                      bell_weight, haversine_km, inverse_df, log_tf, to_radians)
 
@@ -54,7 +53,7 @@ def user_weight_factors(counts: DataFrame, center: float = DEFAULT_CENTER,
 def weighted_cells(counts: DataFrame, factors: DataFrame, page: str = "page",
                    user: str = "user") -> DataFrame:
     """``(page, user, weight, df)`` for every cell; no cell is dropped."""
-    joined = sized_join(counts, factors.select(user, "df", "factor"), user)
+    joined = counts.join(factors.select(user, "df", "factor"), user)
     return joined.select(page, user, (log_tf("count") * F.col("factor")).alias("weight"), "df")
 
 
@@ -93,7 +92,7 @@ def _attributes(cells: DataFrame, inv: DataFrame, pages: DataFrame | None,
     attrs = inv.select(F.col(page).alias("_p"), "inv_norm")
     if pages is not None:
         attrs = attrs.join(pages.select(F.col("id").alias("_p"), "lat", "lng"), "_p", "left")
-    return sized_join(cells, attrs, F.col(page) == F.col("_p")).drop("_p")
+    return cells.join(attrs, F.col(page) == F.col("_p")).drop("_p")
 
 
 def pair_inputs(cells: DataFrame, inv: DataFrame, pages: DataFrame | None = None,
@@ -141,12 +140,20 @@ def pairs_from_inputs(inputs: DataFrame, sources: DataFrame | None = None) -> Da
     a = left.select(*lcols)
     b = inputs.select(*rcols)
     joined = a.join(b, (F.col("_ua") == F.col("_ub")) & (F.col("_sa") == F.col("_sb"))
-                    & (F.col("page") != F.col("neighbor")))
+                    & (F.col("page") != F.col("neighbor") if sources is not None
+                       else F.col("page") < F.col("neighbor")))
     aggs = [F.sum(F.col("_wa") * F.col("_wb")).alias("dot"),
             F.max("_ia").alias("_ia"), F.max("_ib").alias("_ib")]
     if coords:
         aggs += [F.max(c).alias(c) for c in ("_lata", "_lnga", "_latb", "_lngb")]
     pairs = joined.groupBy("page", "neighbor").agg(*aggs)
+    if sources is None:
+        # The dot product is the same either way, so it is summed once and then shown both ways.
+        way = [F.struct("page", "neighbor", "_ia", "_ib"),
+               F.struct(F.col("neighbor").alias("page"), F.col("page").alias("neighbor"),
+                        F.col("_ib").alias("_ia"), F.col("_ia").alias("_ib"))]
+        pairs = pairs.withColumn("_way", F.explode(F.array(*way))).select(
+            "_way.*", *[c for c in pairs.columns if c not in ("page", "neighbor", "_ia", "_ib")])
     out = [F.col("page"), F.col("neighbor"), F.col("dot"),
            (F.col("dot") * F.col("_ib")).alias("score"),
            (F.col("dot") * F.col("_ia") * F.col("_ib")).alias("cosine")]
@@ -187,21 +194,16 @@ def rank_top(scored: DataFrame, k: int = 20) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def exclude_self(pairs: DataFrame) -> DataFrame:
-    """Drops pairs of a page with itself (the pair join already leaves them out)."""
-    return pairs.where(F.col("page") != F.col("neighbor"))
-
-
 def far_candidates(scored: DataFrame, min_km: float = 500.0) -> DataFrame:
     """Pairs at least ``min_km`` apart, or of unknown distance (filter before ranking)."""
     return scored.where(F.col("km").isNull() | (F.col("km") >= min_km))
 
 
-filter_far = far_candidates
-
-
 def rank_near_far(scored: DataFrame, k: int = 20, min_km: float = 500.0) -> DataFrame:
-    """Both rankings with a ``variant`` column, from one shared pair table."""
-    near = rank_top(scored, k).withColumn("variant", F.lit("near"))
-    far = rank_top(far_candidates(scored, min_km), k).withColumn("variant", F.lit("far"))
-    return near.unionByName(far)
+    """Both rankings with a ``variant`` column, from one pass over the pairs."""
+    is_far = F.col("km").isNull() | (F.col("km") >= min_km)
+    variants = F.when(is_far, F.array(F.lit("near"), F.lit("far"))).otherwise(
+        F.array(F.lit("near")))
+    w = Window.partitionBy("variant", "page").orderBy(*rank_key())
+    return (scored.withColumn("variant", F.explode(variants))
+            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))

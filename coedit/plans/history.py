@@ -20,9 +20,9 @@ PROBE_IDS = [0, 1, 2, 3, 2147483647]
 
 def written(spark: SparkSession, name: str, df: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Writes ``df`` as the table ``name`` under ``out_dir`` (a fresh work folder by
-    default) and returns the table read back; a committed table is reused."""
+    default) and returns the table read back."""
     folder = out_dir or work_dir(spark, name)
-    return tables.stage_table(spark, f"{folder}/{name}", lambda: df)
+    return spark.read.parquet(tables.write_table(df, f"{folder}/{name}"))
 
 
 def ingest_revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from coedit.functions.scalar import pack_neighbor
 from coedit.operators import encoding, export, ingest, search, similarity
+from coedit.operators.numbering import frequency_dictionary
 from coedit.plans.frames import DEFAULT_K, DEFAULT_MIN_KM, HistoryFrames
 from coedit.session import work_dir
 from coedit.sources import tables
@@ -46,16 +47,16 @@ class DensifyTables:
     ingest: IngestTables
     page_dict: DataFrame
     user_dict: DataFrame
-    encoded: DataFrame
     pages: DataFrame
     counts: DataFrame
 
 
 def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> IngestTables:
     h = HistoryFrames(spark, data_dir)
+    identity = tables.run_identity(spark, data_dir)
 
     def stage(name, build):
-        return tables.stage_table(spark, f"{out_dir}/{name}", build)
+        return tables.stage_table(spark, f"{out_dir}/{name}", build, identity=identity)
 
     revisions = stage("revisions", lambda: h.revisions)
     unreadable = stage("unreadable_edit_times",
@@ -68,18 +69,19 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> IngestTables
 
 def run_densify(spark: SparkSession, data_dir: str, out_dir: str) -> DensifyTables:
     ing = run_ingest(spark, data_dir, out_dir)
+    identity = tables.run_identity(spark, data_dir)
 
     def stage(name, build):
-        return tables.stage_table(spark, f"{out_dir}/{name}", build)
+        return tables.stage_table(spark, f"{out_dir}/{name}", build, identity=identity)
 
-    page_dict = stage("page_dictionary", lambda: encoding.page_dictionary(ing.pruned))
-    user_dict = stage("user_dictionary", lambda: encoding.user_dictionary(ing.pruned))
-    encoded = stage("encoded_revisions",
-                    lambda: encoding.encode_revisions(ing.pruned, page_dict, user_dict))
+    # One pass over the revisions; all else is built from its (page, contributor) rows.
+    raw = stage("raw_counts", lambda: encoding.raw_pair_counts(ing.pruned))
+    page_dict = stage("page_dictionary", lambda: frequency_dictionary(raw, "rpageid", "count"))
+    user_dict = stage("user_dictionary", lambda: frequency_dictionary(raw, "contributor", "count"))
     pages = stage("pages", lambda: encoding.sort_pages(
         encoding.typed_pages(encoding.encode_articles(ing.geo_articles, page_dict))))
-    counts = stage("counts", lambda: encoding.pair_counts(encoded))
-    return DensifyTables(ing, page_dict, user_dict, encoded, pages, counts)
+    counts = stage("counts", lambda: encoding.encode_counts(raw, page_dict, user_dict))
+    return DensifyTables(ing, page_dict, user_dict, pages, counts)
 
 
 def ingest_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,17 +95,20 @@ def densify_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def ndjson_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      shards: int = 4) -> DataFrame:
-    """Pruned revisions written as gzip JSON-lines shards and read back by glob."""
+                      shards: int | None = None) -> DataFrame:
+    """Pruned revisions written as gzip JSON-lines shards and read back by glob.
+
+    Without ``shards`` there are as many as the session has shuffle partitions.
+    """
     path = (out_dir or work_dir(spark, "ndjson")) + "/pruned-json"
     pruned = HistoryFrames(spark, data_dir).pruned
-    write_ndjson(pruned, path, shards)
+    write_ndjson(pruned, path, shards or int(spark.conf.get("spark.sql.shuffle.partitions")))
     return read_ndjson(spark, path, PRUNED_SCHEMA)
 
 
-def _weights_stages(spark, out_dir, d: DensifyTables, center, width):
+def _weights_stages(spark, out_dir, d: DensifyTables, center, width, identity):
     def stage(name, build):
-        return tables.stage_table(spark, f"{out_dir}/{name}", build)
+        return tables.stage_table(spark, f"{out_dir}/{name}", build, identity=identity)
 
     factors = similarity.user_weight_factors(d.counts, center, width)
     cells = stage("weighted_cells", lambda: similarity.weighted_cells(d.counts, factors))
@@ -122,12 +127,16 @@ def related_pages_full_run(spark: SparkSession, data_dir: str, out_dir: str | No
     h = HistoryFrames(spark, data_dir, k=k, min_km=min_km)
     d = run_densify(spark, data_dir, out)
 
+    identity = tables.run_identity(spark, data_dir, k=k, min_km=min_km, center=h.center,
+                                   width=h.width)
+
     def stage(name, build, partition_by=None):
-        return tables.stage_table(spark, f"{out}/{name}", build, partition_by)
+        return tables.stage_table(spark, f"{out}/{name}", build, partition_by, identity)
 
-    cells, inv = _weights_stages(spark, out, d, h.center, h.width)
-    pairs = stage("pairs", lambda: similarity.candidate_pairs(cells, inv, d.pages))
-    ranked = stage("ranked", lambda: similarity.rank_near_far(pairs, k, min_km), ["variant"])
+    cells, inv = _weights_stages(spark, out, d, h.center, h.width, identity)
+    inputs = stage("pair_inputs", lambda: similarity.pair_inputs(cells, inv, d.pages))
+    ranked = stage("ranked", lambda: similarity.rank_near_far(
+        similarity.pairs_from_inputs(inputs), k, min_km), ["variant"])
     codes = stage("codes", lambda: export.log_code_neighbors(ranked))
     max_id = export.largest_id(d.pages)
     near_codes = codes.where(F.col("variant") == "near")
@@ -156,9 +165,12 @@ def resume_top_similar_in_blocks(spark: SparkSession, data_dir: str, out_dir: st
     out = out_dir or work_dir(spark, "blocked-top-similar")
     d = run_densify(spark, data_dir, out)
     h = HistoryFrames(spark, data_dir)
-    cells, inv = _weights_stages(spark, out, d, h.center, h.width)
+    # The block plan is part of the identity: blocks of another plan cover other pages.
+    identity = tables.run_identity(spark, data_dir, k=k, blocks=blocks, center=h.center,
+                                   width=h.width)
+    cells, inv = _weights_stages(spark, out, d, h.center, h.width, identity)
     inputs = tables.stage_table(spark, f"{out}/pair_inputs",
-                                lambda: similarity.pair_inputs(cells, inv))
+                                lambda: similarity.pair_inputs(cells, inv), identity=identity)
     max_id = export.largest_id(d.pages)
     size = max(1, math.ceil(max_id / blocks))
     parts = []
@@ -168,8 +180,8 @@ def resume_top_similar_in_blocks(spark: SparkSession, data_dir: str, out_dir: st
         path = f"{out}/blocks/block={b:06d}"
         tables.stage_table(spark, path, lambda s=sources: similarity.rank_top(
             similarity.pairs_from_inputs(inputs, sources=s), k)
-            .select("page", "rank", "neighbor", "score", "cosine"))
-        parts.append(tables.committed_attempt(spark, path))
+            .select("page", "rank", "neighbor", "score", "cosine"), identity=identity)
+        parts.append(tables.committed_attempt(spark, path, identity))
 
     def publish():
         if not parts:
@@ -177,4 +189,4 @@ def resume_top_similar_in_blocks(spark: SparkSession, data_dir: str, out_dir: st
                                              "cosine double")
         return spark.read.parquet(*parts)
 
-    return tables.stage_table(spark, f"{out}/top_similar", publish)
+    return tables.stage_table(spark, f"{out}/top_similar", publish, identity=identity)

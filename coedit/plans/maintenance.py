@@ -107,30 +107,36 @@ def merge_counts(table: DataFrame, batch: DataFrame) -> DataFrame:
                     .cast("long").alias("count")))
 
 
-def _label(cutoff: str) -> str:
-    return "since" + cutoff.replace("-", "").replace(":", "")
-
-
 def upsert_page_contributor_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                    cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Count table built from revisions before ``cutoff``, then merged with the rest.
 
     The later batch holds revisions at or after the cutoff and those without
-    a readable time.  Its merge is recorded in the version label, so merging
-    it again returns the current table unchanged.
+    a readable time.  Every merged batch is kept as a table, named in the
+    version that merged it, and a revision of an earlier batch is left out.
+    So no revision counts twice, whatever the cutoffs of later runs, and new
+    ones are never missed.
     """
     path = (out_dir or work_dir(spark, "contributor-counts")) + "/counts"
     pruned = HistoryFrames(spark, data_dir).pruned
     moment = datetime.strptime(cutoff, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=timezone.utc)
-    at = F.lit(moment).cast("timestamp")
-    older = pruned.where(F.col("edit_time") < at)
-    newer = pruned.where((F.col("edit_time") >= at) | F.col("edit_time").isNull())
+    older = F.coalesce(F.col("edit_time") < F.lit(moment).cast("timestamp"), F.lit(False))
+    for batch in (pruned.where(older), pruned.where(~older)):
+        _merge_batch(spark, path, batch.select("rrevid", "rpageid", "contributor"))
+    return current_version(spark, path)[2]
+
+
+def _merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Publishes the next version with those revisions of ``batch`` that none has merged."""
+    batches = path + "-batches"
+    merged = [f"{batches}/{label}" for label in merged_labels(spark, path)]
+    if merged:
+        batch = batch.join(spark.read.parquet(*merged).select("rrevid"), "rrevid", "left_anti")
+    attempt = tables.write_table(batch, batches)
+    new = spark.read.parquet(attempt)
     current = current_version(spark, path)
     if current is None:
-        write_version(spark, path, 0, "initial", contributor_counts(older))
-        current = current_version(spark, path)
-    label = _label(cutoff)
-    number, _, table = current
-    if label in merged_labels(spark, path):
-        return table
-    return write_version(spark, path, number + 1, label, merge_counts(table, newer))
+        write_version(spark, path, 0, attempt.rsplit("/", 1)[1], contributor_counts(new))
+    elif not new.isEmpty():
+        write_version(spark, path, current[0] + 1, attempt.rsplit("/", 1)[1],
+                      merge_counts(current[2], new))

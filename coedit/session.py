@@ -33,6 +33,8 @@ def build_session(app_name: str = "coedit", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Sides of a join up to this size, by the files they are read from, are broadcast.
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -38,6 +38,8 @@ def _fs(uri: str):
     import pyarrow.fs as pafs
     if uri.startswith("file:"):
         uri = "/" + uri[len("file:"):].lstrip("/")
+    if uri.startswith("s3a:"):
+        uri = "s3:" + uri[len("s3a:"):]
     if "://" not in uri:
         return pafs.LocalFileSystem(), uri
     return pafs.FileSystem.from_uri(uri)
@@ -63,6 +65,7 @@ class _StreamWriter(DataSourceArrowWriter):
     def write(self, iterator):
         import pyarrow as pa
         import pyarrow.compute as pc
+        from pyspark import TaskContext
 
         fs, root = _fs(self.attempt)
         drop = set(self.groups) | (set() if self.keep_order else {self.order})
@@ -94,8 +97,9 @@ class _StreamWriter(DataSourceArrowWriter):
                     close()
                     first = part.column(self.order)[0].as_py()
                     folder = _group_folder(self.groups, key)
-                    rel = posixpath.join(folder, f"part-{int(first):020d}.arrows") if folder \
-                        else f"part-{int(first):020d}.arrows"
+                    # Attempts of one task may run at the same time, so each has its own files.
+                    name = f"part-{int(first):020d}-{TaskContext.get().taskAttemptId()}.arrows"
+                    rel = posixpath.join(folder, name)
                     fs.create_dir(posixpath.dirname(posixpath.join(root, rel)), recursive=True)
                     out = part.select([n for n in part.schema.names if n not in drop])
                     sink = fs.open_output_stream(posixpath.join(root, rel))
@@ -231,8 +235,9 @@ def write_arrow_streams(df: DataFrame, path: str, order_by: str = "id",
     The id column is dropped unless ``keep_order``.  An export already
     committed under ``path`` is reused, which makes a rerun a no-op.
     """
-    from coedit.sources.tables import new_attempt
+    from coedit.sources.tables import new_attempt, qualified
 
+    path = qualified(df.sparkSession, path)
     done = committed_stream_attempt(path)
     if done is not None:
         return done
@@ -252,7 +257,10 @@ def write_arrow_streams(df: DataFrame, path: str, order_by: str = "id",
 
 def read_arrow_streams(spark: SparkSession, path: str) -> DataFrame:
     """Reads a committed export back, with ``position`` per group."""
+    from coedit.sources.tables import qualified
+
     register(spark)
+    path = qualified(spark, path)
     done = committed_stream_attempt(path)
     if done is None:
         raise FileNotFoundError(f"no committed export at {path}")

@@ -9,6 +9,7 @@ it was and is ignored.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Callable
@@ -42,22 +43,45 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def committed_attempt(spark: SparkSession, path: str) -> str | None:
-    """The first committed attempt folder of a table, or None."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of the file system Spark resolves it on."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return str(fs.makeQualified(jpath).toString())
+
+
+def run_identity(spark: SparkSession, data_dir: str, **parameters) -> str:
+    """A short name for the inputs and parameters of a run.
+
+    Inputs count by the path, length and time of change of every file, so a
+    stage is never read back for other data or other parameters.
+    """
+    fs, root = _hadoop_fs(spark, data_dir)
+    files = fs.listFiles(root, True)
+    seen = []
+    while files.hasNext():
+        f = files.next()
+        seen.append((str(f.getPath()), f.getLen(), f.getModificationTime()))
+    text = repr((sorted(seen), sorted(parameters.items())))
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
+def committed_attempt(spark: SparkSession, path: str, identity: str = "") -> str | None:
+    """The first committed attempt folder of a table, of the run ``identity`` if given, or None."""
     for name in list_dirs(spark, path):
-        if name.startswith("attempt-") and path_exists(spark, f"{path}/{name}/{SUCCESS_MARKER}"):
+        if name.startswith(f"attempt-{identity}") and path_exists(spark, f"{path}/{name}/{SUCCESS_MARKER}"):
             return f"{path}/{name}"
     return None
 
 
-def new_attempt(path: str) -> str:
+def new_attempt(path: str, identity: str = "") -> str:
     stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
-    return f"{path}/attempt-{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{path}/attempt-{identity and identity + '-'}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                identity: str = "") -> str:
     """Writes ``df`` as a new attempt of the table at ``path``; returns the attempt folder."""
-    attempt = new_attempt(path)
+    attempt = new_attempt(path, identity)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -65,19 +89,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return attempt
 
 
-def read_committed(spark: SparkSession, path: str) -> DataFrame:
-    done = committed_attempt(spark, path)
-    if done is None:
-        raise FileNotFoundError(f"no committed table at {path}")
-    return spark.read.parquet(done)
-
-
 def stage_table(spark: SparkSession, path: str, build: Callable[[], DataFrame],
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Returns the committed table at ``path``, building and writing it first if needed."""
-    done = committed_attempt(spark, path)
+                partition_by: list[str] | None = None, identity: str = "") -> DataFrame:
+    """Returns the committed table at ``path``, building and writing it first if needed.
+
+    With an ``identity`` (see :func:`run_identity`) only a table of that
+    identity is read back.
+    """
+    done = committed_attempt(spark, path, identity)
     if done is None:
-        done = write_table(build(), path, partition_by)
+        done = write_table(build(), path, partition_by, identity)
     return spark.read.parquet(done)
 
 
@@ -92,9 +113,3 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
 
     spark = df.sparkSession
     return spark.read.parquet(write_table(df, work_dir(spark, f"stage-{name}")))
-
-
-def checkpoint_table(df: DataFrame, path: str) -> DataFrame:
-    """Saves ``df`` as a typed table and reads it back, cutting its lineage."""
-    spark = df.sparkSession
-    return spark.read.parquet(write_table(df, path))

@@ -44,11 +44,10 @@ def utc_day(ts):
 def pair_count_stream(stream: DataFrame, geo_ids: DataFrame) -> DataFrame:
     """Distinct revisions per (geotagged page, contributor key), as a streaming aggregate."""
     keys = geo_ids.select(F.col("id").alias("rpageid")).distinct()
-    revisions = (stream.dropDuplicates(["rrevid"])
-                 .select("rrevid", "rpageid",
-                         contributor_key("runm", "ruid", "ruip").alias("contributor")))
-    return (revisions.join(keys, "rpageid", "left_semi")
-            .groupBy("rpageid", "contributor").agg(F.count(F.lit(1)).alias("count")))
+    # Other pages' revisions are dropped first, so the state holds none of them.
+    revisions = (stream.join(keys, "rpageid", "left_semi").dropDuplicates(["rrevid"])
+                 .select("rpageid", contributor_key("runm", "ruid", "ruip").alias("contributor")))
+    return (revisions.groupBy("rpageid", "contributor").agg(F.count(F.lit(1)).alias("count")))
 
 
 def daily_edit_stream(stream: DataFrame) -> DataFrame:

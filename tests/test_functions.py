@@ -142,3 +142,20 @@ def test_json_member(spark):
     df = spark.createDataFrame([(r,) for r in rows], "p string")
     assert [r["k"] for r in df.select(json_member_bigint("p", "k").alias("k")).collect()] == \
         [69, None, None, None, None, None, -3]
+
+
+def test_very_long_title_word_is_one_token(spark):
+    from coedit.functions.tokens import title_tokens
+
+    df = spark.createDataFrame([("a" * 100_000 + " é1",)], "t string")
+    assert [len(t) for t in df.select(title_tokens("t")).first()[0]] == [100_000, 2]
+
+
+def test_json_member_needs_valid_json(spark):
+    from coedit.functions.scalar import json_member_bigint
+
+    # Made-up texts: one valid, the others broken in common ways.
+    texts = ['{"k": 5}', "{'k': 5}", '{"k": 5} trailing', '{"k": 5}, {"k": 6}', None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(json_member_bigint("t", "k")).collect()] == \
+        [5, None, None, None, None]

@@ -144,7 +144,7 @@ def test_arrow_streams_keep_order_across_files(spark, scratch):
     assert back.where(F.col("v") != F.col("position") * 3).count() == 0
     assert back.count() == 1000
     files = glob.glob(os.path.join(path, "attempt-*", "*.arrows"))
-    assert len(files) > 1 and sorted(files) == sorted(files, key=lambda f: int(f[-26:-7]))
+    assert len(files) > 1 and sorted(files) == sorted(files, key=lambda f: int(os.path.basename(f).split("-")[1]))
 
 
 def test_stream_resumes_from_its_checkpoint(spark, tiny_dir, scratch):
@@ -171,3 +171,17 @@ def test_feed_order_does_not_matter(spark, small_dir):
     first = rows(maintenance.apply_changes(geo, changes))
     assert rows(maintenance.apply_changes(geo, shuffled)) == first
     assert rows(maintenance.apply_changes(geo, doubled)) == first
+
+
+def test_rerun_with_other_parameters_is_computed_anew(spark, tiny_dir, scratch):
+    jobs.resume_top_similar_in_blocks(spark, tiny_dir, scratch, blocks=4, k=3)
+    again = jobs.resume_top_similar_in_blocks(spark, tiny_dir, scratch, blocks=8, k=5)
+    assert rows(again) == rows(related.top_similar(spark, tiny_dir).where("rank <= 5"))
+
+
+def test_upsert_with_another_cutoff_counts_each_revision_once(spark, tiny_dir, scratch):
+    maintenance.upsert_page_contributor_counts(spark, tiny_dir, scratch, "2020-01-01T00:00:00Z")
+    later = maintenance.upsert_page_contributor_counts(spark, tiny_dir, scratch,
+                                                       "2024-01-01T00:00:00Z")
+    assert rows(later) == rows(maintenance.contributor_counts(
+        HistoryFrames(spark, tiny_dir).pruned))

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coedit.llm.common import uniform
 from coedit.llm.subwords import SPACE, TABLE_BITS, ngrams, text_chars
 
 NGRAMS = (3, 4, 5)
@@ -104,11 +105,16 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
     Rows without a language or with more than ``TRAIN_CHARS`` characters are
     left out.
     """
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("key"), "key"))
-    rows = (labelled.where(F.col(language).isNotNull() & (F.length(text) <= TRAIN_CHARS))
+    place = uniform(F.lit(rows_per_language), F.col("key"))
+    order = F.row_number().over(Window.partitionBy("language").orderBy("draw", "key"))
+    usable = (labelled.where(F.col(language).isNotNull() & (F.length(text) <= TRAIN_CHARS))
             .select(F.col(language).cast("string").alias("language"), F.col(key).alias("key"),
-                    F.col(text).alias("text"))
-            .withColumn("place", place).where(F.col("place") <= rows_per_language)
+                    F.col(text).alias("text"), place.alias("draw")))
+    # Texts are thinned where they lie, so that little more than the sample is shuffled.
+    counts = usable.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
+    margin = rows_per_language + 6 * rows_per_language ** 0.5 + 6
+    rows = (usable.join(counts, "language").where(F.col("draw") * F.col("n") < margin)
+            .withColumn("place", order).where(F.col("place") <= rows_per_language)
             .groupBy("language").agg(F.collect_list("text").alias("texts"))
             .orderBy("language").collect())
     table = np.full((len(rows), 1 << TABLE_BITS), 0.1, np.float32)

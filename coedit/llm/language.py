@@ -9,7 +9,6 @@ surroundings while a quoted passage gets a span of its own.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +24,6 @@ TRAIN_ROWS = 300
 TRAIN_CHARS = 20_000
 SWITCH_PENALTY = 8.0
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 # First UTF-8 byte of the letters of a script: Latin, Greek, Cyrillic, Armenian and Hebrew,
 # Arabic and its neighbours, scripts of South Asia, kana and Han, Hangul.
@@ -131,7 +129,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
 def label_spans(model: LanguageModel, texts: list[str],
                 penalty: float = SWITCH_PENALTY) -> list[list[tuple[str, int, int]]]:
     """Per text, its spans ``(language, first word, words)``; none if it has no letter."""
-    texts = [t if _LETTER.search(t) else "" for t in texts]
+    texts = [t if any(map(str.isalpha, t)) else "" for t in texts]
     if not model.languages or not texts:
         return [[] for _ in texts]
     scores, of_text = model.word_scores(texts)

@@ -5,6 +5,8 @@ its top bits are zero.  Where a chunk ends thus depends on the text alone: an
 insertion moves the chunks after it but does not change them.  Chunks are
 deduplicated by digest.  Neighbouring chunks that other documents have too
 form a passage, and short ones are left alone as chance or common phrases.
+The first document that has a chunk never gives it up, so removing passages
+loses no text.
 """
 
 from __future__ import annotations
@@ -52,7 +54,7 @@ def chunk_ends(texts: list[bytes]) -> list[np.ndarray]:
 
 
 def text_chunks(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """``(doc, start, end, digest)`` of every chunk, in bytes of UTF-8."""
+    """``(row, doc, start, end, digest)`` of every chunk, in bytes of UTF-8."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         digest = xxhash.xxh3_64_intdigest
@@ -66,37 +68,44 @@ def text_chunks(docs: DataFrame, text: str, key: str) -> DataFrame:
                 digests = [digest(t[a:b]) for t, e in zip(texts, ends)
                            for a, b in zip([0, *e[:-1].tolist()], e.tolist())]
                 yield pd.DataFrame({
+                    "row": np.repeat(batch["row"].to_numpy()[at:at + 256], sizes),
                     "doc": np.repeat(batch["doc"].to_numpy()[at:at + 256], sizes),
                     "start": start.astype(np.int32), "end": end,
                     "digest": np.array(digests, np.uint64).view(np.int64)})
 
     return docs.where(F.col(key).isNotNull()).select(
-        F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text")
-    ).mapInPandas(cut, "doc long, start int, end int, digest long")
+        F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text")
+    ).mapInPandas(cut, "row long, doc long, start int, end int, digest long")
 
 
 def shared_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
                     min_bytes: int = MIN_BYTES) -> DataFrame:
     """``(key, start, end, keep_id, removed)``: each occurrence of a shared passage.
 
-    ``start`` and ``end`` count bytes of UTF-8.  ``keep_id`` is the smallest
-    key among the documents that have one of the passage's chunks, and the
-    passage is ``removed`` from all others.  Texts that share nothing of
-    ``min_bytes`` or more have no row, nor have repetitions within one
-    document, and rows without a key take no part.
+    ``start`` and ``end`` count bytes of UTF-8.  A passage is ``removed`` where
+    other documents had its chunks first, and ``keep_id`` is the one that had
+    most of them.  If only some of a passage was elsewhere before, that part
+    has a row of its own, and stays if it is shorter than ``min_bytes``.
+    Texts that share nothing of ``min_bytes`` or more have no row, nor have
+    repetitions under one key.  Repeated rows give repeated results, and rows
+    without a key take no part.
     """
     chunks = cut_lineage(text_chunks(docs, text, key), "chunks")
     # Written, so that the join below can split a chunk that very many documents have.
     shared = cut_lineage(
         chunks.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
         .where("first <> last").select("digest", "first"), "shared-chunks")
-    found = chunks.join(shared, "digest")
-    before = Window.partitionBy("doc").orderBy("start")
-    runs = found.withColumn("run", F.sum(
-        F.when(F.lag("end").over(before) == F.col("start"), 0).otherwise(1)).over(before))
-    return (runs.groupBy("doc", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.min("first").alias("keep_id"))
-            .where(F.col("end") - F.col("start") >= min_bytes)
+    found = chunks.join(shared, "digest").withColumn("own", F.col("first") == F.col("doc"))
+    before = Window.partitionBy("row").orderBy("start")
+    gap = F.coalesce(F.lag("end").over(before) != F.col("start"), F.lit(True))
+    turn = gap | (F.lag("own").over(before) != F.col("own"))
+    parts = (found.withColumns({"gap": gap.cast("int"), "turn": turn.cast("int")})
+             .withColumns({"run": F.sum("gap").over(before), "part": F.sum("turn").over(before)})
+             .groupBy("row", "run", "part", "doc", "own")
+             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                  F.mode("first", True).alias("keep_id")))
+    size = F.col("end") - F.col("start")
+    return (parts.withColumn("passage", F.sum(size).over(Window.partitionBy("row", "run")))
+            .where(F.col("passage") >= min_bytes)
             .select(F.col("doc").alias(key), "start", "end", "keep_id",
-                    (F.col("doc") != F.col("keep_id")).alias("removed")))
+                    (~F.col("own") & (size >= min_bytes)).alias("removed")))

@@ -91,6 +91,23 @@ def test_a_shifted_passage_is_found_and_clean_texts_are_left_alone(spark, odd_do
     assert passages.shared_passages(odd_docs).count() == 0
 
 
+def test_removing_passages_loses_no_text(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(400)]
+    # Document 1 has only the start of what 2, 3 and 4 share; document 3 is there twice.
+    texts = {1: words[:40] + words[300:], 2: words[:200], 3: words[10:190], 4: words[5:120]}
+    rows = [(i, " ".join(t)) for i, t in [*texts.items(), (3, texts[3])]]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = {i: bytearray(t.encode()) for i, t in rows}
+    for r in found:
+        if r["removed"]:
+            left[r["doc_id"]][r["start"]:r["end"]] = b"#" * (r["end"] - r["start"])
+    assert {r["doc_id"] for r in found if r["removed"]} == {2, 3, 4}
+    kept = b" ".join(left.values()).decode()
+    assert sum(w not in kept for w in words[:200]) <= 3  # words that a chunk's end cuts in two
+    assert {(r["doc_id"], r["keep_id"]) for r in found if r["doc_id"] == 3} <= {(3, 1), (3, 2)}
+
+
 def test_digest_reads_white_space_runs_as_one_space(spark):
     row = spark.range(1).select(*[exact_dedup.text_digest(F.lit(t)) for t in
                                   ("a b", "a \t\n b", "a b")]).first()

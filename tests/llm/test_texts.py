@@ -104,7 +104,7 @@ def test_mixed_text_gets_a_span_per_language(spark):
 
     rows = [(i, text(n), n) for i, n in enumerate(list(parts) * 20)] + [(99, None, "aa")]
     model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    mixed = [text("aa") + " " + text("bb", 25) + " " + text("cc", 10), "123 ...", ""]
+    mixed = [text("aa") + " " + text("bb", 25) + " " + text("cc", 10), "123 ² ...", ""]
     spans = language.label_spans(model, mixed)
     assert spans == [[("aa", 0, 40), ("bb", 40, 25), ("cc", 65, 10)], [], []]
     best = (spark.createDataFrame([(t,) for t in [*mixed, None]], "text string")

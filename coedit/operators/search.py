@@ -4,9 +4,9 @@ The index is a postings table ``(token, id, pos)``.  A search matches a page
 when every typed token but the last equals one of the title's tokens and the
 last is a prefix of one; results are the lowest ids (the most edited pages).
 
-Prefix matching is an equi-join: each distinct (token, page) posting is
-expanded into its prefixes, but only prefixes that some search actually ends
-with are kept, so the expansion never grows past what the searches need.
+Prefix matching is an equi-join: each distinct token is cut to the lengths
+that searches end with, the cuts that some search does end with are kept, and
+only their tokens' postings are read.
 Searches are answered once per distinct token sequence and joined back to
 the log lines, so a popular search costs the same as a rare one.  A
 one-word search reads only the ``limit`` lowest ids of its prefix; longer
@@ -30,6 +30,45 @@ def build_title_index(pages: DataFrame) -> DataFrame:
             .select("token", "id", F.col("pos").cast("int").alias("pos")))
 
 
+def _logged(queries: DataFrame) -> DataFrame:
+    """Log lines without their copies: the tokens ``qt`` and the search ``qkey`` they make."""
+    return (queries.dropDuplicates(["query_id"])
+            .select("query_id", "session", title_tokens("typed").alias("qt"))
+            .withColumn("qkey", F.array_join("qt", " ")))
+
+
+def _distinct_searches(logged: DataFrame) -> DataFrame:
+    return (logged.where(F.size("qt") > 0).select("qkey", "qt").dropDuplicates(["qkey"])
+            .withColumn("m", F.size("qt")).withColumn("last", F.element_at("qt", -1)))
+
+
+def _prefix_pages(searches: DataFrame, postings: DataFrame) -> DataFrame:
+    """``(prefix, id)``: the pages with a token that starts as some search ends."""
+    # One number for each length of a typed word.
+    lengths = sorted(r[0] for r in searches.select(F.length("last")).distinct().collect())
+    fitting = F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"),
+                       lambda n: n <= F.length("token"))
+    tokens = (postings.select("token").distinct()
+              .select("token", F.explode(F.transform(
+                  fitting, lambda n: F.substring(F.col("token"), 1, n))).alias("prefix"))
+              .join(searches.select(F.col("last").alias("prefix")).distinct(), "prefix", "left_semi"))
+    return tokens.join(postings, "token").select("prefix", "id").distinct()
+
+
+def _long_search_pages(searches: DataFrame, postings: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """``(qkey, id)``: all pages that match the searches of two words and more."""
+    longer = searches.where(F.col("m") >= 2)
+    words = longer.select("qkey", "m", F.posexplode(F.slice("qt", 1, F.col("m") - 1))
+                          .alias("qpos", "term"))
+    candidates = (words.join(postings, F.col("term") == F.col("token"))
+                  .groupBy("qkey", "id")
+                  .agg(F.count_distinct("qpos").alias("_got"), F.max("m").alias("m"))
+                  .where(F.col("_got") == F.col("m") - 1)
+                  .select("qkey", "id"))
+    return (candidates.join(longer.select("qkey", F.col("last").alias("prefix")), "qkey")
+            .join(prefixes, ["prefix", "id"], "left_semi").select("qkey", "id"))
+
+
 def autocomplete(queries: DataFrame, index: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """``(query_id, rank, id)``: up to ``limit`` matching pages per logged search.
 
@@ -38,47 +77,40 @@ def autocomplete(queries: DataFrame, index: DataFrame, limit: int = DEFAULT_LIMI
     intersect the posting lists of their complete words, then keep the
     candidates whose title also has a token starting with the last word.
     """
-    logged = (queries.dropDuplicates(["query_id"])
-              .select("query_id", title_tokens("typed").alias("qt"))
-              .where(F.size("qt") > 0)
-              .withColumn("qkey", F.array_join("qt", " ")))
-    distinct = (logged.select("qkey", "qt").dropDuplicates(["qkey"])
-                .withColumn("m", F.size("qt")))
+    logged = _logged(queries)
+    searches = _distinct_searches(logged)
     postings = index.select("token", "id").distinct()
+    prefixes = _prefix_pages(searches, postings)
+    by_prefix = Window.partitionBy("prefix").orderBy("id")
+    short = (prefixes.withColumn("rank", F.row_number().over(by_prefix))
+             .where(F.col("rank") <= limit)
+             .join(searches.where(F.col("m") == 1).select("qkey", F.col("last").alias("prefix")),
+                   "prefix").select("qkey", "rank", "id"))
+    by_search = Window.partitionBy("qkey").orderBy("id")
+    longer = (_long_search_pages(searches, postings, prefixes)
+              .withColumn("rank", F.row_number().over(by_search)).where(F.col("rank") <= limit)
+              .select("qkey", "rank", "id"))
+    return (logged.select("query_id", "qkey").join(short.unionByName(longer), "qkey")
+            .select("query_id", "rank", "id"))
 
-    last_terms = distinct.select(F.element_at("qt", -1).alias("term")).distinct()
-    prefixes = (postings
-                .select("id", F.explode(F.transform(
-                    F.sequence(F.lit(1), F.length("token")),
-                    lambda n: F.substring(F.col("token"), 1, n))).alias("prefix"))
-                .join(last_terms, F.col("prefix") == F.col("term"), "left_semi")
-                .distinct())
-
-    by_prefix = Window.partitionBy("prefix").orderBy(F.col("id").asc())
-    top_prefix = (prefixes.withColumn("rank", F.row_number().over(by_prefix))
-                  .where(F.col("rank") <= limit))
-    single = (distinct.where(F.col("m") == 1)
-              .select("qkey", F.element_at("qt", 1).alias("term"))
-              .join(top_prefix, F.col("term") == F.col("prefix"))
-              .select("qkey", F.col("rank").cast("int").alias("rank"), "id"))
-
-    words = (distinct.where(F.col("m") >= 2)
-             .select("qkey", "m", F.posexplode(F.slice("qt", 1, F.col("m") - 1))
-                     .alias("qpos", "term")))
-    candidates = (words.join(postings, F.col("term") == F.col("token"))
-                  .groupBy("qkey", "id")
-                  .agg(F.count_distinct("qpos").alias("_got"), F.max("m").alias("m"))
-                  .where(F.col("_got") == F.col("m") - 1)
-                  .select("qkey", "id"))
-    last = distinct.where(F.col("m") >= 2).select("qkey", F.element_at("qt", -1).alias("term"))
-    tests = prefixes.select(F.col("prefix").alias("_pfx"), F.col("id").alias("_pid"))
-    hits = (candidates.join(last, "qkey")
-            .join(tests, (F.col("term") == F.col("_pfx")) & (F.col("id") == F.col("_pid")),
-                  "left_semi")
-            .select("qkey", "id").distinct())
-    by_query = Window.partitionBy("qkey").orderBy(F.col("id").asc())
-    multi = (hits.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= limit)
-             .select("qkey", F.col("rank").cast("int").alias("rank"), "id"))
-
-    best = single.unionByName(multi)
-    return logged.select("query_id", "qkey").join(best, "qkey").select("query_id", "rank", "id")
+
+def search_report(queries: DataFrame, index: DataFrame) -> DataFrame:
+    """``(search, queries, sessions, pages)``: each distinct search, its use and all its matches.
+
+    A search is the typed tokens joined by spaces, so letter case and
+    separators make no difference; text without tokens is the empty search.
+    """
+    logged = _logged(queries)
+    searches = _distinct_searches(logged)
+    postings = index.select("token", "id").distinct()
+    prefixes = _prefix_pages(searches, postings)
+    short = (prefixes.groupBy("prefix").agg(F.count(F.lit(1)).alias("pages"))
+             .join(searches.where(F.col("m") == 1).select("qkey", F.col("last").alias("prefix")),
+                   "prefix").select("qkey", "pages"))
+    longer = (_long_search_pages(searches, postings, prefixes)
+              .groupBy("qkey").agg(F.count(F.lit(1)).alias("pages")))
+    used = logged.groupBy("qkey").agg(F.count(F.lit(1)).alias("queries"),
+                                      F.count_distinct("session").alias("sessions"))
+    return used.join(short.unionByName(longer), "qkey", "left").select(
+        F.col("qkey").alias("search"), "queries", "sessions",
+        F.coalesce("pages", F.lit(0)).cast("long").alias("pages"))

@@ -43,6 +43,13 @@ class HistoryFrames:
         self.center = center
         self.width = width
 
+    def limited_to(self, revisions: DataFrame) -> HistoryFrames:
+        """The same stages over some of the pruned revisions only."""
+        other = HistoryFrames(self.spark, self.data_dir, self.k, self.min_km, self.center,
+                              self.width)
+        other.geo_articles, other.pruned = self.geo_articles, revisions
+        return other
+
     # Inputs and ingest ---------------------------------------------------
     @cached_property
     def raw_revisions(self) -> DataFrame:
@@ -145,14 +152,11 @@ class HistoryFrames:
 
     @cached_property
     def ranked(self) -> DataFrame:
-        """Near and far rankings together, with ``variant``.
+        """Near and far rankings together, with ``variant``, ranked in one pass over the pairs.
 
-        The pair table is written once and both rankings read it, so the
-        products are not computed twice; the rankings are written too, since
-        every export reads them and they are only ``2 k`` rows per page.
+        Written, since every export reads them and they are only ``2 k`` rows per page.
         """
-        pairs = _cut(self.pairs, "pairs")
-        return _cut(similarity.rank_near_far(pairs, self.k, self.min_km), "ranked")
+        return _cut(similarity.rank_near_far(self.pairs, self.k, self.min_km), "ranked")
 
     @cached_property
     def near_table(self) -> DataFrame:

@@ -21,7 +21,7 @@ from coedit.operators import encoding, export, ingest, search, similarity
 from coedit.operators.numbering import frequency_dictionary
 from coedit.plans.frames import DEFAULT_K, DEFAULT_MIN_KM, HistoryFrames
 from coedit.session import work_dir
-from coedit.sources import tables
+from coedit.sources import tables, xml_dumps
 from coedit.sources.arrow_stream import write_arrow_streams
 from coedit.sources.ndjson import read_ndjson, write_ndjson
 
@@ -51,9 +51,11 @@ class DensifyTables:
     counts: DataFrame
 
 
-def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> IngestTables:
-    h = HistoryFrames(spark, data_dir)
-    identity = tables.run_identity(spark, data_dir)
+def run_ingest(spark: SparkSession, data_dir: str, out_dir: str,
+               frames: HistoryFrames | None = None, identity: str | None = None) -> IngestTables:
+    """Writes the ingest stages of ``data_dir``, or of ``frames`` that have this ``identity``."""
+    h = frames or HistoryFrames(spark, data_dir)
+    identity = identity or tables.run_identity(spark, data_dir)
 
     def stage(name, build):
         return tables.stage_table(spark, f"{out_dir}/{name}", build, identity=identity)
@@ -89,6 +91,26 @@ def ingest_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return run_ingest(spark, data_dir, out_dir or work_dir(spark, "ingest")).pruned
 
 
+def ingest_xml_dumps(spark: SparkSession, history_dir: str, articles_dir: str,
+                     out_dir: str | None = None) -> DataFrame:
+    """The same job from the compressed XML dumps themselves.
+
+    ``history_dir`` holds the history shards and ``articles_dir`` the article
+    parts.  Gzip files do not split, so the history is turned into a table of
+    records once and read from there by all later stages, in this run and after
+    a restart.
+    """
+    out = out_dir or work_dir(spark, "ingest-xml")
+    h = HistoryFrames(spark, history_dir)
+    identity = tables.run_identity(spark, history_dir,
+                                   articles=tables.run_identity(spark, articles_dir))
+    h.raw_revisions = tables.stage_table(
+        spark, f"{out}/rev_records",
+        lambda: xml_dumps.read_revision_history(spark, history_dir), identity=identity)
+    h.articles = xml_dumps.read_articles(spark, articles_dir).select(*ingest.ARTICLE_COLUMNS)
+    return run_ingest(spark, history_dir, out, h, identity).pruned
+
+
 def densify_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw history to the typed page table and the count matrix, every stage written."""
     return run_densify(spark, data_dir, out_dir or work_dir(spark, "densify")).counts

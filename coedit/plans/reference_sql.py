@@ -246,6 +246,67 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, id FROM (
   SELECT query_id, id, row_number() OVER (PARTITION BY query_id ORDER BY id) AS rank FROM hits)
 WHERE rank <= 10""".replace("SELECT * FROM pages", "").lstrip())
 
+TITLE_SEARCH_REPORT_SQL = _with("pages", f""",
+idx AS (SELECT DISTINCT id, unnest({_tokens("title")}) AS token FROM pages),
+q AS (SELECT DISTINCT ON (query_id) query_id, session, {_tokens("typed")} AS qt FROM title_queries),
+terms AS (SELECT DISTINCT qt, len(qt) AS m, unnest(qt) AS term,
+                 unnest(generate_series(1, len(qt))) AS qpos
+          FROM q WHERE len(qt) > 0),
+hits AS (
+  SELECT t.qt, i.id FROM terms t JOIN idx i
+    ON (t.qpos < t.m AND i.token = t.term) OR (t.qpos = t.m AND starts_with(i.token, t.term))
+  GROUP BY t.qt, i.id HAVING count(DISTINCT t.qpos) = max(t.m))
+SELECT array_to_string(q.qt, ' ') AS search, count(*) AS queries,
+       count(DISTINCT session) AS sessions, coalesce(max(h.pages), 0) AS pages
+FROM q LEFT JOIN (SELECT qt, count(*) AS pages FROM hits GROUP BY qt) h ON q.qt = h.qt
+GROUP BY 1""".lstrip())
+
+PAGE_NEIGHBOR_OVERLAP_SQL = _with("ranked", """
+SELECT r.variant, r.page, r.rank, r.neighbor, s.shared, s.shared / p.users AS page_share,
+       s.shared / n.users AS neighbor_share
+FROM ranked r
+JOIN (SELECT a.page, b.page AS neighbor, count(*) AS shared
+      FROM counts a JOIN counts b ON a."user" = b."user" GROUP BY 1, 2) s
+  ON r.page = s.page AND r.neighbor = s.neighbor
+JOIN (SELECT page, count(*) AS users FROM counts GROUP BY page) p ON r.page = p.page
+JOIN (SELECT page, count(*) AS users FROM counts GROUP BY page) n ON r.neighbor = n.page""")
+CONTRIBUTOR_TOP_PAGES_SQL = _with("counts", """
+SELECT c."user", CAST(rank AS INTEGER) AS rank, d.key AS contributor, df, page, count, share
+FROM (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY count DESC, page) AS rank,
+             count(*) OVER (PARTITION BY "user") AS df,
+             ln(1e0 + count) / sum(ln(1e0 + count)) OVER (PARTITION BY "user") AS share
+      FROM counts) c JOIN user_dict d ON c."user" = d.id
+WHERE rank <= 20""")
+FAR_NEIGHBOR_DISTANCE_PROFILE_SQL = _with("far", """,
+bands AS (
+  SELECT CAST(10 * floor(p.lat / 10) AS INTEGER) AS region_lat,
+         CAST(10 * floor(CASE WHEN p.lng = 180 THEN -180 ELSE p.lng END / 10) AS INTEGER) AS region_lng,
+         CAST(100 * floor(d.km / 100) AS INTEGER) AS km_from, count(*) AS neighbors
+  FROM far f JOIN pages p ON f.page = p.id
+  JOIN dist d ON f.page = d.page AND f.neighbor = d.neighbor GROUP BY 1, 2, 3)
+SELECT b.*, neighbors / (SELECT sum(neighbors) FROM bands x
+                         WHERE x.region_lat = b.region_lat AND x.region_lng = b.region_lng) AS share,
+       (SELECT sum(neighbors) FROM bands x WHERE x.region_lat = b.region_lat
+          AND x.region_lng = b.region_lng AND x.km_from <= b.km_from)
+       / (SELECT sum(neighbors) FROM bands x
+          WHERE x.region_lat = b.region_lat AND x.region_lng = b.region_lng) AS share_up_to
+FROM bands b""".lstrip())
+_BACKTEST_TIME = "TIMESTAMP '2026-01-01 00:00:00'"
+# The same stages over the revisions before the cutoff, then each contributor's later pages.
+NEIGHBOR_BACKTEST_SQL = _with("near", f""",
+old AS (SELECT DISTINCT contributor, rpageid FROM pruned),
+new AS (SELECT DISTINCT contributor, rpageid FROM timed WHERE edit_time >= {_BACKTEST_TIME}),
+hint AS (
+  SELECT o.contributor, q.key AS rpageid, min(n.rank) AS best_rank
+  FROM old o JOIN page_dict p ON o.rpageid = p.key JOIN near n ON n.page = p.id
+  JOIN page_dict q ON n.neighbor = q.id GROUP BY 1, 2)
+SELECT n.contributor, n.rpageid, k.old_pages, h.best_rank
+FROM (SELECT * FROM new EXCEPT SELECT * FROM old) n
+JOIN (SELECT contributor, count(*) AS old_pages FROM old GROUP BY 1) k ON n.contributor = k.contributor
+LEFT JOIN hint h ON n.contributor = h.contributor AND n.rpageid = h.rpageid""".lstrip()).replace(
+    "pruned AS (", "timed AS (", 1).replace(
+    "page_dict AS (", f"pruned AS (SELECT * FROM timed WHERE edit_time < {_BACKTEST_TIME}),\npage_dict AS (", 1)
+
 _SLOTS = """,
 grid AS (
   SELECT v.variant, CAST(g.generate_series AS INTEGER) AS page, CAST(r.generate_series AS INTEGER) AS rank
@@ -401,6 +462,11 @@ REFERENCE_SQL: dict[str, str] = {
     "positional_page_export": POSITIONAL_PAGE_EXPORT_SQL,
     "build_title_index": BUILD_TITLE_INDEX_SQL,
     "autocomplete": AUTOCOMPLETE_SQL,
+    "title_search_report": TITLE_SEARCH_REPORT_SQL,
+    "page_neighbor_overlap": PAGE_NEIGHBOR_OVERLAP_SQL,
+    "contributor_top_pages": CONTRIBUTOR_TOP_PAGES_SQL,
+    "far_neighbor_distance_profile": FAR_NEIGHBOR_DISTANCE_PROFILE_SQL,
+    "neighbor_backtest": NEIGHBOR_BACKTEST_SQL,
     "pad_slots": PAD_SLOTS_SQL,
     "packed_near_neighbors": PACKED_NEAR_NEIGHBORS_SQL,
     "packed_far_neighbors": PACKED_FAR_NEIGHBORS_SQL,

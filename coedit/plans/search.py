@@ -6,18 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coedit.operators import search
 from coedit.plans.frames import HistoryFrames
-from coedit.plans.history import written
-from coedit.sources import records
+from coedit.session import work_dir
+from coedit.sources import records, tables
 
 
 def build_title_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Postings of every typed page's title tokens, written as the index table."""
-    return written(spark, "title_index",
-                   search.build_title_index(HistoryFrames(spark, data_dir).pages), out_dir)
+    """Postings of every typed page's title tokens, written as the index table.
 
+    An index that ``out_dir`` already has for the same history and article
+    dump is read back, so later searches never read the history again.
+    """
+    folder = out_dir or work_dir(spark, "title-index")
+    articles = tables.run_identity(spark, records.table_path(data_dir, "article_records"))
+    identity = tables.run_identity(spark, records.table_path(data_dir, "rev_records"),
+                                   articles=articles)
+    return tables.stage_table(
+        spark, f"{folder}/title_index",
+        lambda: search.build_title_index(HistoryFrames(spark, data_dir).pages), identity=identity)
 
-def autocomplete(spark: SparkSession, data_dir: str, limit: int = search.DEFAULT_LIMIT) -> DataFrame:
-    """Answers every logged title search with up to ``limit`` page ids."""
-    index = search.build_title_index(HistoryFrames(spark, data_dir).pages)
-    queries = records.read_title_queries(spark, data_dir)
-    return search.autocomplete(queries, index, limit)
+
+def autocomplete(spark: SparkSession, data_dir: str, limit: int = search.DEFAULT_LIMIT,
+                 out_dir: str | None = None) -> DataFrame:
+    """Answers every logged title search with up to ``limit`` page ids, from the written index."""
+    return search.autocomplete(records.read_title_queries(spark, data_dir),
+                               build_title_index(spark, data_dir, out_dir), limit)
+
+
+def title_search_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How often each title search is made and how many pages answer it, from the written index."""
+    return search.search_report(records.read_title_queries(spark, data_dir),
+                                build_title_index(spark, data_dir, out_dir))

@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from coedit.plans import jobs, maintenance, related
+from coedit.plans import jobs, maintenance, related, search
 from coedit.plans.frames import HistoryFrames
 from coedit.sources import tables
 from coedit.streaming import jobs as streaming
 
+from corpus import write_corpus
+
 
 def rows(df):
     """Sorted rows, floats rounded: sums may differ in the last bit between runs."""
@@ -185,3 +187,15 @@ def test_upsert_with_another_cutoff_counts_each_revision_once(spark, tiny_dir, s
                                                        "2024-01-01T00:00:00Z")
     assert rows(later) == rows(maintenance.contributor_counts(
         HistoryFrames(spark, tiny_dir).pruned))
+
+
+def test_searches_read_the_written_index(spark, scratch, monkeypatch):
+    data, out = write_corpus(spark, scratch + "/data"), scratch + "/out"
+    spark.createDataFrame([(1, "s", "alpha", None)], "query_id long, session string, typed string, "
+                          "asked_at timestamp").write.parquet(data + "/title_queries.parquet")
+    index = rows(search.build_title_index(spark, data, out))
+    # The history is not to be read again, neither for the index nor for searches.
+    monkeypatch.setattr(search, "HistoryFrames", None)
+    assert rows(search.build_title_index(spark, data, out)) == index
+    assert rows(search.autocomplete(spark, data, out_dir=out)) == [(1, 1, 1), (1, 2, 2)]
+    assert rows(search.title_search_report(spark, data, out)) == [("alpha", 1, 1, 2)]

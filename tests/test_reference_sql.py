@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from coedit.plans import events, history, jobs, maintenance, related, retail, search
+from coedit.plans import events, history, jobs, maintenance, related, retail, review, search
 from coedit.streaming import jobs as streaming
 from coedit.plans.reference_sql import REFERENCE_SQL
 
@@ -33,6 +33,11 @@ QUERIES = {
     "positional_page_export": related.positional_page_export,
     "build_title_index": search.build_title_index,
     "autocomplete": search.autocomplete,
+    "title_search_report": search.title_search_report,
+    "page_neighbor_overlap": review.page_neighbor_overlap,
+    "contributor_top_pages": review.contributor_top_pages,
+    "far_neighbor_distance_profile": review.far_neighbor_distance_profile,
+    "neighbor_backtest": review.neighbor_backtest,
     "pad_slots": related.pad_slots,
     "packed_near_neighbors": related.packed_near_neighbors,
     "packed_far_neighbors": related.packed_far_neighbors,

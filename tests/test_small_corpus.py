@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from math import log
+
 import pytest
 from pyspark.sql import functions as F
 
-from coedit.operators import export, search
+from coedit.operators import export, review, search
 from coedit.plans.frames import HistoryFrames
 
 from corpus import write_corpus
@@ -111,3 +113,49 @@ def test_autocomplete(spark, frames, typed, ids):
                                     "query_id bigint, session string, typed string, asked_at timestamp")
     got = [r["id"] for r in search.autocomplete(queries, index).orderBy("rank").collect()]
     assert got == ids
+
+
+def test_shared_contributors_of_ranked_pairs(frames):
+    got = {(r["page"], r["neighbor"]): (r["shared"], r["page_share"], r["neighbor_share"])
+           for r in review.neighbor_overlap(frames.ranked, frames.counts).collect()}
+    # ann and the anonymous address edited pages 1 and 2, ann and bob pages 1 and 3.
+    assert got[1, 2] == pytest.approx((2, 2 / 3, 1)) and got[2, 1] == pytest.approx((2, 1, 2 / 3))
+    assert got[1, 3] == pytest.approx((2, 2 / 3, 1)) and got[2, 3] == pytest.approx((1, 1 / 2, 1 / 2))
+
+
+def test_top_pages_of_a_contributor(frames):
+    rows = review.top_pages_of_users(frames.counts, k=2).where("user = 1").orderBy("rank").collect()
+    # ann: 3, 2 and 1 revisions, so weights ln 4, ln 3 and ln 2, together ln 24.
+    assert [(r["page"], r["count"], r["df"]) for r in rows] == [(1, 3, 3), (2, 2, 3)]
+    assert [r["share"] for r in rows] == pytest.approx([log(4) / log(24), log(3) / log(24)])
+
+
+def test_distance_bands_by_region(spark):
+    pages = spark.createDataFrame([(1, -0.5, 12.0), (2, 5.0, 180.0)], "id int, lat float, lng float")
+    far = spark.createDataFrame([(1, 510.0), (1, 599.9), (1, 600.0), (2, 7000.0)],
+                                "page int, km double")
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in review.distance_profile(far, pages).collect()}
+    assert got == {(-10, 10, 500, 2): pytest.approx((2 / 3, 2 / 3)),
+                   (-10, 10, 600, 1): pytest.approx((1 / 3, 1)), (0, -180, 7000, 1): (1, 1)}
+
+
+def test_later_pages_take_the_best_rank_of_earlier_ones(spark):
+    def edits(*rows):
+        return spark.createDataFrame(rows, "contributor string, rpageid string")
+
+    old = edits(("ann", "a"), ("ann", "b"), ("bob", "a"))
+    new = edits(("ann", "c"), ("ann", "a"), ("bob", "d"), ("eve", "c"))
+    ranked = spark.createDataFrame([("a", 7, "c"), ("b", 3, "c"), ("c", 1, "d")],
+                                   "page string, rank int, neighbor string")
+    # eve has no earlier page, and page a is not new to ann.
+    assert sorted(map(tuple, review.later_edits(old, new, ranked).collect())) == \
+        [("ann", "c", 2, 3), ("bob", "d", 1, None)]
+
+
+def test_search_report_counts_all_matches(spark, frames):
+    typed = [(1, "s", "ALP"), (2, "s", " alp "), (3, "t", "_alp"), (3, "t", "_alp"), (4, "t", "..."),
+             (5, "u", "alpha t"), (6, "u", "sao"), (7, "u", "x" * 100_000)]
+    queries = spark.createDataFrame(typed, "query_id long, session string, typed string")
+    report = search.search_report(queries, search.build_title_index(frames.pages)).collect()
+    assert {r["search"][:9]: tuple(r)[1:] for r in report} == {
+        "alp": (3, 2, 2), "": (1, 1, 0), "alpha t": (1, 1, 1), "sao": (1, 1, 0), "xxxxxxxxx": (1, 1, 0)}

@@ -18,15 +18,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Distinct pieces a worker remembers before it starts afresh (some 150 bytes each).
+# Distinct pieces a worker remembers before it forgets the rarer half (some 150 bytes each).
 MAX_PIECES = 600_000
 MAX_POOLED_IDS = 8_000_000
 # Marks the cuts of a text while a batch is cut.
 CUT = "\0"
 # A comma or full stop that ends a word, and a line break between two lines: tokens begin there.
-_WORD_END = re.compile(r"[.,](?<=[^\W_].)(?=\s|$)|\n(?<=\S\n)(?=\S)")
+# What follows may have been cut off already.  Lower-casing gives the capital I with a dot a mark
+# that joins what comes next.
+_WORD_END = re.compile(r"[.,](?<=[^\W_\u0130].)(?=[\s\0]|$)|\n(?<=\S\n)(?=\S)")
 # A space beside other white space or at an end of the text.
-_NEAR_SPACE = re.compile(r"^ | \s|\s | $")
+_NEAR_SPACE = re.compile(r" (?:\s|$|(?<=\s )|(?<=^ ))")
 
 
 def split_pieces(text: str) -> list[str]:
@@ -70,8 +72,20 @@ class TextEncoder:
         self.known: dict[str, int] = {}
         self.pool = np.empty(1 << 16, np.uint32)
         self.starts = np.zeros(1 << 14, np.int64)
+        self.uses = np.zeros(1 << 14, np.int32)
         self.used = 0
 
+    def _forget_rare(self) -> None:
+        """Makes room; the pieces that came up in most calls stay."""
+        pieces, pool, starts = list(self.known), self.pool, self.starts
+        kept = np.argsort(-self.uses[:len(pieces)], kind="stable")[:MAX_PIECES // 2]
+        sizes = starts[kept + 1] - starts[kept]
+        kept, sizes = (x[np.cumsum(sizes) <= MAX_POOLED_IDS // 2] for x in (kept, sizes))
+        self._forget()
+        if len(kept):
+            ids = np.concatenate([pool[starts[i]:starts[i + 1]] for i in kept])
+            self._remember([pieces[i] for i in kept], sizes, ids)
+
     def _learn(self, pieces: list[str]) -> None:
         """Encodes new pieces, most of them joined to one text to save calls."""
         joinable = [p for p in pieces if p[0] == " " and not p[-1].isspace()]
@@ -87,12 +101,13 @@ class TextEncoder:
             found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
             self._remember(rest, [len(f.ids) for f in found], [i for f in found for i in f.ids])
 
-    def _remember(self, pieces: list[str], counts, ids: list[int]) -> None:
+    def _remember(self, pieces: list[str], counts, ids: list[int] | np.ndarray) -> None:
         first = len(self.known)
         while self.used + len(ids) > len(self.pool):
             self.pool = np.concatenate([self.pool, np.empty_like(self.pool)])
         while first + len(pieces) >= len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
+            self.uses = np.concatenate([self.uses, np.zeros_like(self.uses)])
         self.pool[self.used:self.used + len(ids)] = ids
         self.starts[first + 1:first + len(pieces) + 1] = self.used + np.cumsum(counts)
         self.used += len(ids)
@@ -101,15 +116,16 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text as unsigned 32-bit integers."""
         if len(self.known) > MAX_PIECES or self.used > MAX_POOLED_IDS:
-            self._forget()
+            self._forget_rare()
         marked = [t.replace(" ", CUT + " ") if not _NEAR_SPACE.search(t)
                   else CUT.join(split_pieces(t)) for t in texts]
         marked = [_WORD_END.sub(CUT + r"\g<0>", t) for t in marked]
         lists = pc.split_pattern(pa.array(marked, pa.large_string()), CUT)
         pieces = lists.flatten().dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn([p for p in distinct if p and p not in self.known])
         places = np.array([self.known.get(p, -1) for p in distinct], np.int64)
+        self.uses[places[places >= 0]] += 1
         at = places[pieces.indices.to_numpy()]
         first = self.starts[at]
         sizes = np.where(at < 0, 0, self.starts[at + 1] - first)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from coedit.functions.coords import STATUS_OK, with_coord_position
 from coedit.functions.scalar import parse_edit_time
+from coedit.operators import encoding
 from coedit.plans.frames import HistoryFrames
 from coedit.session import work_dir
 from coedit.sources import records, tables
@@ -100,11 +101,8 @@ def contributor_counts(revisions: DataFrame) -> DataFrame:
 
 def merge_counts(table: DataFrame, batch: DataFrame) -> DataFrame:
     """Adds a batch's counts: existing keys rise, new keys are inserted."""
-    keys = ["rpageid", "contributor"]
-    add = contributor_counts(batch).withColumnRenamed("count", "_add")
-    return (table.join(add, keys, "full_outer")
-            .select(*keys, (F.coalesce("count", F.lit(0)) + F.coalesce("_add", F.lit(0)))
-                    .cast("long").alias("count")))
+    both = encoding.union_shards(table, contributor_counts(batch))
+    return encoding.interaction_matrix(both, "rpageid", "contributor")
 
 
 def upsert_page_contributor_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -359,7 +359,8 @@ UPSERT_PAGE_CONTRIBUTOR_COUNTS_SQL = _with("pruned", """
 SELECT rpageid, contributor, count(DISTINCT rrevid) AS count FROM pruned GROUP BY 1, 2""")
 STREAM_DAILY_PAGE_EDITS_SQL = _with("rev", """
 SELECT rpageid, CAST(edit_time AS DATE) AS day, count(DISTINCT rrevid) AS edits FROM rev GROUP BY 1, 2""")
-APPLY_ARTICLE_CHANGES_SQL = _with("geo", f""",
+# The latest change of every page, and the page table once they are merged into it.
+_LATEST_CHANGES = f"""
 latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY rpageid
@@ -367,10 +368,34 @@ latest AS (
                                           change_id DESC) AS rn
     FROM article_changes) WHERE rn = 1),
 changed AS (SELECT rpageid, title, text FROM latest WHERE action <> 'delete' AND rpagens = '0'),
-cparsed AS ({_parse_sql("changed")})
-SELECT id, title, lat, lng FROM geo WHERE id NOT IN (SELECT rpageid FROM latest)
+cparsed AS ({_parse_sql("changed")})"""
+
+
+def _merged_pages(table: str) -> str:
+    return f"""
+SELECT id, title, lat, lng FROM {table} WHERE id NOT IN (SELECT rpageid FROM latest)
 UNION ALL
-SELECT rpageid AS id, title, lat, lng FROM cparsed WHERE {_POSITIONED}""")
+SELECT rpageid AS id, title, lat, lng FROM cparsed WHERE {_POSITIONED}"""
+
+
+APPLY_ARTICLE_CHANGES_SQL = _with("geo", "," + _LATEST_CHANGES + _merged_pages("geo"))
+_NAMED_RANKS = _with("ranked", """
+SELECT variant, p.key AS page, rank, n.key AS neighbor, score, cosine
+FROM ranked r JOIN page_dict p ON r.page = p.id JOIN page_dict n ON r.neighbor = n.id""")
+# The same stages over the merged page table, with the feed's changes among the edits.
+_REFRESHED_RANKS = _NAMED_RANKS.replace("geo AS (", "dump_geo AS (", 1).replace(
+    "pruned AS (", f"""{_LATEST_CHANGES.lstrip()},
+geo AS ({_merged_pages("dump_geo")}),
+history AS (""", 1).replace("page_dict AS (", """pruned AS (
+  SELECT rpageid, contributor, rrevid, edit_time FROM history UNION ALL
+  SELECT DISTINCT ON (change_id) rpageid,
+         coalesce(runm, '') || '/' || coalesce(ruid, '') || '/' || coalesce(ruip, ''), NULL, NULL
+  FROM article_changes WHERE action <> 'delete' AND rpageid IN (SELECT id FROM geo)),
+page_dict AS (""", 1)
+REFRESH_RELATED_PAGES_SQL = f"""
+SELECT a.*, b.rank AS previous_rank
+FROM ({_REFRESHED_RANKS}) a LEFT JOIN ({_NAMED_RANKS}) b
+  ON a.variant = b.variant AND a.page = b.page AND a.neighbor = b.neighbor"""
 IDF_CURVE_SQL = _with("counts", """
 SELECT CAST(row_number() OVER (ORDER BY value) - 1 AS BIGINT) AS position, value FROM (
   SELECT CAST((SELECT count(DISTINCT page) FROM counts) AS DOUBLE) / count(*) AS value
@@ -451,6 +476,7 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_pair_counts": UPSERT_PAGE_CONTRIBUTOR_COUNTS_SQL,
     "stream_daily_page_edits": STREAM_DAILY_PAGE_EDITS_SQL,
     "apply_article_changes": APPLY_ARTICLE_CHANGES_SQL,
+    "refresh_related_pages": REFRESH_RELATED_PAGES_SQL,
     "idf_curve": IDF_CURVE_SQL,
     "inverse_editor_curve": INVERSE_EDITOR_CURVE_SQL,
     "lookup_stats": LOOKUP_STATS_SQL,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from coedit.plans import events, history, jobs, maintenance, related, retail, review, search
+from coedit.plans import events, history, jobs, maintenance, refresh, related, retail, review, search
 from coedit.streaming import jobs as streaming
 from coedit.plans.reference_sql import REFERENCE_SQL
 
@@ -22,6 +22,7 @@ QUERIES = {
     "stream_pair_counts": streaming.stream_pair_counts,
     "stream_daily_page_edits": streaming.stream_daily_page_edits,
     "apply_article_changes": maintenance.apply_article_changes,
+    "refresh_related_pages": refresh.refresh_related_pages,
     "idf_curve": history.idf_curve,
     "inverse_editor_curve": history.inverse_editor_curve,
     "lookup_stats": history.lookup_stats,

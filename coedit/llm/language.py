@@ -108,10 +108,11 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
     usable = (labelled.where(F.col(language).isNotNull() & (F.length(text) <= TRAIN_CHARS))
             .select(F.col(language).cast("string").alias("language"), F.col(key).alias("key"),
                     F.col(text).alias("text"), place.alias("draw")))
-    # Texts are thinned where they lie, so that little more than the sample is shuffled.
+    # Texts are thinned where they lie, so that little more than the sample is shuffled.  The
+    # counts have one row per language, as the model has.
     counts = usable.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
     margin = rows_per_language + 6 * rows_per_language ** 0.5 + 6
-    rows = (usable.join(counts, "language").where(F.col("draw") * F.col("n") < margin)
+    rows = (usable.join(F.broadcast(counts), "language").where(F.col("draw") * F.col("n") < margin)
             .withColumn("place", order).where(F.col("place") <= rows_per_language)
             .groupBy("language").agg(F.collect_list("text").alias("texts"))
             .orderBy("language").collect())

@@ -45,6 +45,13 @@ def split_pieces(text: str) -> list[str]:
     return [p for p in pieces if p]
 
 
+def _joined(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``pool`` with these starts and sizes, one after another."""
+    places = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    places += np.arange(len(places))
+    return pool[places]
+
+
 class TextEncoder:
     """Encodes texts to ids with the tokenizer at ``path``, without special tokens.
 
@@ -82,9 +89,7 @@ class TextEncoder:
         sizes = starts[kept + 1] - starts[kept]
         kept, sizes = (x[np.cumsum(sizes) <= MAX_POOLED_IDS // 2] for x in (kept, sizes))
         self._forget()
-        if len(kept):
-            ids = np.concatenate([pool[starts[i]:starts[i + 1]] for i in kept])
-            self._remember([pieces[i] for i in kept], sizes, ids)
+        self._remember([pieces[i] for i in kept], sizes, _joined(pool, starts[kept], sizes))
 
     def _learn(self, pieces: list[str]) -> None:
         """Encodes new pieces, most of them joined to one text to save calls."""
@@ -129,9 +134,7 @@ class TextEncoder:
         at = places[pieces.indices.to_numpy()]
         first = self.starts[at]
         sizes = np.where(at < 0, 0, self.starts[at + 1] - first)
-        ends = np.cumsum(sizes)
-        # Position in the pool of every id: its piece's start plus its place in the piece.
-        ids = self.pool[np.repeat(first - (ends - sizes), sizes) + np.arange(sizes.sum())]
+        ids, ends = _joined(self.pool, first, sizes), np.cumsum(sizes)
         last_piece = np.cumsum(pc.list_value_length(lists).to_numpy())
         out = np.split(ids, np.append(0, ends)[last_piece[:-1]]) if texts else []
         for i, text in enumerate(texts):

@@ -27,13 +27,13 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), f"[{SPACE_CHARS}]+", " "), 256)
 
 
-def _bitmaps(slots: DataFrame, slot: str) -> DataFrame:
+def slot_bitmaps(slots: DataFrame, slot: str) -> DataFrame:
     """The set of slots as ``(bucket, bitmap)`` rows of 4 KB, 32,768 slots each."""
     return (slots.groupBy(F.bitmap_bucket_number(F.col(slot)).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col(slot))).alias("bitmap")))
 
 
-def _bit_is_set(bitmap: Column, slot: Column) -> Column:
+def bit_is_set(bitmap: Column, slot: Column) -> Column:
     position = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring(bitmap, (position / 8).cast("int") + 1, F.lit(1))), 16, 10)
     bit = F.pow(F.lit(2), position % 8).cast("int")
@@ -63,7 +63,7 @@ def mark_repeats(rows: DataFrame, digest: str = "text_sha256", key: str = "doc_i
 
     hit_twice = (tagged.select(F.explode(F.array(first, second)).alias("slot"))
                  .groupBy("slot").count().where("count > 1"))
-    filter_rows = cut_lineage(_bitmaps(hit_twice, "slot"), "bloom")
+    filter_rows = cut_lineage(slot_bitmaps(hit_twice, "slot"), "bloom")
     possible = F.lit(True)
     probed = tagged
     for slot in (first, second):
@@ -71,7 +71,7 @@ def mark_repeats(rows: DataFrame, digest: str = "text_sha256", key: str = "doc_i
         side = filter_rows.select(F.col("bucket").alias(bucket), F.col("bitmap").alias(bitmap))
         probed = probed.join(F.broadcast(side),
                              F.bitmap_bucket_number(F.col(slot)) == F.col(bucket), "left")
-        possible = possible & _bit_is_set(F.col(bitmap), F.col(slot))
+        possible = possible & bit_is_set(F.col(bitmap), F.col(slot))
     columns = [F.col(f"`{c}`") for c in rows.columns]
 
     alone = probed.where(~possible).select(

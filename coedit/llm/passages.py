@@ -1,30 +1,40 @@
 """Passages that several documents share, by content-defined chunking.
 
-A gear hash rolls over the last 32 bytes of a text, and a chunk ends where
-its top bits are zero.  Where a chunk ends thus depends on the text alone: an
-insertion moves the chunks after it but does not change them.  Chunks are
-deduplicated by digest.  Neighbouring chunks that other documents have too
-form a passage, and short ones are left alone as chance or common phrases.
-The first document that has a chunk never gives it up, so removing passages
-loses no text.
+A gear hash rolls over the last 32 bytes of a text, and a chunk starts where
+the hash is the lowest of its neighbourhood.  Where that is depends on the text
+alone: an insertion moves the chunks after it but does not change them.  The
+first ``GRAM`` bytes of a chunk are its mark.  Neighbourhoods are so small that
+every passage of ``MIN_BYTES`` that two documents share has a mark in both.
+
+Marks that several documents have are only anchors.  From each the match
+grows byte by byte to both sides, against the document that has the mark
+first.  Matches that touch form a passage, and short ones are left alone as
+chance or common phrases.  The bytes that a document gives up are always in
+one with a smaller key, so removing passages loses no text.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from coedit.llm.common import text_bytes
+from coedit.llm.exact_dedup import bit_is_set, slot_bitmaps
 from coedit.sources.tables import cut_lineage
 
 WINDOW = 32
-CHUNK_BITS = 5
+GRAM = 64
 MIN_BYTES = 120
+# Any so many neighbouring grams have a mark among them, and a passage has as many grams.
+SPREAD = MIN_BYTES - GRAM + 1
+MAX_FILTER_BITS = 1 << 28
 # One random number per byte value; the padding between texts adds nothing.
 GEAR = np.random.default_rng(11).integers(1, 1 << 32, 256, dtype=np.uint32)
 GEAR[0] = 0
@@ -41,41 +51,139 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return total
 
 
-def chunk_ends(texts: list[bytes]) -> list[np.ndarray]:
-    """Where the chunks of each text end; the last ends with the text."""
-    padded = np.frombuffer(b"".join(t + bytes(WINDOW) for t in texts), np.uint8)
-    cuts = np.flatnonzero(gear_hashes(padded) >> np.uint32(32 - CHUNK_BITS) == 0) + 1
-    starts = np.cumsum([0, *[len(t) + WINDOW for t in texts]])
-    out = []
+def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``width`` neighbouring values."""
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        values = pick(values[:-step], values[step:])
+        have += step
+    return values
+
+
+def mark_places(texts: list[bytes]) -> list[np.ndarray]:
+    """Where the marks of each text start."""
+    pad = bytes(GRAM)
+    padded = np.frombuffer(pad + b"".join(t + pad for t in texts), np.uint8)
+    starts = GRAM + np.cumsum([0, *[len(t) + GRAM for t in texts]])
+    hashes = gear_hashes(padded)[GRAM - 1:] | np.uint32(1)
+    # Grams that reach into the padding are no marks and keep their neighbourhood from having one.
+    edges = np.zeros(len(hashes) + 1, np.int8)
     for text, start in zip(texts, starts):
-        low, high = np.searchsorted(cuts, [start + 1, start + len(text)])
-        out.append(np.append(cuts[low:high] - start, len(text)) if text else cuts[:0])
-    return out
+        if len(text) >= GRAM:
+            edges[start] += 1
+            edges[start + len(text) - GRAM + 1] -= 1
+    hashes[np.cumsum(edges[:-1], dtype=np.int8) == 0] = 0
+    lowest = np.pad(_slide(np.minimum, hashes, SPREAD), SPREAD - 1)
+    marks = np.flatnonzero((_slide(np.maximum, lowest, SPREAD) == hashes) & (hashes > 0))
+    bounds = np.searchsorted(marks, starts)
+    return [marks[a:b] - start for a, b, start in zip(bounds, bounds[1:], starts)]
 
 
-def text_chunks(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """``(row, doc, start, end, digest)`` of every chunk, in bytes of UTF-8."""
+def text_marks(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """``(row, doc, at, digest, before, after)`` of every mark, ``at`` in bytes of UTF-8.
+
+    ``before`` (backwards) and ``after`` are the bytes that a match can grow
+    by until it must meet another mark.
+    """
+    reach = SPREAD - 1
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                texts = text_bytes(batch["text"][at:at + 256])
-                ends = chunk_ends(texts)
-                sizes = [len(e) for e in ends]
-                end = np.concatenate(ends).astype(np.int32) if ends else np.zeros(0, np.int32)
-                start = np.concatenate([np.append(0, e[:-1]) for e in ends if len(e)] or [end])
-                digests = [digest(t[a:b]) for t, e in zip(texts, ends)
-                           for a, b in zip([0, *e[:-1].tolist()], e.tolist())]
+            for first in range(0, len(batch), 256):
+                texts = text_bytes(batch["text"][first:first + 256])
+                places = mark_places(texts)
+                sizes = [len(p) for p in places]
+                each = [(t, a) for t, p in zip(texts, places) for a in p.tolist()]
                 yield pd.DataFrame({
-                    "row": np.repeat(batch["row"].to_numpy()[at:at + 256], sizes),
-                    "doc": np.repeat(batch["doc"].to_numpy()[at:at + 256], sizes),
-                    "start": start.astype(np.int32), "end": end,
-                    "digest": np.array(digests, np.uint64).view(np.int64)})
+                    "row": np.repeat(batch["row"].to_numpy()[first:first + 256], sizes),
+                    "doc": np.repeat(batch["doc"].to_numpy()[first:first + 256], sizes),
+                    "at": np.concatenate(places).astype(np.int32),
+                    "digest": np.array([digest(t[a:a + GRAM]) for t, a in each],
+                                       np.uint64).view(np.int64),
+                    "before": [t[max(a - reach, 0):a][::-1] for t, a in each],
+                    "after": [t[a + GRAM:a + GRAM + reach] for t, a in each]})
 
     return docs.where(F.col(key).isNotNull()).select(
-        F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text")
-    ).mapInPandas(cut, "row long, doc long, start int, end int, digest long")
+        F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("doc"),
+        F.col(text).cast("string").alias("text")
+    ).mapInPandas(cut, "row long, doc long, at int, digest long, before binary, after binary")
+
+
+@F.pandas_udf(IntegerType())
+def common_bytes(left: pd.Series, right: pd.Series) -> pd.Series:
+    """With how many equal bytes two short byte strings start."""
+    width = SPREAD
+    a, b = (np.array(s.tolist(), f"S{width}").view(np.uint8).reshape(-1, width)
+            for s in (left, right))
+    # The last column is padding in both; it counts as different, so that every row has an end.
+    differ = a != b
+    differ[:, -1] = True
+    return pd.Series(np.minimum(differ.argmax(axis=1), np.minimum(left.str.len(), right.str.len())))
+
+
+def _repeated_marks(marks: DataFrame) -> DataFrame:
+    """The marks that several documents have, and few others, without a shuffle of the rest."""
+    repeated = cut_lineage(marks.groupBy("digest").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
+                           .where("a <> b").select("digest"), "repeated-marks")
+    bits, wanted = 1 << 15, min(16 * repeated.count(), MAX_FILTER_BITS)
+    while bits < wanted:
+        bits *= 2
+    slot = F.pmod(F.col("digest"), F.lit(bits)) + 1
+    bitmaps = cut_lineage(slot_bitmaps(repeated.select(slot.alias("slot")), "slot"), "mark-filter")
+    return (marks.join(F.broadcast(bitmaps), F.bitmap_bucket_number(slot) == F.col("bucket"))
+            .where(bit_is_set(F.col("bitmap"), slot)).drop("bucket", "bitmap"))
+
+
+def _matches(marks: DataFrame) -> DataFrame:
+    """``(row, doc, start, end, first)``: what each shared mark has in common with ``first``.
+
+    In the first document itself, it is the most that any other has in common with it.
+    """
+    marks = _repeated_marks(marks)
+    # Written, so that the join below can split a mark that very many documents have.
+    heads = cut_lineage(
+        marks.groupBy("digest").agg(F.min(F.struct("doc", "row", "at", "before", "after")).alias("head"),
+                                    F.max("doc").alias("last"))
+        .where("head.doc <> last")
+        .select("digest", F.col("head.doc").alias("first"), F.col("head.before").alias("first_before"),
+                F.col("head.after").alias("first_after")), "first-marks")
+    grown = cut_lineage(marks.join(heads, "digest").select(
+        "row", "doc", "at", "digest", "first", common_bytes("before", "first_before").alias("left"),
+        common_bytes("after", "first_after").alias("right")), "grown-marks")
+    others = grown.where("doc <> first")
+    most = others.groupBy("digest").agg(F.max("left").alias("most_left"),
+                                        F.max("right").alias("most_right"))
+    own = grown.where("doc = first").join(most, "digest").withColumns(
+        {"left": F.least("left", "most_left"), "right": F.least("right", "most_right")})
+    return own.select(*others.columns).unionByName(others).select(
+        "row", "doc", (F.col("at") - F.col("left")).alias("start"),
+        (F.col("at") + GRAM + F.col("right")).alias("end"), "first")
+
+
+def join_matches(doc: int, start: np.ndarray, end: np.ndarray, first: np.ndarray,
+                 min_bytes: int) -> list[tuple[int, int, int, bool]]:
+    """``(start, end, keep_id, removed)`` of the passages that the matches of one text form."""
+    low = int(start.min())
+    # 1 where only this document comes first, 2 where another does.
+    kind = np.zeros(int(end.max()) - low + 2, np.int8)
+    order = np.argsort(first != doc, kind="stable")
+    for a, b, f in zip((start[order] - low).tolist(), (end[order] - low).tolist(),
+                       first[order].tolist()):
+        kind[a + 1:b + 1] = 1 if f == doc else 2
+    turns = np.flatnonzero(np.diff(kind))
+    ends = np.flatnonzero(np.diff(kind > 0)).reshape(-1, 2)
+    out = []
+    for a, b in ends[ends[:, 1] - ends[:, 0] >= min_bytes].tolist():
+        cuts = turns[(turns >= a) & (turns <= b)].tolist()
+        for c, d in zip(cuts, cuts[1:]):
+            other = kind[c + 1] == 2
+            inside = (start - low < d) & (end - low > c) & (first != doc)
+            votes = Counter(first[inside].tolist()) if other else {doc: 1}
+            keep = min(votes, key=lambda k: (-votes[k], k))
+            out.append((c + low, d + low, keep, bool(other and d - c >= min_bytes)))
+    return out
 
 
 def shared_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -83,29 +191,23 @@ def shared_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
     """``(key, start, end, keep_id, removed)``: each occurrence of a shared passage.
 
     ``start`` and ``end`` count bytes of UTF-8.  A passage is ``removed`` where
-    other documents had its chunks first, and ``keep_id`` is the one that had
-    most of them.  If only some of a passage was elsewhere before, that part
-    has a row of its own, and stays if it is shorter than ``min_bytes``.
-    Texts that share nothing of ``min_bytes`` or more have no row, nor have
-    repetitions under one key.  Repeated rows give repeated results, and rows
-    without a key take no part.
+    other documents had it first, and ``keep_id`` is the one that had most of
+    its marks.  If only some of a passage was elsewhere before, that part has a
+    row of its own, and stays if it is shorter than ``min_bytes``, which is
+    ``MIN_BYTES`` or more.  Texts that share nothing of ``min_bytes`` or more
+    have no row, nor have repetitions under one key.  Repeated rows give
+    repeated results, and rows without a key take no part.
     """
-    chunks = cut_lineage(text_chunks(docs, text, key), "chunks")
-    # Written, so that the join below can split a chunk that very many documents have.
-    shared = cut_lineage(
-        chunks.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-        .where("first <> last").select("digest", "first"), "shared-chunks")
-    found = chunks.join(shared, "digest").withColumn("own", F.col("first") == F.col("doc"))
-    before = Window.partitionBy("row").orderBy("start")
-    gap = F.coalesce(F.lag("end").over(before) != F.col("start"), F.lit(True))
-    turn = gap | (F.lag("own").over(before) != F.col("own"))
-    parts = (found.withColumns({"gap": gap.cast("int"), "turn": turn.cast("int")})
-             .withColumns({"run": F.sum("gap").over(before), "part": F.sum("turn").over(before)})
-             .groupBy("row", "run", "part", "doc", "own")
-             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                  F.mode("first", True).alias("keep_id")))
-    size = F.col("end") - F.col("start")
-    return (parts.withColumn("passage", F.sum(size).over(Window.partitionBy("row", "run")))
-            .where(F.col("passage") >= min_bytes)
-            .select(F.col("doc").alias(key), "start", "end", "keep_id",
-                    (~F.col("own") & (size >= min_bytes)).alias("removed")))
+    if min_bytes < MIN_BYTES:
+        raise ValueError(f"min_bytes must be {MIN_BYTES} or more")
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(doc, *p) for doc, *match in batch.itertuples(index=False)
+                    for p in join_matches(doc, *match, min_bytes)]
+            yield pd.DataFrame(rows, columns=[key, "start", "end", "keep_id", "removed"])
+
+    matches = _matches(cut_lineage(text_marks(docs, text, key), "marks"))
+    return (matches.groupBy("row", "doc").agg(F.collect_list(F.struct("start", "end", "first")).alias("m"))
+            .select("doc", "m.start", "m.end", "m.first")
+            .mapInPandas(join, f"`{key}` long, start int, end int, keep_id long, removed boolean"))

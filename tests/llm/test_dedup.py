@@ -108,6 +108,23 @@ def test_removing_passages_loses_no_text(spark):
     assert {(r["doc_id"], r["keep_id"]) for r in found if r["doc_id"] == 3} <= {(3, 1), (3, 2)}
 
 
+def test_every_shared_passage_is_found_to_its_ends(spark):
+    rng = random.Random(12)
+
+    def letters(n):
+        return "".join(rng.choice("abcdefghij ") for _ in range(n))
+
+    # Made-up texts: pairs of documents that share 120 to 320 bytes and nothing else.
+    rows, want = [], set()
+    for i in range(0, 400, 2):
+        shared, a, b = letters(120 + i // 2), letters(rng.randint(0, 300)), letters(rng.randint(0, 300))
+        rows += [(i, a + "<" + shared + ">" + letters(99)), (i + 1, b + "(" + shared + ")" + letters(50))]
+        want |= {(i, len(a) + 1, len(a) + 1 + len(shared), i, False),
+                 (i + 1, len(b) + 1, len(b) + 1 + len(shared), i, True)}
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def test_digest_reads_white_space_runs_as_one_space(spark):
     row = spark.range(1).select(*[exact_dedup.text_digest(F.lit(t)) for t in
                                   ("a b", "a \t\n b", "a b")]).first()

@@ -25,24 +25,35 @@ MIN_SHARE = 0.5
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|</?([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
                     re.S)
-_HINTS = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_HINTS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "xmp"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark "
               "q s samp small span strike strong sub sup time tt u var".split())
 _DROPPED = set("head nav footer aside form button select menu dialog object canvas audio "
                "video".split())
-# Words in a class, id or role that mark what is not the article.
+# Classes, ids and roles that mark what is not the article.
 _DROPPED_HINTS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments "
                      "complementary contentinfo cookie cookies footer menu nav navbar navigation "
                      "newsletter notice popup promo related share sidebar social sponsored "
                      "subscribe".split())
 _MAIN = {"article", "main"}
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # An element that one of these follows has ended, if its end tag is left out.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+def _is_hinted(tag: str, attributes: str) -> bool:
+    """Whether a whole class, id or role says that the element is not the article."""
+    if tag in _MAIN or tag in ("html", "body"):
+        return False
+    # The id of a heading names its section.
+    return any(not _DROPPED_HINTS.isdisjoint(value.strip("\"'").lower().split())
+               for name, value in _HINTS.findall(attributes)
+               if tag not in _HEADINGS or name.lower() != "id")
+
+
 class _Page:
     """Text blocks of a page and the subtrees over them, from one pass over its tags."""
 
@@ -52,6 +63,9 @@ class _Page:
         self.subtrees: list[tuple[int, int, int]] = []
         # (tag, first block, dropped, in main content)
         self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        # For each open element that a hint speaks against: (depth, first subtree, main elements before).
+        self.hinted: list[tuple[int, int, int]] = []
+        self.mains = 0
         self.parts: list[str] = []
         at = 0
         while found := _TOKEN.search(source, at):
@@ -82,16 +96,18 @@ class _Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         _, _, dropped, main = self.open[-1]
-        hints = {w for m in _HINTS.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower())}
-        if tag in _INLINE and not hints & _DROPPED_HINTS:
+        hinted = _is_hinted(tag, attributes)
+        if tag in _INLINE and not hinted:
             return
         self._flush()
         closes = _SIBLINGS.get(tag, set()) | {"p"}
         if self.open[-1][0] in closes:
             self._close()
             _, _, dropped, main = self.open[-1]
-        dropped = (dropped or tag in _DROPPED or tag == "header" and not main
-                   or tag not in ("html", "body") and bool(hints & _DROPPED_HINTS))
+        dropped = dropped or tag in _DROPPED or tag == "header" and not main
+        if hinted:
+            self.hinted.append((len(self.open), len(self.subtrees), self.mains))
+        self.mains += tag in _MAIN and not dropped
         self.open.append((tag, len(self.blocks), dropped, main or tag in _MAIN))
 
     def _end(self, tag: str) -> None:
@@ -103,6 +119,11 @@ class _Page:
     def _close(self) -> None:
         self._flush()
         tag, first, dropped, _ = self.open.pop()
+        if self.hinted and self.hinted[-1][0] == len(self.open):
+            _, subtree, mains = self.hinted.pop()
+            # What has an article inside is a frame around it, whatever its name.
+            if mains == self.mains:
+                del self.blocks[first:], self.in_main[first:], self.subtrees[subtree:]
         last = len(self.blocks)
         if tag and not dropped and last > first:
             digest = xxhash.xxh64_intdigest("\n".join(self.blocks[first:last]).encode("utf-8", "replace"))

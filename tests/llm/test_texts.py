@@ -93,6 +93,14 @@ def test_page_text(spark):
         {**{i: f"Story {i}" for i in range(12)}, 12: ""}
 
 
+def test_names_of_frames_and_headings_drop_no_article():
+    for page in ("<div class='site has-sidebar'><p>Story</p></div>",
+                 "<article class='post no-comments ad'><p>Story</p></article>",
+                 "<div id=social><div class=share>x</div><main>Story</main></div>",
+                 "<h2 id='related'>Story</h2>", "<p data-id='ad'>Story</p>"):
+        assert html_text.main_text(page + "<div class='wide sidebar'><p>Links</p></div>", set()) == "Story"
+
+
 def test_mixed_text_gets_a_span_per_language(spark):
     # Made-up words: one language with many "th", one with many "sch", one in Cyrillic.
     rng = random.Random(2)

@@ -131,14 +131,21 @@ class _Page:
 
 
 def subtree_hashes(source: str | None) -> list[int]:
-    """Distinct hashes of the text of all element subtrees."""
-    return list({h for h, _, _ in _Page(source or "").subtrees})
+    """The hash of a page's whole text, then those of its subtrees with text outside the article."""
+    page = _Page(source or "")
+    whole = xxhash.xxh64_intdigest("\n".join(page.blocks).encode("utf-8", "replace")) - (1 << 63)
+    return [whole, *sorted({h for h, first, last in page.subtrees
+                            if not all(page.in_main[first:last])})]
 
 
 def main_text(source: str | None, template: set[int]) -> str:
-    """Blocks of the main content, one a line, without subtrees in ``template``."""
+    """Blocks of the main content, one a line, without subtrees in ``template``.
+
+    What is inside an article or main element is never template.
+    """
     page = _Page(source or "")
-    gone = {i for h, first, last in page.subtrees if h in template for i in range(first, last)}
+    gone = {i for h, first, last in page.subtrees if h in template for i in range(first, last)
+            if not page.in_main[i]}
     only_main = any(page.in_main)
     return "\n".join(b for i, b in enumerate(page.blocks)
                      if i not in gone and (page.in_main[i] or not only_main))
@@ -150,8 +157,9 @@ def extract_text(pages: DataFrame, page: str = "html", url: str = "url", name: s
 
     A subtree belongs to a host's template if it occurs on at least
     ``min_pages`` of its pages and on ``min_share`` of them all, so a host has
-    few template subtrees however many pages it has.  Pages without a
-    readable address count as one host.  A column called ``name`` is replaced.
+    few template subtrees however many pages it has.  Pages of a host with the
+    same text, such as print views, count once.  Pages without a readable
+    address count as one host.  A column called ``name`` is replaced.
     """
 
     @F.pandas_udf("array<long>")
@@ -166,8 +174,13 @@ def extract_text(pages: DataFrame, page: str = "html", url: str = "url", name: s
     host, found, template = free_names(pages, "host", "template_host", "template")
     hosted = pages.withColumn(host, F.lower(F.coalesce(F.try_parse_url(F.col(url), F.lit("HOST")),
                                                        F.lit(""))))
-    sizes = hosted.groupBy(host).agg(F.count(F.lit(1)).alias("pages"))
-    counted = (hosted.select(host, F.explode(hashes(F.col(page))).alias("subtree"))
+    # Equal texts in different markup differ in their subtrees; the least list stands for them.
+    distinct = cut_lineage(
+        hosted.select(host, hashes(F.col(page)).alias("subtrees"))
+        .groupBy(host, F.col("subtrees")[0].alias("whole")).agg(F.min("subtrees").alias("subtrees")),
+        "page-subtrees")
+    sizes = distinct.groupBy(host).agg(F.count(F.lit(1)).alias("pages"))
+    counted = (distinct.select(host, F.explode(F.slice("subtrees", 2, F.size("subtrees"))).alias("subtree"))
                .groupBy(host, "subtree").agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") >= min_pages))
     templates = cut_lineage(

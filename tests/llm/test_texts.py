@@ -101,6 +101,19 @@ def test_names_of_frames_and_headings_drop_no_article():
         assert html_text.main_text(page + "<div class='wide sidebar'><p>Links</p></div>", set()) == "Story"
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    # Two stories under many addresses each, one of them without an article element.
+    rows = [(i, f"http://h.example/?session={i}", "<article><h2>Ingredients</h2><p>Salt</p></article>"
+             if i % 2 else "<div><p>Plain story</p></div>") for i in range(40)]
+    # Different articles with the same heading.
+    rows += [(i, "http://h.example/", f"<article><h2>Ingredients</h2><p>Item {i}</p></article>")
+             for i in range(40, 80)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in got.collect()} == {
+        i: f"Ingredients\nItem {i}" if i >= 40 else "Ingredients\nSalt" if i % 2 else "Plain story"
+        for i in range(80)}
+
+
 def test_mixed_text_gets_a_span_per_language(spark):
     # Made-up words: one language with many "th", one with many "sch", one in Cyrillic.
     rng = random.Random(2)

@@ -2,7 +2,7 @@
 
 What a site repeats on its pages is not the article.  Every element subtree
 is hashed by its text, Spark counts on how many pages of a host each hash
-occurs, and subtrees that recur on most pages of a host are deleted.  Markup
+occurs, and subtrees that recur on many pages of a host are deleted.  Markup
 that says what it is (navigation, forms, adverts, comments and the like) goes
 first, as a page may be the only one of its host.
 """
@@ -21,7 +21,8 @@ from coedit.llm.common import free_names
 from coedit.sources.tables import cut_lineage
 
 MIN_PAGES = 10
-MIN_SHARE = 0.5
+# Low, as each section or design of a large host has a template of its own.
+MIN_SHARE = 0.02
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|</?([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
                     re.S)

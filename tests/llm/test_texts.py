@@ -114,6 +114,13 @@ def test_copies_of_an_article_are_no_template(spark):
         for i in range(80)}
 
 
+def test_each_section_of_a_host_has_its_template(spark):
+    rows = [(i, "http://h.example/", f"<div><div>Menu {i % 5}</div><p>Story {i}</p></div>")
+            for i in range(100)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in got.collect()} == {i: f"Story {i}" for i in range(100)}
+
+
 def test_mixed_text_gets_a_span_per_language(spark):
     # Made-up words: one language with many "th", one with many "sch", one in Cyrillic.
     rng = random.Random(2)

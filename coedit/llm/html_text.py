@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pandas as pd
 import xxhash
@@ -60,10 +61,11 @@ class _Page:
 
     def __init__(self, source: str):
         self.blocks: list[str] = []
-        self.in_main: list[bool] = []
+        # The number of the outermost article or main element around each block, 0 for none.
+        self.in_main: list[int] = []
         self.subtrees: list[tuple[int, int, int]] = []
         # (tag, first block, dropped, in main content)
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self.open: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
         # For each open element that a hint speaks against: (depth, first subtree, main elements before).
         self.hinted: list[tuple[int, int, int]] = []
         self.mains = 0
@@ -109,7 +111,7 @@ class _Page:
         if hinted:
             self.hinted.append((len(self.open), len(self.subtrees), self.mains))
         self.mains += tag in _MAIN and not dropped
-        self.open.append((tag, len(self.blocks), dropped, main or tag in _MAIN))
+        self.open.append((tag, len(self.blocks), dropped, main or (self.mains if tag in _MAIN else 0)))
 
     def _end(self, tag: str) -> None:
         if any(tag == o[0] for o in self.open):
@@ -142,12 +144,17 @@ def subtree_hashes(source: str | None) -> list[int]:
 def main_text(source: str | None, template: set[int]) -> str:
     """Blocks of the main content, one a line, without subtrees in ``template``.
 
-    What is inside an article or main element is never template.
+    What is inside an article or main element is never template.  Where one
+    such element holds most of the text, what is outside them is left out.
     """
     page = _Page(source or "")
     gone = {i for h, first, last in page.subtrees if h in template for i in range(first, last)
             if not page.in_main[i]}
-    only_main = any(page.in_main)
+    sizes = Counter()
+    for i, block in enumerate(page.blocks):
+        if i not in gone:
+            sizes[page.in_main[i]] += len(block)
+    only_main = any(2 * size > sizes.total() for main, size in sizes.items() if main)
     return "\n".join(b for i, b in enumerate(page.blocks)
                      if i not in gone and (page.in_main[i] or not only_main))
 

@@ -121,6 +121,14 @@ def test_each_section_of_a_host_has_its_template(spark):
     assert {r["page_id"]: r["text"] for r in got.collect()} == {i: f"Story {i}" for i in range(100)}
 
 
+def test_teasers_do_not_hide_a_story_outside_them():
+    story = "A long story in a plain element. " * 3
+    cards = "".join(f"<article class='card'>Teaser number {i} of many</article>" for i in range(9))
+    text = html_text.main_text(f"<div>{story}</div>{cards}", set())
+    assert text.split("\n")[0] == story.strip() and text.count("Teaser") == 9
+    assert html_text.main_text(f"<div>Aside</div><main>{story}</main>", set()) == story.strip()
+
+
 def test_mixed_text_gets_a_span_per_language(spark):
     # Made-up words: one language with many "th", one with many "sch", one in Cyrillic.
     rng = random.Random(2)

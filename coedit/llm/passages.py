@@ -80,11 +80,11 @@ def mark_places(texts: list[bytes]) -> list[np.ndarray]:
     return [marks[a:b] - start for a, b, start in zip(bounds, bounds[1:], starts)]
 
 
-def text_marks(docs: DataFrame, text: str, key: str) -> DataFrame:
+def text_marks(docs: DataFrame, text: str, key: str, around: bool = True) -> DataFrame:
     """``(row, doc, at, digest, before, after)`` of every mark, ``at`` in bytes of UTF-8.
 
     ``before`` (backwards) and ``after`` are the bytes that a match can grow
-    by until it must meet another mark.
+    by until it must meet another mark; without ``around`` they are null.
     """
     reach = SPREAD - 1
 
@@ -102,8 +102,8 @@ def text_marks(docs: DataFrame, text: str, key: str) -> DataFrame:
                     "at": np.concatenate(places).astype(np.int32),
                     "digest": np.array([digest(t[a:a + GRAM]) for t, a in each],
                                        np.uint64).view(np.int64),
-                    "before": [t[max(a - reach, 0):a][::-1] for t, a in each],
-                    "after": [t[a + GRAM:a + GRAM + reach] for t, a in each]})
+                    "before": [t[max(a - reach, 0):a][::-1] for t, a in each] if around else None,
+                    "after": [t[a + GRAM:a + GRAM + reach] for t, a in each] if around else None})
 
     return docs.where(F.col(key).isNotNull()).select(
         F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("doc"),
@@ -123,17 +123,23 @@ def common_bytes(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(np.minimum(differ.argmax(axis=1), np.minimum(left.str.len(), right.str.len())))
 
 
-def _repeated_marks(marks: DataFrame) -> DataFrame:
-    """The marks that several documents have, and few others, without a shuffle of the rest."""
-    repeated = cut_lineage(marks.groupBy("digest").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
+def _repeated_marks(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """The marks that several documents have, and few others.
+
+    The texts are cut twice, since that takes less than to store every mark
+    with the bytes around it.
+    """
+    repeated = cut_lineage(text_marks(docs, text, key, False).groupBy("digest").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
                            .where("a <> b").select("digest"), "repeated-marks")
     bits, wanted = 1 << 15, min(16 * repeated.count(), MAX_FILTER_BITS)
     while bits < wanted:
         bits *= 2
     slot = F.pmod(F.col("digest"), F.lit(bits)) + 1
     bitmaps = cut_lineage(slot_bitmaps(repeated.select(slot.alias("slot")), "slot"), "mark-filter")
-    return (marks.join(F.broadcast(bitmaps), F.bitmap_bucket_number(slot) == F.col("bucket"))
-            .where(bit_is_set(F.col("bitmap"), slot)).drop("bucket", "bitmap"))
+    return cut_lineage(
+        text_marks(docs, text, key)
+        .join(F.broadcast(bitmaps), F.bitmap_bucket_number(slot) == F.col("bucket"))
+        .where(bit_is_set(F.col("bitmap"), slot)).drop("bucket", "bitmap"), "marks")
 
 
 def _matches(marks: DataFrame) -> DataFrame:
@@ -141,7 +147,6 @@ def _matches(marks: DataFrame) -> DataFrame:
 
     In the first document itself, it is the most that any other has in common with it.
     """
-    marks = _repeated_marks(marks)
     # Written, so that the join below can split a mark that very many documents have.
     heads = cut_lineage(
         marks.groupBy("digest").agg(F.min(F.struct("doc", "row", "at", "before", "after")).alias("head"),
@@ -207,7 +212,7 @@ def shared_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
                     for p in join_matches(doc, *match, min_bytes)]
             yield pd.DataFrame(rows, columns=[key, "start", "end", "keep_id", "removed"])
 
-    matches = _matches(cut_lineage(text_marks(docs, text, key), "marks"))
+    matches = _matches(_repeated_marks(docs, text, key))
     return (matches.groupBy("row", "doc").agg(F.collect_list(F.struct("start", "end", "first")).alias("m"))
             .select("doc", "m.start", "m.end", "m.first")
             .mapInPandas(join, f"`{key}` long, start int, end int, keep_id long, removed boolean"))

@@ -1,8 +1,8 @@
 """Exact deduplication with a two-pass Bloom filter.
 
-Most texts of a corpus occur once, and such rows need not be shuffled to
-learn that.  The first pass counts how often each slot of a Bloom filter is
-hit and keeps the slots hit more than once as bitmaps.  The second pass tests
+Most texts of a corpus occur once, and such rows need not be shuffled whole to
+learn that.  The first pass shuffles two slot numbers a row, counts how often
+each slot of a Bloom filter is hit and keeps the slots hit more than once as bitmaps.  The second pass tests
 every row against the bitmaps: a row with a slot hit only once is certainly
 unique and passes straight through; only the others are grouped by digest,
 which also clears the filter's false alarms.  All of it is DataFrame and SQL

@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coedit.llm import (exact_dedup, html_text, language, mixing, nearest, packing, passages,
-                        simhash, token_store, toxicity)
+from coedit.llm import (exact_dedup, html_text, language, lexical, mixing, nearest, packing,
+                        passages, simhash, token_store, toxicity)
 from coedit.llm.common import word_count
 from coedit.session import work_dir
 from coedit.sources.tables import cut_lineage
@@ -119,3 +119,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage that a document shares with others, and which document keeps it."""
     return passages.shared_passages(documents(spark, data_dir))
+
+
+def benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents with the highest lexical score for each benchmark item."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return lexical.top_documents(documents(spark, data_dir), items)

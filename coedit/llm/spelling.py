@@ -28,7 +28,7 @@ CELL_WORDS = 20_000
 SAMPLE_WORDS = 100_000
 LEAF_WORDS = 64
 # Words that a task has counted before it sends them on.
-HELD_WORDS = 500_000
+HELD_WORDS = 200_000
 # Letters of Latin-1 by byte; A to Z are read as a to z and all else separates words.
 LETTERS = bytes(b if chr(b) in "abcdefghijklmnopqrstuvwxyz" or b >= 0xC0 else
                 b + 32 if 65 <= b <= 90 else 32 for b in range(256))

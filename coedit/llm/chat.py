@@ -65,6 +65,19 @@ def read_turn(head: str, body: str) -> tuple[str, str]:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], name), unescaped(body)
 
 
+def token_bytes(tokenizer: str) -> list[bytes]:
+    """The bytes that each id of a byte-level tokenizer stands for."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    split = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    # These characters have among them every byte that UTF-8 uses.
+    some = [chr(c) for c in [*range(0x800), *range(0x800, 0x110000, 0x800)] if not 0xD800 <= c < 0xE000]
+    byte = {shown: b for c in some for shown, b in zip(split(c)[0][0], c.encode())}
+    found = TextEncoder.load(tokenizer).tokenizer
+    tokens = [found.id_to_token(i) or "" for i in range(found.get_vocab_size())]
+    return [bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t in tokens]
+
+
 def _encoded_turns(turns: DataFrame, tokenizer: str, learnt_role: str) -> DataFrame:
     """Every turn with the hashes of its role and text, its token ids and what of them is learnt."""
 
@@ -197,12 +210,13 @@ def read_conversations(spark: SparkSession, path: str, tokenizer: str) -> DataFr
     ``turns_sha256`` covers role, line break, text and line break of each turn,
     and ``loss_sha256`` the learnt texts (``loss_chars`` characters), all as they
     were before formatting; ``formatted_chars`` counts those of the template, too.
+    The tokenizer must be a byte-level one, which loses nothing.
     """
     index = spark.read.parquet(f"{path}/conversations")
     turns = spark.read.parquet(f"{path}/turns").select("start", "ids", "text_start", "text_end", "learnt")
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        decode = TextEncoder.load(tokenizer).tokenizer.decode_batch
+        values = token_bytes(tokenizer)
         name, state = None, None
 
         def result() -> pd.DataFrame:
@@ -219,9 +233,8 @@ def read_conversations(spark: SparkSession, path: str, tokenizer: str) -> DataFr
                     if state is not None:
                         yield result()
                     name, state = own, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                ids = np.frombuffer(raw, "<u4")
-                head, body, tail = decode([ids[:start].tolist(), ids[start:end].tolist(), ids[end:].tolist()],
-                                          skip_special_tokens=False)
+                parts = [values[i] for i in np.frombuffer(raw, "<u4").tolist()]
+                head, body, tail = (b"".join(p).decode() for p in (parts[:start], parts[start:end], parts[end:]))
                 role, text = read_turn(head, body)
                 state[0] += 1
                 state[1].update(f"{role}\n{text}\n".encode())

@@ -22,6 +22,8 @@ pair table is shuffled once, by (page, neighbor), and never joined again.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,8 @@ DEFAULT_BLOCK_PAGES = 2048
 # Ranking key precision: scores equal to 12 decimals tie, and ties go to
 # the smaller neighbour id.
 RANK_DECIMALS = 12
+# Values of a page that go with its pairs; ``rest`` belongs to :mod:`coedit.operators.bounded`.
+PAGE_VALUES = ("inv_norm", "lat", "lng", "rest")
 
 
 def pages_per_user(counts: DataFrame, user: str = "user") -> DataFrame:
@@ -111,57 +115,99 @@ def pair_inputs(cells: DataFrame, inv: DataFrame, pages: DataFrame | None = None
     kept = _attributes(kept, inv, pages, page)
     buckets = F.greatest(F.lit(1), F.ceil(F.col("df") / F.lit(block_pages))).cast("int")
     cols = [F.col(page).alias("page"), F.col(user).alias("user"), "weight", "inv_norm",
-            buckets.alias("buckets")]
+            buckets.alias("buckets"), "df"]
     if pages is not None:
         cols += ["lat", "lng"]
     return kept.select(*cols)
 
 
+def _points(inputs: DataFrame) -> DataFrame:
+    """Adds each page's place on the unit sphere."""
+    lat, lng = to_radians("lat"), to_radians("lng")
+    return inputs.withColumns({"x": F.cos(lat) * F.cos(lng), "y": F.cos(lat) * F.sin(lng), "z": F.sin(lat)})
+
+
+def _not_surely_near(a: str, b: str, min_km: float) -> Column:
+    """False for pages certain to be nearer than ``min_km``, from the straight line between them."""
+    line = sum((F.col(a + c) - F.col(b + c)) * (F.col(a + c) - F.col(b + c)) for c in "xyz")
+    limit = (2 * math.sin(min(min_km / EARTH_RADIUS_KM, math.pi) / 2)) ** 2
+    return line.isNull() | (line >= F.lit(limit * (1 - 1e-9) - 1e-15))
+
+
+def pair_products(left: DataFrame, right: DataFrame, which: Column | None = None,
+                  min_km: float | None = None) -> DataFrame:
+    """``(page, neighbor, dot)`` of every shared user: a salted join of pages with pages.
+
+    Both sides are rows of :func:`pair_inputs`.  Their values per page come
+    along as ``a_<name>`` and ``b_<name>``; ``which`` may use them to choose the
+    pairs.  Pairs certain to be nearer than ``min_km`` are left out.
+    """
+    if min_km is not None:
+        left, right = _points(left), _points(right)
+    own = ("page", "user", "weight", "buckets", "df")
+    a = left.select(F.col("page"), F.col("user").alias("_ua"), F.col("weight").alias("_wa"),
+                    F.pmod(F.xxhash64("page"), F.col("buckets")).cast("int").alias("_sa"),
+                    *[F.col(c).alias(f"a_{c}") for c in left.columns if c not in own])
+    b = right.select(F.col("page").alias("neighbor"), F.col("user").alias("_ub"),
+                     F.col("weight").alias("_wb"),
+                     F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("_sb"),
+                     *[F.col(c).alias(f"b_{c}") for c in right.columns if c not in own])
+    on = (F.col("_ua") == F.col("_ub")) & (F.col("_sa") == F.col("_sb"))
+    on &= F.col("page") != F.col("neighbor") if which is None else which
+    if min_km is not None:
+        on &= _not_surely_near("a_", "b_", min_km)
+    return (a.join(b, on).withColumn("dot", F.col("_wa") * F.col("_wb"))
+            .select("page", "neighbor", "dot", *[f"{side}_{c}" for c in PAGE_VALUES
+                                                 if c in left.columns and c in right.columns for side in "ab"]))
+
+
+def summed(products: DataFrame) -> DataFrame:
+    """One row per pair, with its whole dot product."""
+    carried = [c for c in products.columns if c not in ("page", "neighbor", "dot")]
+    return products.groupBy("page", "neighbor").agg(
+        F.sum("dot").alias("dot"), *[F.max(c).alias(c) for c in carried])
+
+
+def both_ways(sums: DataFrame) -> DataFrame:
+    """Every pair a second time, seen from its other page; the dot product is the same."""
+    sides = [c[2:] for c in sums.columns if c.startswith("a_")]
+
+    def way(page, neighbor, a, b):
+        return F.struct(F.col(page).alias("page"), F.col(neighbor).alias("neighbor"), "dot",
+                        *[F.col(f"{x}_{c}").alias(f"{side}_{c}") for c in sides
+                          for x, side in ((a, "a"), (b, "b"))])
+
+    return sums.select(F.explode(F.array(way("page", "neighbor", "a", "b"),
+                                         way("neighbor", "page", "b", "a"))).alias("_way")).select("_way.*")
+
+
+def pair_km() -> Column:
+    """Great-circle distance of the two pages of a summed pair."""
+    return haversine_km(to_radians("a_lat"), to_radians("a_lng"),
+                        to_radians("b_lat"), to_radians("b_lng"), EARTH_RADIUS_KM)
+
+
+def scored(sums: DataFrame) -> DataFrame:
+    """``page, neighbor, dot, score, cosine`` of summed pairs, and ``km`` if they have coordinates."""
+    out = [F.col("page"), F.col("neighbor"), F.col("dot"),
+           (F.col("dot") * F.col("b_inv_norm")).alias("score"),
+           (F.col("dot") * F.col("a_inv_norm") * F.col("b_inv_norm")).alias("cosine")]
+    if "a_lat" in sums.columns:
+        out.append(pair_km().alias("km"))
+    return sums.select(*out)
+
+
 def pairs_from_inputs(inputs: DataFrame, sources: DataFrame | None = None) -> DataFrame:
-    """Scored pairs from :func:`pair_inputs`: a salted self-join on the user.
+    """Scored pairs from :func:`pair_inputs`.
 
     Returns ``page, neighbor, dot, score, cosine`` and ``km`` when the inputs
     carry coordinates.  ``sources`` (a frame with a ``page`` column) limits
     the left side, for a run over some source pages only.
     """
-    coords = "lat" in inputs.columns
-    left = inputs
     if sources is not None:
-        left = left.join(sources.select("page").distinct(), "page", "left_semi")
-    lcols = [F.col("page"), F.col("user").alias("_ua"), F.col("weight").alias("_wa"),
-             F.col("inv_norm").alias("_ia"),
-             F.pmod(F.xxhash64("page"), F.col("buckets")).cast("int").alias("_sa")]
-    rcols = [F.col("page").alias("neighbor"), F.col("user").alias("_ub"),
-             F.col("weight").alias("_wb"), F.col("inv_norm").alias("_ib"),
-             F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("_sb")]
-    if coords:
-        lcols += [F.col("lat").alias("_lata"), F.col("lng").alias("_lnga")]
-        rcols += [F.col("lat").alias("_latb"), F.col("lng").alias("_lngb")]
-    a = left.select(*lcols)
-    b = inputs.select(*rcols)
-    joined = a.join(b, (F.col("_ua") == F.col("_ub")) & (F.col("_sa") == F.col("_sb"))
-                    & (F.col("page") != F.col("neighbor") if sources is not None
-                       else F.col("page") < F.col("neighbor")))
-    aggs = [F.sum(F.col("_wa") * F.col("_wb")).alias("dot"),
-            F.max("_ia").alias("_ia"), F.max("_ib").alias("_ib")]
-    if coords:
-        aggs += [F.max(c).alias(c) for c in ("_lata", "_lnga", "_latb", "_lngb")]
-    pairs = joined.groupBy("page", "neighbor").agg(*aggs)
-    if sources is None:
-        # The dot product is the same either way, so it is summed once and then shown both ways.
-        way = [F.struct("page", "neighbor", "_ia", "_ib"),
-               F.struct(F.col("neighbor").alias("page"), F.col("page").alias("neighbor"),
-                        F.col("_ib").alias("_ia"), F.col("_ia").alias("_ib"))]
-        pairs = pairs.withColumn("_way", F.explode(F.array(*way))).select(
-            "_way.*", *[c for c in pairs.columns if c not in ("page", "neighbor", "_ia", "_ib")])
-    out = [F.col("page"), F.col("neighbor"), F.col("dot"),
-           (F.col("dot") * F.col("_ib")).alias("score"),
-           (F.col("dot") * F.col("_ia") * F.col("_ib")).alias("cosine")]
-    if coords:
-        out.append(haversine_km(to_radians("_lata"), to_radians("_lnga"),
-                                to_radians("_latb"), to_radians("_lngb"),
-                                EARTH_RADIUS_KM).alias("km"))
-    return pairs.select(*out)
+        left = inputs.join(sources.select("page").distinct(), "page", "left_semi")
+        return scored(summed(pair_products(left, inputs)))
+    return scored(both_ways(summed(pair_products(inputs, inputs, F.col("page") < F.col("neighbor")))))
 
 
 def candidate_pairs(cells: DataFrame, inv: DataFrame, pages: DataFrame | None = None,

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coedit.functions.scalar import DEFAULT_CENTER, DEFAULT_WIDTH
-from coedit.operators import encoding, export, ingest, similarity, stats
+from coedit.operators import bounded, encoding, export, ingest, similarity, stats
 from coedit.sources import records, tables
 
 DEFAULT_K = 20
@@ -144,11 +144,11 @@ class HistoryFrames:
 
     @cached_property
     def near(self) -> DataFrame:
-        return similarity.rank_top(self.pairs, self.k)
+        return bounded.top_pairs(self.pair_inputs, self.k)
 
     @cached_property
     def far(self) -> DataFrame:
-        return similarity.rank_top(similarity.far_candidates(self.pairs, self.min_km), self.k)
+        return bounded.top_pairs(self.pair_inputs, self.k, self.min_km)
 
     @cached_property
     def ranked(self) -> DataFrame:

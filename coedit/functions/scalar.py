@@ -144,5 +144,6 @@ def json_member_bigint(json_text: Column | str, member: str) -> Column:
     schema = T.ArrayType(T.StructType([T.StructField(member, T.LongType())]))
     # As the only element of an array, the text must be one whole JSON value.
     found = F.from_json(F.concat(F.lit("["), _col(json_text), F.lit("]")), schema,
-                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                         "allowNonNumericNumbers": "false"})
     return F.when(F.size(found) == 1, found[0].getField(member))

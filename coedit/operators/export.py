@@ -170,14 +170,18 @@ def check_contiguous(pages: DataFrame, first_id: int = 1) -> int:
     return n
 
 
-def export_positional_pages(pages: DataFrame, path: str) -> str:
-    """Writes title, lat and lng as Arrow streams in id order, without the id."""
+def export_positional_pages(pages: DataFrame, path: str, identity: str = "") -> str:
+    """Writes title, lat and lng as Arrow streams in id order, without the id.
+
+    An export of the same run ``identity`` is reused.
+    """
     check_contiguous(pages, 1)
-    return write_arrow_streams(pages.select("id", "title", "lat", "lng"), path, order_by="id")
+    return write_arrow_streams(pages.select("id", "title", "lat", "lng"), path, order_by="id",
+                               identity=identity)
 
 
-def read_positional_pages(spark: SparkSession, path: str) -> DataFrame:
-    return read_arrow_streams(spark, path).select("position", "title", "lat", "lng")
+def read_positional_pages(spark: SparkSession, path: str, identity: str = "") -> DataFrame:
+    return read_arrow_streams(spark, path, identity).select("position", "title", "lat", "lng")
 
 
 def rank_slices(near: DataFrame, far: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -188,13 +192,17 @@ def rank_slices(near: DataFrame, far: DataFrame, k: int = DEFAULT_K) -> DataFram
     return parts[0].unionByName(parts[1]).select("variant", "slot", "id", "ps")
 
 
-def export_rank_slices(near: DataFrame, far: DataFrame, path: str, k: int = DEFAULT_K) -> str:
-    """One single-column Arrow dataset per variant and slot, each in id order."""
+def export_rank_slices(near: DataFrame, far: DataFrame, path: str, k: int = DEFAULT_K,
+                       identity: str = "") -> str:
+    """One single-column Arrow dataset per variant and slot, each in id order.
+
+    An export of the same run ``identity`` is reused.
+    """
     check_contiguous(near, 0)
     check_contiguous(far, 0)
     return write_arrow_streams(rank_slices(near, far, k), path, order_by="id",
-                               group_by=["variant", "slot"])
+                               group_by=["variant", "slot"], identity=identity)
 
 
-def read_rank_slices(spark: SparkSession, path: str) -> DataFrame:
-    return read_arrow_streams(spark, path).select("variant", "slot", "position", "ps")
+def read_rank_slices(spark: SparkSession, path: str, identity: str = "") -> DataFrame:
+    return read_arrow_streams(spark, path, identity).select("variant", "slot", "position", "ps")

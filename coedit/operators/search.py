@@ -4,24 +4,27 @@ The index is a postings table ``(token, id, pos)``.  A search matches a page
 when every typed token but the last equals one of the title's tokens and the
 last is a prefix of one; results are the lowest ids (the most edited pages).
 
-Prefix matching is an equi-join: each distinct token is cut to the lengths
-that searches end with, the cuts that some search does end with are kept, and
-only their tokens' postings are read.
 Searches are answered once per distinct token sequence and joined back to
-the log lines, so a popular search costs the same as a rare one.  A
-one-word search reads only the ``limit`` lowest ids of its prefix; longer
-searches intersect their complete words first and test the last word's
-prefix only on those candidates.
+the log lines, so a popular search costs the same as a rare one.
+
+One-word searches are looked up in a table of the ``limit`` lowest ids of every
+prefix, made when the index is.  Longer ones intersect postings, which are
+stored in blocks of ascending ids, each as large as all before it.  A search
+that has found ``limit`` pages in the first blocks never reads the others, so
+the common words that have long postings cost little.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coedit.functions.tokens import title_tokens
+from coedit.sources.tables import cut_lineage
 
 DEFAULT_LIMIT = 10
+# Ids up to this one are in the first block of postings.
+FIRST_BLOCK = 1 << 20
 
 
 def build_title_index(pages: DataFrame) -> DataFrame:
@@ -30,6 +33,24 @@ def build_title_index(pages: DataFrame) -> DataFrame:
             .select("token", "id", F.col("pos").cast("int").alias("pos")))
 
 
+def id_block(first_block: int = FIRST_BLOCK) -> Column:
+    """The block of a posting: 0 up to ``first_block``, and one more for every doubling of the id."""
+    return F.greatest(F.lit(0), F.ceil(F.log2(F.col("id") / F.lit(first_block)))).cast("int")
+
+
+def prefix_table(index: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """``(prefix, rank, id)``: the ``limit`` lowest ids with a token that starts with each prefix."""
+    # The lowest ids of a prefix are among the lowest of its tokens, so most postings go first.
+    by_token = Window.partitionBy("token").orderBy("id")
+    tokens = (index.select("token", "id").distinct().withColumn("_r", F.row_number().over(by_token))
+              .where(F.col("_r") <= limit))
+    prefixes = tokens.select("id", F.explode(F.transform(
+        F.sequence(F.lit(1), F.length("token")), lambda n: F.substring("token", 1, n))).alias("prefix"))
+    by_prefix = Window.partitionBy("prefix").orderBy("id")
+    return (prefixes.distinct().withColumn("rank", F.row_number().over(by_prefix))
+            .where(F.col("rank") <= limit).select("prefix", "rank", "id"))
+
+
 def _logged(queries: DataFrame) -> DataFrame:
     """Log lines without their copies: the tokens ``qt`` and the search ``qkey`` they make."""
     return (queries.dropDuplicates(["query_id"])
@@ -69,28 +90,47 @@ def _long_search_pages(searches: DataFrame, postings: DataFrame, prefixes: DataF
             .join(prefixes, ["prefix", "id"], "left_semi").select("qkey", "id"))
 
 
-def autocomplete(queries: DataFrame, index: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def _first_pages(longer: DataFrame, index: DataFrame, limit: int) -> DataFrame:
+    """``(qkey, id)``: the first pages of searches of two words and more, block after block."""
+    # One number for each block; their number grows with the logarithm of the ids.
+    blocks = sorted(r[0] for r in index.select("block").distinct().collect())
+    found = None
+    for block in blocks:
+        postings = index.where(F.col("block") == block).select("token", "id").distinct()
+        pages = _long_search_pages(longer, postings, _prefix_pages(longer, postings))
+        if len(blocks) == 1:
+            return pages
+        lowest = Window.partitionBy("qkey").orderBy("id")
+        pages = cut_lineage(pages.withColumn("_r", F.row_number().over(lowest))
+                            .where(F.col("_r") <= limit).select("qkey", "id"), "search-pages")
+        found = pages if found is None else found.unionByName(pages)
+        full = found.groupBy("qkey").count().where(F.col("count") >= limit)
+        longer = cut_lineage(longer.join(full, "qkey", "left_anti"), "open-searches")
+        if longer.isEmpty():
+            break
+    return found
+
+
+def autocomplete(queries: DataFrame, index: DataFrame, limit: int = DEFAULT_LIMIT,
+                 prefixes: DataFrame | None = None) -> DataFrame:
     """``(query_id, rank, id)``: up to ``limit`` matching pages per logged search.
 
-    One-word searches take the ``limit`` lowest ids of their prefix, cut per
-    prefix inside every task before any join.  Longer searches first
-    intersect the posting lists of their complete words, then keep the
-    candidates whose title also has a token starting with the last word.
+    ``prefixes`` is the index's :func:`prefix_table` of at least ``limit`` ids, if
+    there is one.  An ``index`` with a column ``block`` (see :func:`id_block`) is read
+    block by block.
     """
     logged = _logged(queries)
     searches = _distinct_searches(logged)
-    postings = index.select("token", "id").distinct()
-    prefixes = _prefix_pages(searches, postings)
-    by_prefix = Window.partitionBy("prefix").orderBy("id")
-    short = (prefixes.withColumn("rank", F.row_number().over(by_prefix))
-             .where(F.col("rank") <= limit)
-             .join(searches.where(F.col("m") == 1).select("qkey", F.col("last").alias("prefix")),
-                   "prefix").select("qkey", "rank", "id"))
-    by_search = Window.partitionBy("qkey").orderBy("id")
-    longer = (_long_search_pages(searches, postings, prefixes)
-              .withColumn("rank", F.row_number().over(by_search)).where(F.col("rank") <= limit)
-              .select("qkey", "rank", "id"))
-    return (logged.select("query_id", "qkey").join(short.unionByName(longer), "qkey")
+    prefixes = prefix_table(index, limit) if prefixes is None else prefixes.where(F.col("rank") <= limit)
+    short = searches.where(F.col("m") == 1).select("qkey", F.col("last").alias("prefix"))
+    found = prefixes.join(short, "prefix").select("qkey", "rank", "id")
+    longer = searches.where(F.col("m") >= 2)
+    pages = _first_pages(longer, index if "block" in index.columns else index.withColumn("block", F.lit(0)), limit)
+    if pages is not None:
+        by_search = Window.partitionBy("qkey").orderBy("id")
+        found = found.unionByName(pages.withColumn("rank", F.row_number().over(by_search))
+                                  .where(F.col("rank") <= limit).select("qkey", "rank", "id"))
+    return (logged.select("query_id", "qkey").join(found, "qkey")
             .select("query_id", "rank", "id"))
 
 

@@ -167,10 +167,10 @@ def related_pages_full_run(spark: SparkSession, data_dir: str, out_dir: str | No
     packed_near = stage("packed_near", lambda: export.packed_neighbors(near_codes, max_id, k))
     packed_far = stage("packed_far", lambda: export.packed_neighbors(far_codes, max_id, k))
     export.check_contiguous(packed_near, 0)
-    write_arrow_streams(packed_near, f"{out}/packed_near_streams", order_by="id")
-    write_arrow_streams(packed_far, f"{out}/packed_far_streams", order_by="id")
-    export.export_rank_slices(packed_near, packed_far, f"{out}/rank_slices", k)
-    export.export_positional_pages(d.pages, f"{out}/positional_pages")
+    write_arrow_streams(packed_near, f"{out}/packed_near_streams", order_by="id", identity=identity)
+    write_arrow_streams(packed_far, f"{out}/packed_far_streams", order_by="id", identity=identity)
+    export.export_rank_slices(packed_near, packed_far, f"{out}/rank_slices", k, identity)
+    export.export_positional_pages(d.pages, f"{out}/positional_pages", identity)
     stage("title_index", lambda: search.build_title_index(d.pages))
     return (codes.where(F.col("code") != 0)
             .select("variant", "page", "rank", "neighbor", "code",

@@ -9,6 +9,7 @@ from coedit.operators import export, similarity
 from coedit.plans.frames import HistoryFrames
 from coedit.plans.history import DEFAULT_TITLE, written
 from coedit.session import work_dir
+from coedit.sources import tables
 from coedit.sources.arrow_stream import write_arrow_streams
 
 APPROX_MAX_USER_PAGES = 1000
@@ -117,17 +118,17 @@ def quantile_quantize(spark: SparkSession, data_dir: str) -> DataFrame:
 def positional_page_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the page table as positional Arrow streams and reads it back."""
     h = HistoryFrames(spark, data_dir)
-    path = out_dir or work_dir(spark, "positional-pages")
-    export.export_positional_pages(h.pages, path)
-    return export.read_positional_pages(spark, path)
+    path, identity = out_dir or work_dir(spark, "positional-pages"), tables.run_identity(spark, data_dir)
+    export.export_positional_pages(h.pages, path, identity)
+    return export.read_positional_pages(spark, path, identity)
 
 
 def rank_slices_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the 40 rank slices of both packed tables and reads them back."""
     h = HistoryFrames(spark, data_dir)
-    path = out_dir or work_dir(spark, "rank-slices")
-    export.export_rank_slices(h.packed_near, h.packed_far, path, h.k)
-    return export.read_rank_slices(spark, path)
+    path, identity = out_dir or work_dir(spark, "rank-slices"), tables.run_identity(spark, data_dir, k=h.k)
+    export.export_rank_slices(h.packed_near, h.packed_far, path, h.k, identity)
+    return export.read_rank_slices(spark, path, identity)
 
 
 def _titled(h: HistoryFrames) -> DataFrame:

@@ -59,6 +59,7 @@ class _StreamWriter(DataSourceArrowWriter):
         self.attempt = options["path"]
         self.order = options["order_by"]
         self.keep_order = options.get("keep_order", "false") == "true"
+        self.identity = options.get("identity", "")
         self.groups = [g for g in options.get("group_by", "").split(",") if g]
         self.schema_json = schema.json()
 
@@ -117,6 +118,7 @@ class _StreamWriter(DataSourceArrowWriter):
         entries.sort(key=lambda e: (e["group"], e["first"]))
         manifest = {"order_by": self.order, "group_by": self.groups,
                     "keep_order": self.keep_order, "schema": self.schema_json,
+                    "identity": self.identity,
                     "files": entries}
         with fs.open_output_stream(posixpath.join(root, MANIFEST)) as out:
             out.write(json.dumps(manifest).encode("utf-8"))
@@ -206,19 +208,15 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(ArrowStreamSource)
 
 
-def _attempts(path: str) -> list[str]:
+def committed_stream_attempt(path: str, identity: str = "") -> str | None:
+    """The last committed export under ``path``, of the run ``identity`` if given, or None."""
     import pyarrow.fs as pafs
     fs, root = _fs(path)
     info = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
-    return sorted(i.base_name for i in info if i.type == pafs.FileType.Directory
-                  and i.base_name.startswith("attempt-"))
-
-
-def committed_stream_attempt(path: str) -> str | None:
-    """The first committed export attempt under ``path``, or None."""
-    import pyarrow.fs as pafs
-    fs, root = _fs(path)
-    for name in _attempts(path):
+    names = [i.base_name for i in info if i.type == pafs.FileType.Directory
+             and i.base_name.startswith(f"attempt-{identity}")]
+    # Names end with the time of the attempt and a random part.
+    for name in sorted(names, key=lambda n: n.split("-")[-2:], reverse=True):
         marker = fs.get_file_info(posixpath.join(root, name, SUCCESS))
         if marker.type == pafs.FileType.File:
             return posixpath.join(path, name)
@@ -227,18 +225,22 @@ def committed_stream_attempt(path: str) -> str | None:
 
 def write_arrow_streams(df: DataFrame, path: str, order_by: str = "id",
                         group_by: list[str] | None = None, keep_order: bool = False,
-                        partitions: int | None = None) -> str:
+                        partitions: int | None = None, identity: str = "") -> str:
     """Exports ``df`` as ordered Arrow stream files; returns the committed folder.
 
     Rows are range-partitioned on ``group_by`` + ``order_by`` and sorted
     within each task, so every file holds a contiguous, ordered id range.
-    The id column is dropped unless ``keep_order``.  An export already
-    committed under ``path`` is reused, which makes a rerun a no-op.
+    The id column is dropped unless ``keep_order``.
+
+    ``identity`` names the data and parameters of the run (see
+    :func:`coedit.sources.tables.run_identity`) and goes into the manifest.  An
+    export of the same identity under ``path`` is reused; without one, every
+    call writes a new export.
     """
     from coedit.sources.tables import new_attempt, qualified
 
     path = qualified(df.sparkSession, path)
-    done = committed_stream_attempt(path)
+    done = committed_stream_attempt(path, identity) if identity else None
     if done is not None:
         return done
     spark = df.sparkSession
@@ -247,21 +249,21 @@ def write_arrow_streams(df: DataFrame, path: str, order_by: str = "id",
     keys = [F.col(c) for c in groups] + [F.col(order_by)]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    attempt = new_attempt(path)
+    attempt = new_attempt(path, identity)
     (ordered.write.format(FORMAT_NAME).mode("append")
      .option("order_by", order_by).option("group_by", ",".join(groups))
-     .option("keep_order", "true" if keep_order else "false")
+     .option("keep_order", "true" if keep_order else "false").option("identity", identity)
      .save(attempt))
     return attempt
 
 
-def read_arrow_streams(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a committed export back, with ``position`` per group."""
+def read_arrow_streams(spark: SparkSession, path: str, identity: str = "") -> DataFrame:
+    """Reads the last committed export back, of the run ``identity`` if given, with ``position`` per group."""
     from coedit.sources.tables import qualified
 
     register(spark)
     path = qualified(spark, path)
-    done = committed_stream_attempt(path)
+    done = committed_stream_attempt(path, identity)
     if done is None:
         raise FileNotFoundError(f"no committed export at {path}")
     return spark.read.format(FORMAT_NAME).load(done)

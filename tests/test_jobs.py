@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -149,6 +150,31 @@ def test_arrow_streams_keep_order_across_files(spark, scratch):
     assert len(files) > 1 and sorted(files) == sorted(files, key=lambda f: int(os.path.basename(f).split("-")[1]))
 
 
+def test_an_export_follows_its_run(spark, scratch):
+    from coedit.sources.arrow_stream import read_arrow_streams, write_arrow_streams
+
+    def export(rows, identity=""):
+        return write_arrow_streams(spark.range(rows).withColumn("v", F.lit(rows)), scratch, identity=identity)
+
+    first = export(5, "one")
+    assert export(5, "one") == first
+    assert export(9, "two") != first
+    assert read_arrow_streams(spark, scratch, "one").count() == 5
+    assert read_arrow_streams(spark, scratch, "two").count() == 9
+    time.sleep(1.1)  # Attempts are named by the second.
+    export(3)
+    assert read_arrow_streams(spark, scratch).count() == 3
+
+
+def test_a_full_run_with_another_k_exports_anew(spark, scratch):
+    data, out = write_corpus(spark, scratch + "/data"), scratch + "/out"
+    for k in (2, 3):
+        jobs.related_pages_full_run(spark, data, out, k=k)
+    slices = glob.glob(os.path.join(out, "rank_slices", "attempt-*"))
+    assert sorted(len(glob.glob(s + "/variant=*/slot=*")) for s in slices) == [4, 6]
+    assert len(glob.glob(os.path.join(out, "packed_near_streams", "attempt-*"))) == 2
+
+
 def test_stream_resumes_from_its_checkpoint(spark, tiny_dir, scratch):
     """Two runs over one source folder: files added after the first run count once."""
     table = pq.read_table(os.path.join(tiny_dir, "rev_records.parquet"))

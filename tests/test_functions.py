@@ -155,7 +155,8 @@ def test_json_member_needs_valid_json(spark):
     from coedit.functions.scalar import json_member_bigint
 
     # Made-up texts: one valid, the others broken in common ways.
-    texts = ['{"k": 5}', "{'k': 5}", '{"k": 5} trailing', '{"k": 5}, {"k": 6}', None]
+    texts = ['{"k": 5}', "{'k': 5}", '{"k": 5} trailing', '{"k": 5}, {"k": 6}',
+             '{"k": 5, "a": NaN}', '{"k": 5, "a": Infinity}', None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(json_member_bigint("t", "k")).collect()] == \
-        [5, None, None, None, None]
+        [5] + [None] * 6

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ CUT = "\0"
 # A comma or full stop that ends a word, and a line break between two lines: tokens begin there.
 # What follows may have been cut off already.  Lower-casing gives the capital I with a dot a mark
 # that joins what comes next.
-_WORD_END = re.compile(r"[.,](?<=[^\W_\u0130].)(?=[\s\0]|$)|\n(?<=\S\n)(?=\S)")
+_WORD_END = re.compile(r"[.,\n](?:(?<=[^\W_\u0130][.,])(?=[\s\0]|$)|(?<=\S\n)(?=\S))")
 # A space beside other white space or at an end of the text.
 _NEAR_SPACE = re.compile(r" (?:\s|$|(?<=\s )|(?<=^ ))")
 
@@ -67,6 +68,11 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # The one token of a word, and no other, ends with the suffix or begins with a space.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.ends_word = np.array([t.endswith(suffix) for t in tokens]) if suffix else None
+        self.begins_word = np.array([t.startswith("\u0120") for t in tokens])
         self._forget()
 
     @classmethod
@@ -93,18 +99,21 @@ class TextEncoder:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encodes new pieces, most of them joined to one text to save calls."""
-        joinable = [p for p in pieces if p[0] == " " and not p[-1].isspace()]
-        for at in range(0, len(joinable), 1000):
-            part = joinable[at:at + 1000]
-            found = self.tokenizer.encode("".join(part), add_special_tokens=False)
-            ends = np.cumsum([len(p) for p in part])
-            starts = np.array([start for start, _ in found.offsets], np.int64)
-            counts = np.bincount(np.searchsorted(ends, starts, "right"), minlength=len(part))
-            self._remember(part, counts, found.ids)
-        rest = [p for p in pieces if p[0] != " " or p[-1].isspace()]
+        rest = []
+        words = [p for p in pieces if p[0] == " " and p[1:].isalpha() and "\u0130" not in p]
+        for at in range(0, len(words), 1000):
+            part = words[at:at + 1000]
+            ids = np.array(self.tokenizer.encode("".join(part), add_special_tokens=False).ids, np.uint32)
+            bounds = (np.flatnonzero(self.begins_word[ids]) if self.ends_word is None
+                      else np.append(0, np.flatnonzero(self.ends_word[ids])[:-1] + 1))
+            if len(bounds) == len(part) and bounds[0] == 0:
+                self._remember(part, np.diff(np.append(bounds, len(ids))), ids)
+            else:
+                rest += part
+        rest += [p for p in pieces if p[0] != " " or not p[1:].isalpha() or "\u0130" in p]
         if rest:
-            found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-            self._remember(rest, [len(f.ids) for f in found], [i for f in found for i in f.ids])
+            found = [f.ids for f in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+            self._remember(rest, [len(f) for f in found], [i for f in found for i in f])
 
     def _remember(self, pieces: list[str], counts, ids: list[int] | np.ndarray) -> None:
         first = len(self.known)
@@ -128,8 +137,10 @@ class TextEncoder:
         lists = pc.split_pattern(pa.array(marked, pa.large_string()), CUT)
         pieces = lists.flatten().dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([p for p in distinct if p and p not in self.known])
-        places = np.array([self.known.get(p, -1) for p in distinct], np.int64)
+        places = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        missing = [i for i in np.flatnonzero(places < 0).tolist() if distinct[i]]
+        self._learn([distinct[i] for i in missing])
+        places[missing] = [self.known[distinct[i]] for i in missing]
         self.uses[places[places >= 0]] += 1
         at = places[pieces.indices.to_numpy()]
         first = self.starts[at]

@@ -8,8 +8,8 @@ every passage of ``MIN_BYTES`` that two documents share has a mark in both.
 
 Marks that several documents have are only anchors.  From each the match
 grows byte by byte to both sides, against the document that has the mark
-first.  Matches that touch form a passage, and short ones are left alone as
-chance or common phrases.  The bytes that a document gives up are always in
+first and the one whose text goes on most alike.  Matches that touch form a
+passage, and short ones are left alone as chance or common phrases.  The bytes that a document gives up are always in
 one with a smaller key, so removing passages loses no text.
 """
 
@@ -23,7 +23,6 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from coedit.llm.common import text_bytes
 from coedit.llm.exact_dedup import bit_is_set, slot_bitmaps
@@ -111,18 +110,6 @@ def text_marks(docs: DataFrame, text: str, key: str, around: bool = True) -> Dat
     ).mapInPandas(cut, "row long, doc long, at int, digest long, before binary, after binary")
 
 
-@F.pandas_udf(IntegerType())
-def common_bytes(left: pd.Series, right: pd.Series) -> pd.Series:
-    """With how many equal bytes two short byte strings start."""
-    width = SPREAD
-    a, b = (np.array(s.tolist(), f"S{width}").view(np.uint8).reshape(-1, width)
-            for s in (left, right))
-    # The last column is padding in both; it counts as different, so that every row has an end.
-    differ = a != b
-    differ[:, -1] = True
-    return pd.Series(np.minimum(differ.argmax(axis=1), np.minimum(left.str.len(), right.str.len())))
-
-
 def _repeated_marks(docs: DataFrame, text: str, key: str) -> DataFrame:
     """The marks that several documents have, and few others.
 
@@ -136,35 +123,79 @@ def _repeated_marks(docs: DataFrame, text: str, key: str) -> DataFrame:
         bits *= 2
     slot = F.pmod(F.col("digest"), F.lit(bits)) + 1
     bitmaps = cut_lineage(slot_bitmaps(repeated.select(slot.alias("slot")), "slot"), "mark-filter")
-    return cut_lineage(
-        text_marks(docs, text, key)
-        .join(F.broadcast(bitmaps), F.bitmap_bucket_number(slot) == F.col("bucket"))
-        .where(bit_is_set(F.col("bitmap"), slot)).drop("bucket", "bitmap"), "marks")
+    return (text_marks(docs, text, key)
+            .join(F.broadcast(bitmaps), F.bitmap_bucket_number(slot) == F.col("bucket"))
+            .where(bit_is_set(F.col("bitmap"), slot)).drop("bucket", "bitmap"))
 
 
-def _matches(marks: DataFrame) -> DataFrame:
-    """``(row, doc, start, end, first)``: what each shared mark has in common with ``first``.
+class _Sides:
+    """The bytes on one side of some marks, for comparison."""
+
+    def __init__(self, values: pd.Series):
+        self.bytes = np.array(values.tolist(), f"S{SPREAD}").view(np.uint8).reshape(-1, SPREAD)
+        self.sizes = values.str.len().to_numpy()
+
+    def common(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """With how many equal bytes the values of two marks start."""
+        # The last column is padding; it counts as different, so that every row has an end.
+        differ = self.bytes[i] != self.bytes[j]
+        differ[:, -1] = True
+        return np.minimum(differ.argmax(axis=1), np.minimum(self.sizes[i], self.sizes[j]))
+
 
-    In the first document itself, it is the most that any other has in common with it.
+def compare_marks(marks: pd.DataFrame) -> pd.DataFrame:
+    """What marks have in common with others of the same digest, as rows of :func:`_matches`.
+
+    They come in order of digest and the bytes after them, so the one that has
+    most in common with a mark is next to it.  Each is compared with the one
+    before and with the first document's.
     """
-    # Written, so that the join below can split a mark that very many documents have.
-    heads = cut_lineage(
-        marks.groupBy("digest").agg(F.min(F.struct("doc", "row", "at", "before", "after")).alias("head"),
-                                    F.max("doc").alias("last"))
-        .where("head.doc <> last")
-        .select("digest", F.col("head.doc").alias("first"), F.col("head.before").alias("first_before"),
-                F.col("head.after").alias("first_after")), "first-marks")
-    grown = cut_lineage(marks.join(heads, "digest").select(
-        "row", "doc", "at", "digest", "first", common_bytes("before", "first_before").alias("left"),
-        common_bytes("after", "first_after").alias("right")), "grown-marks")
-    others = grown.where("doc <> first")
-    most = others.groupBy("digest").agg(F.max("left").alias("most_left"),
-                                        F.max("right").alias("most_right"))
-    own = grown.where("doc = first").join(most, "digest").withColumns(
-        {"left": F.least("left", "most_left"), "right": F.least("right", "most_right")})
-    return own.select(*others.columns).unionByName(others).select(
-        "row", "doc", (F.col("at") - F.col("left")).alias("start"),
-        (F.col("at") + GRAM + F.col("right")).alias("end"), "first")
+    doc, digest, at = (marks[c].to_numpy() for c in ("doc", "digest", "at"))
+    group = np.concatenate([[0], np.cumsum(digest[1:] != digest[:-1])])
+    by_doc = np.lexsort((doc, group))
+    heads = by_doc[np.searchsorted(group, np.arange(group[-1] + 1))][group]
+    every = np.arange(len(doc))
+    left, right = np.concatenate([every[:-1], heads]), np.concatenate([every[1:], every])
+    apart = (group[left] == group[right]) & (doc[left] != doc[right])
+    left, right = left[apart], right[apart]
+    first, later = np.where(doc[left] < doc[right], (left, right), (right, left))
+    before, after = (_Sides(marks[c]).common(first, later) for c in ("before", "after"))
+
+    # The later document's match is the longest, and lies in an earlier one as a whole.
+    order = np.lexsort((doc[first], -before - after, later))
+    order = order[np.append(True, later[order][1:] != later[order][:-1])] if len(order) else order
+    found = np.full((2, len(doc)), -1)
+    found[:, later[order]] = before[order], after[order]
+    # An earlier one keeps what any other has in common with it.
+    most = np.full((2, len(doc)), -1)
+    np.maximum.at(most[0], first, before)
+    np.maximum.at(most[1], first, after)
+    own = np.flatnonzero((most > found).any(axis=0))
+    rows = np.concatenate([later[order], own])
+    return pd.DataFrame({
+        "row": marks["row"].to_numpy()[rows], "doc": doc[rows],
+        "start": at[rows] - np.concatenate([before[order], most[0][own]]),
+        "end": at[rows] + GRAM + np.concatenate([after[order], most[1][own]]),
+        "first": np.concatenate([doc[first[order]], doc[own]])})
+
+
+def _matches(marks: DataFrame) -> DataFrame:
+    """``(row, doc, start, end, first)``: what each mark and the bytes around it have in common with
+    document ``first``, or, if that is ``doc``, with later ones."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            batch = pd.concat([held, batch], ignore_index=True)
+            yield compare_marks(batch)
+            # The group may go on, so its first document's mark and its last one meet what follows.
+            last = batch[batch["digest"] == batch["digest"].iloc[-1]]
+            held = last.loc[sorted({last["doc"].idxmin(), last.index[-1]})]
+
+    return (marks.repartition("digest").sortWithinPartitions("digest", "after", "doc")
+            .mapInPandas(compare, "row long, doc long, start int, end int, first long"))
 
 
 def join_matches(doc: int, start: np.ndarray, end: np.ndarray, first: np.ndarray,

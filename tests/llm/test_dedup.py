@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from coedit.llm import exact_dedup, passages, simhash
@@ -125,6 +126,34 @@ def test_every_shared_passage_is_found_to_its_ends(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+@pytest.mark.parametrize("batch", [10_000, 3])
+def test_a_passage_is_found_whoever_has_a_part_of_it_first(spark, batch):
+    rng = random.Random(4)
+
+    def letters(n):
+        return "".join(rng.choice("abcdefghij ") for _ in range(n))
+
+    # Made-up texts: the first document has only the middle of what later ones share.
+    rows, want = [], set()
+    for i in range(0, 200, 5):
+        shared = letters(170)
+        texts = [letters(90) + shared[40:130] + letters(80), "1" + shared + "2" + letters(20),
+                 letters(50) + shared[20:110] + letters(9), "3" + shared + "4", letters(300)]
+        rows += [(i + j, t) for j, t in enumerate(texts)]
+        want |= {(i + 1, 1, 171), (i + 3, 1, 171)}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spans = {}
+    for r in found:
+        start, end = spans.get(r["doc_id"], (r["start"], r["end"]))
+        spans[r["doc_id"]] = min(start, r["start"]), max(end, r["end"])
+    assert {(i, *s) for i, s in spans.items()} == want
+    assert {r["doc_id"] % 5 for r in found if r["removed"]} == {3}
+
+
 def test_digest_reads_white_space_runs_as_one_space(spark):
     row = spark.range(1).select(*[exact_dedup.text_digest(F.lit(t)) for t in
                                   ("a b", "a \t\n b", "a b")]).first()

@@ -60,15 +60,15 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     """Encodes every text, appends ``end_id`` and writes a store at ``path``.
 
     Documents go in ascending order of ``key``, null first, repeated keys in
-    order of their texts' hashes.  A null text is empty.  The dictionary
-    learns from at most ``SAMPLE_ROWS`` documents of up to ``SAMPLE_CHARS``
-    characters, chosen by hash.
+    an order that depends on their texts only.  A null text is empty.  The
+    dictionary learns from those of ``SAMPLE_ROWS`` documents, chosen by hash,
+    that have up to ``SAMPLE_CHARS`` characters.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     width = 2 if TextEncoder.load(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else 4
-    short = rows.where(F.length("text") <= SAMPLE_CHARS)
-    sample = hash_sample(short, SAMPLE_ROWS, "key", "text").select("text").collect()
+    sample = (hash_sample(rows, SAMPLE_ROWS, "key", "text").where(F.length("text") <= SAMPLE_CHARS)
+              .select("text").collect())
     dictionary = train_dictionary([ids.astype(f"<u{width}").tobytes() for ids in
                                    encode_texts(tokenizer, [r["text"] for r in sample], end_id)])
     digest = hashlib.sha256(dictionary).hexdigest()
@@ -77,7 +77,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         .coalesce(1).write.parquet(f"{path}/dictionary")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        compressor = zstandard.ZstdCompressor(level=3, **_frames(dictionary))
+        compressor = zstandard.ZstdCompressor(level=1, **_frames(dictionary))
         part, place = TaskContext.get().partitionId(), 0
         keys, counts, frames, held = [], [], [], 0
 
@@ -108,9 +108,10 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         T.StructField("counts", T.ArrayType(T.LongType())),
         T.StructField("offsets", T.ArrayType(T.LongType())),
         T.StructField("frames", T.BinaryType()), T.StructField("dictionary_hash", T.StringType())])
-    order = [F.col("key").asc_nulls_first(), F.xxhash64("text").asc()]
+    # The start of a text is enough to deal a repeated key to several tasks.
+    order = [F.col("key").asc_nulls_first(), F.xxhash64(F.left("text", F.lit(64))).asc()]
     (rows.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
-     .sortWithinPartitions(*order).mapInPandas(write, schema)
+     .sortWithinPartitions(*order, "text").mapInPandas(write, schema)
      .withColumns({"first_key": F.array_min("keys"), "last_key": F.array_max("keys")})
      .write.option("compression", "none").parquet(f"{path}/blocks"))
 

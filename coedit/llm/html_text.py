@@ -1,10 +1,13 @@
 """Main text of web pages by removing each site's template.
 
 What a site repeats on its pages is not the article.  Every element subtree
-is hashed by its text, Spark counts on how many pages of a host each hash
-occurs, and subtrees that recur on many pages of a host are deleted.  Markup
-that says what it is (navigation, forms, adverts, comments and the like) goes
-first, as a page may be the only one of its host.
+is hashed by its text, menus and footers included, Spark counts on how many
+pages of a host each hash occurs, and subtrees that recur on many pages of a
+host are deleted.  What a site words anew on every page, or a host with few
+pages, leaves no count to go by; there the markup decides that says what it
+is (navigation, forms, adverts, comments and the like).
+
+Tags are read as browsers read them, in time linear in the page's length.
 """
 
 from __future__ import annotations
@@ -12,6 +15,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from functools import lru_cache
+from itertools import accumulate
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -25,35 +31,75 @@ MIN_PAGES = 10
 # Low, as each section or design of a large host has a template of its own.
 MIN_SHARE = 0.02
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|</?([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-                    re.S)
+# A quote opens a value only after "=".  What is not closed runs to the end of the page, so no
+# attempt to match is ever given up after a long way.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*>?
+                        |<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))*+)>?""",
+                    re.S | re.X)
 _HINTS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "xmp"}
+_NAME_PARTS = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
+_RAW = {"script", "style", "textarea", "title", "iframe", "xmp"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark "
               "q s samp small span strike strong sub sup time tt u var".split())
-_DROPPED = set("head nav footer aside form button select menu dialog object canvas audio "
-               "video".split())
-# Classes, ids and roles that mark what is not the article.
+_DROPPED = set("head nav footer aside button select menu dialog object canvas audio video "
+               "noscript template svg".split())
+# Classes, ids and roles that mark what is not the article, alone or with words for a place or part.
 _DROPPED_HINTS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments "
-                     "complementary contentinfo cookie cookies footer menu nav navbar navigation "
+                     "complementary contentinfo cookie cookies disqus footer menu nav navbar navigation "
                      "newsletter notice popup promo related share sidebar social sponsored "
                      "subscribe".split())
+_PART_WORDS = set("area article bar block body bottom box buttons container form global item items left "
+                  "links list main page panel post primary right secondary section site slot thread "
+                  "top unit widget wrap wrapper".split())
 _MAIN = {"article", "main"}
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # An element that one of these follows has ended, if its end tag is left out.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_PRIME = (1 << 61) - 1
+_BASE = 0x1F3D5B79A2C4E687
+
+
+@lru_cache(1 << 14)
+def _speaks_against(name: str) -> bool:
+    """Whether a class, id or role names what is not the article: ``comment-list``, not ``no-comments``."""
+    if name.lower() in _DROPPED_HINTS:
+        return True
+    parts = [p.lower() for p in _NAME_PARTS.split(name) if p and not p.isdigit()]
+    return (not _DROPPED_HINTS.isdisjoint(parts)
+            and all(p in _DROPPED_HINTS or p in _PART_WORDS for p in parts))
 
 
 def _is_hinted(tag: str, attributes: str) -> bool:
-    """Whether a whole class, id or role says that the element is not the article."""
-    if tag in _MAIN or tag in ("html", "body"):
+    """Whether a class, id or role says that the element is not the article."""
+    if not attributes or tag in _MAIN or tag in ("html", "body"):
         return False
     # The id of a heading names its section.
-    return any(not _DROPPED_HINTS.isdisjoint(value.strip("\"'").lower().split())
-               for name, value in _HINTS.findall(attributes)
-               if tag not in _HEADINGS or name.lower() != "id")
+    return any(_speaks_against(word) for name, value in _HINTS.findall(attributes)
+               if tag not in _HEADINGS or name.lower() != "id"
+               for word in value.strip("\"'").split())
+
+
+class _Element(NamedTuple):
+    tag: str
+    first: int
+    # Inside what never holds the article, such as a menu.
+    dropped: bool
+    # The number of the outermost article or main element around it, 0 for none.
+    main: int
+    # How many elements inside would show that this one is a frame around the article, counted
+    # from the start of the page; -1 if nothing speaks against it.
+    frames: int
+
+
+def _covered(ranges: list[tuple[int, int]], size: int) -> list[bool]:
+    """Which of ``size`` places lie in any of the ranges."""
+    steps = [0] * (size + 1)
+    for first, last in ranges:
+        steps[first] += 1
+        steps[last] -= 1
+    return [depth > 0 for depth in accumulate(steps[:size])]
 
 
 class _Page:
@@ -61,84 +107,96 @@ class _Page:
 
     def __init__(self, source: str):
         self.blocks: list[str] = []
-        # The number of the outermost article or main element around each block, 0 for none.
         self.in_main: list[int] = []
+        # (hash, first block, end) of every element with text.
         self.subtrees: list[tuple[int, int, int]] = []
-        # (tag, first block, dropped, in main content)
-        self.open: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
-        # For each open element that a hint speaks against: (depth, first subtree, main elements before).
-        self.hinted: list[tuple[int, int, int]] = []
-        self.mains = 0
+        # Hashes of the first blocks together, so that a subtree's hash takes no pass over its text.
+        self.hashed, self.powers = [0], [1]
+        # Blocks of elements whose markup says that they are not the article.
+        self.unwanted: list[tuple[int, int]] = []
+        self.open = [_Element("", 0, False, 0, -1)]
+        self.open_tags = Counter([""])
+        self.mains = self.titles = 0
         self.parts: list[str] = []
         at = 0
         while found := _TOKEN.search(source, at):
             self.parts.append(source[at:found.start()])
             at = found.end()
-            if not found[1]:
+            if not found[2]:
                 continue
-            tag = found[1].lower()
-            if found[0][1] == "/":
+            tag = found[2].lower()
+            if found[1]:
                 self._end(tag)
             elif tag in _RAW:
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
+                end = re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.I).search(source, at)
                 at = end.end() if end else len(source)
             elif tag == "br":
                 self.parts.append(" ")
-            elif tag not in _VOID:
-                self._start(tag, found[2])
+            elif tag not in _VOID and not (tag == "svg" and found[3].endswith("/")):
+                self._start(tag, found[3])
         self.parts.append(source[at:])
         while self.open:
             self._close()
+        self.is_unwanted = _covered(self.unwanted, len(self.blocks))
 
     def _flush(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
         self.parts = []
-        if text and not self.open[-1][2]:
+        if text:
             self.blocks.append(text)
-            self.in_main.append(self.open[-1][3])
+            self.in_main.append(self.open[-1].main)
+            digest = xxhash.xxh64_intdigest(text.encode("utf-8", "replace"))
+            self.hashed.append((self.hashed[-1] * _BASE + digest) % _PRIME)
+            self.powers.append(self.powers[-1] * _BASE % _PRIME)
 
     def _start(self, tag: str, attributes: str) -> None:
-        _, _, dropped, main = self.open[-1]
         hinted = _is_hinted(tag, attributes)
-        if tag in _INLINE and not hinted:
+        # Inside an element of its own name, an inline element counts, so that its end tag is its own.
+        if tag in _INLINE and not hinted and not self.open_tags[tag]:
             return
         self._flush()
         closes = _SIBLINGS.get(tag, set()) | {"p"}
-        if self.open[-1][0] in closes:
+        while self.open[-1].tag in closes or self.open[-1].tag == "head" and tag not in _DROPPED:
             self._close()
-            _, _, dropped, main = self.open[-1]
-        dropped = dropped or tag in _DROPPED or tag == "header" and not main
-        if hinted:
-            self.hinted.append((len(self.open), len(self.subtrees), self.mains))
-        self.mains += tag in _MAIN and not dropped
-        self.open.append((tag, len(self.blocks), dropped, main or (self.mains if tag in _MAIN else 0)))
+        around = self.open[-1]
+        dropped = around.dropped or tag in _DROPPED or tag == "header" and not around.main
+        if tag in _MAIN and not dropped:
+            self.mains += 1
+        self.titles += tag == "h1"
+        frames = (self.mains + self.titles if tag == "form" else self.mains if hinted else -1)
+        main = around.main or (self.mains if tag in _MAIN and not dropped else 0)
+        self.open.append(_Element(tag, len(self.blocks), dropped, main, frames))
+        self.open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
-        if any(tag == o[0] for o in self.open):
-            while self.open[-1][0] != tag:
+        if self.open_tags[tag]:
+            while self.open[-1].tag != tag:
                 self._close()
             self._close()
 
     def _close(self) -> None:
         self._flush()
-        tag, first, dropped, _ = self.open.pop()
-        if self.hinted and self.hinted[-1][0] == len(self.open):
-            _, subtree, mains = self.hinted.pop()
-            # What has an article inside is a frame around it, whatever its name.
-            if mains == self.mains:
-                del self.blocks[first:], self.in_main[first:], self.subtrees[subtree:]
+        tag, first, dropped, _, frames = self.open.pop()
+        self.open_tags[tag] -= 1
         last = len(self.blocks)
-        if tag and not dropped and last > first:
-            digest = xxhash.xxh64_intdigest("\n".join(self.blocks[first:last]).encode("utf-8", "replace"))
-            self.subtrees.append((digest - (1 << 63), first, last))
+        if not tag or last == first:
+            return
+        # What has an article inside is a frame around it, whatever its name; so is a form
+        # around the page's title.
+        inside = self.mains + self.titles if tag == "form" else self.mains
+        if dropped or frames == inside:
+            self.unwanted.append((first, last))
+        whole = (self.hashed[last] - self.hashed[first] * self.powers[last - first]) % _PRIME
+        self.subtrees.append((whole, first, last))
 
 
 def subtree_hashes(source: str | None) -> list[int]:
-    """The hash of a page's whole text, then those of its subtrees with text outside the article."""
+    """The hash of a page's wanted text, then those of its subtrees with text outside the article."""
     page = _Page(source or "")
-    whole = xxhash.xxh64_intdigest("\n".join(page.blocks).encode("utf-8", "replace")) - (1 << 63)
-    return [whole, *sorted({h for h, first, last in page.subtrees
-                            if not all(page.in_main[first:last])})]
+    wanted = "\n".join(b for b, unwanted in zip(page.blocks, page.is_unwanted) if not unwanted)
+    outside = [0, *accumulate(not main for main in page.in_main)]
+    return [xxhash.xxh64_intdigest(wanted.encode("utf-8", "replace")) >> 1,
+            *sorted({h for h, first, last in page.subtrees if outside[last] > outside[first]})]
 
 
 def main_text(source: str | None, template: set[int]) -> str:
@@ -148,15 +206,16 @@ def main_text(source: str | None, template: set[int]) -> str:
     such element holds most of the text, what is outside them is left out.
     """
     page = _Page(source or "")
-    gone = {i for h, first, last in page.subtrees if h in template for i in range(first, last)
-            if not page.in_main[i]}
+    recurs = _covered([(first, last) for h, first, last in page.subtrees if h in template],
+                      len(page.blocks))
+    kept = [(block, main) for block, main, unwanted, template_text
+            in zip(page.blocks, page.in_main, page.is_unwanted, recurs)
+            if not unwanted and (main or not template_text)]
     sizes = Counter()
-    for i, block in enumerate(page.blocks):
-        if i not in gone:
-            sizes[page.in_main[i]] += len(block)
+    for block, main in kept:
+        sizes[main] += len(block)
     only_main = any(2 * size > sizes.total() for main, size in sizes.items() if main)
-    return "\n".join(b for i, b in enumerate(page.blocks)
-                     if i not in gone and (page.in_main[i] or not only_main))
+    return "\n".join(block for block, main in kept if main or not only_main)
 
 
 def extract_text(pages: DataFrame, page: str = "html", url: str = "url", name: str = "text",

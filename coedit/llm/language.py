@@ -9,6 +9,7 @@ surroundings while a quoted passage gets a span of its own.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,11 +34,20 @@ _SCRIPTS = np.zeros(256, np.int8)
 for _number, (_first, _last) in enumerate(_SCRIPT_STARTS):
     _SCRIPTS[_first:_last + 1] = _number
 _SCRIPTS[0xC3:0xCD] = 0
+# Latin and Greek letters with several accents share a first byte with scripts of South Asia.
+_ACCENTED = np.full(256, _SCRIPTS[0xE1])
+_ACCENTED[0xB8:0xBC], _ACCENTED[0xBC:0xC0] = 0, 1
+
+# Quotes, dashes, signs and pictures beyond ASCII belong to no script.  Accents that stand alone and
+# joiners are part of words.
+_SIGNS = re.compile("[\x80-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\xD7\xF7\u2000-\u200B\u200E-\u2BFF\u2E00-\u2E7F"
+                    "\u3000-\u3004\u3007-\u3020\u3030\u3036-\u303F\uFE10-\uFE1F\uFE30-\uFE6F\uFF00-\uFF20"
+                    "\uFF3B-\uFF40\uFF5B-\uFF65\uFFE0-\uFFFF\U0001F000-\U0001FAFF]+")
 
 
 def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """N-gram slots, the word of each, and the script and text of every word."""
-    chars, of_text = text_chars(texts, digits=False)
+    chars, of_text = text_chars([t if t.isascii() else _SIGNS.sub(" ", t) for t in texts], digits=False)
     starts = np.flatnonzero((chars[1:] != SPACE) & (chars[:-1] == SPACE)) + 1
     if not len(starts):
         empty = np.zeros(0, np.int64)
@@ -45,7 +55,10 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     slots, at = ngrams(chars, NGRAMS)
     # An n-gram has no space inside, so its second byte lies in its word.
     word = np.searchsorted(starts, at + 1, "right") - 1
-    return slots, word, np.maximum.reduceat(_SCRIPTS[chars], starts), of_text[starts]
+    scripts = _SCRIPTS[chars]
+    mixed = np.flatnonzero(chars == 0xE1)
+    scripts[mixed] = _ACCENTED[chars[mixed + 1]]
+    return slots, word, np.maximum.reduceat(scripts, starts), of_text[starts]
 
 
 @dataclass
@@ -57,11 +70,21 @@ class LanguageModel:
     scripts: np.ndarray
 
     def word_scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Score of every word by language, and the text of every word."""
+        """Score of every word by language, and the text of every word.
+
+        A word is scored only for languages written in its script, or for all
+        if none is.
+        """
         slots, word, script, of_text = _words(texts)
-        scores = np.stack([np.bincount(word, row[slots], len(of_text)) for row in self.table], 1)
         allowed = self.scripts.T[script]
         allowed |= ~allowed.any(axis=1, keepdims=True)
+        scores = np.zeros(allowed.shape)
+        for i, row in enumerate(self.table):
+            mine, of = slots, word
+            if not allowed[:, i].all():
+                candidate = allowed[word, i]
+                mine, of = slots[candidate], word[candidate]
+            scores[:, i] = np.bincount(of, row[mine], len(of_text))
         return np.where(allowed, scores, scores.min(initial=0) - 100.0), of_text
 
 

@@ -63,8 +63,8 @@ def _assign_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 def _route(queries: DataFrame, pivots: np.ndarray, nearest: dict[int, list[float]],
-           radius: dict[int, float], chunks: dict[int, int], k: int) -> DataFrame:
-    """A row ``(id, v, cell, chunk)`` for every chunk that may hold one of a query's k best."""
+           radius: dict[int, float], k: int) -> DataFrame:
+    """``(id, v, cells)``: the cells that may hold one of a query's k best."""
     cells = np.array(sorted(radius))
     radii = np.array([radius[c] for c in cells])
     at = np.array([i for i, c in enumerate(cells) for _ in nearest[c]], int)
@@ -83,16 +83,39 @@ def _route(queries: DataFrame, pivots: np.ndarray, nearest: dict[int, list[float
                        else np.full(len(q), -np.inf))
                 best = centre + length * radii
                 slack = 1e-9 * (1 + np.abs(best))
-                who, where = np.nonzero(best + slack >= bar[:, None])
-                repeat = np.array([chunks[c] for c in cells])[where]
-                who, where = np.repeat(who, repeat), np.repeat(where, repeat)
-                ends = np.cumsum(repeat)
-                yield pd.DataFrame({
-                    "id": part["id"].to_numpy()[who], "v": part["v"].to_numpy()[who],
-                    "cell": cells[where],
-                    "chunk": np.arange(len(who)) - np.repeat(ends - repeat, repeat)})
+                reached = best + slack >= bar[:, None]
+                yield pd.DataFrame({"id": part["id"], "v": part["v"],
+                                    "cells": [cells[row].tolist() for row in reached]})
 
-    return queries.mapInPandas(route, "id long, v binary, cell int, chunk int")
+    return queries.mapInPandas(route, "id long, v binary, cells array<int>")
+
+
+def _replicated(placed: DataFrame, routed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Queries and data as ``(id, v, cell, chunk, part)``, each row where the other side needs it.
+
+    A cell's data is cut into chunks and the queries that reach it into parts.
+    Queries go to every chunk of the cell and data to every part, so a cell
+    that few queries reach sends its data once, and one that none reaches not
+    at all.
+    """
+    reaching = routed.withColumn("cell", F.explode("cells")).drop("cells")
+    # One row per cell, so at most one per pivot.
+    sizes = cut_lineage(
+        placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / CHUNK_ROWS).alias("chunks"))
+        .join(reaching.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / QUERY_PART_ROWS).alias("parts")),
+              "cell"), "cell-sizes")
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    columns = ["id", "v", "cell", "chunk", "part"]
+    return (reaching.join(F.broadcast(sizes), "cell").withColumn("part", own("parts"))
+            .withColumn("chunk", every("chunks")).select(columns),
+            placed.join(F.broadcast(sizes), "cell").withColumn("chunk", own("chunks"))
+            .withColumn("part", every("parts")).select(columns))
 
 
 def _solve(k: int):
@@ -129,14 +152,13 @@ def _solve(k: int):
 def top_matches(vectors: DataFrame, wanted: Column, k: int = 5) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the k highest inner products of each query.
 
-    ``vectors`` is ``(id, v)`` with whole numbers as doubles and unique ids;
-    shorter vectors count as filled up with zeros.  Rows for which ``wanted``
-    holds are the queries, and every other row is a candidate.  Ties go to the
-    smaller id.  A query with fewer candidates gets them all; without any
-    vector the result is empty.
+    ``vectors`` is ``(id, v)`` with whole numbers as doubles.  An id names one
+    vector, and rows that repeat it count once; shorter vectors count as filled
+    up with zeros.  Rows for which ``wanted`` holds are the queries, and every
+    other row is a candidate.  Ties go to the smaller id.  A query with fewer
+    candidates gets them all; without any vector the result is empty.
     """
-    spark = vectors.sparkSession
-    vectors = cut_lineage(vectors.select("id", "v", wanted.alias("wanted")), "vectors")
+    vectors = cut_lineage(vectors.select("id", "v", wanted.alias("wanted")).distinct(), "vectors")
     size = vectors.agg(F.max(F.size("v")).alias("n"), F.count(F.lit(1)).alias("rows")).first()
     width = max(size["n"] or 0, 1)
     sample = hash_sample(vectors, min(max(int(size["rows"] ** 0.5 / 4), 16), MAX_PIVOTS), "id")
@@ -150,20 +172,11 @@ def top_matches(vectors: DataFrame, wanted: Column, k: int = 5) -> DataFrame:
     nearest: dict[int, list[float]] = {}
     for r in placed.withColumn("n", place).where(F.col("n") <= k + 1).collect():
         nearest.setdefault(r["cell"], []).append(r["distance"])
-    totals = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"),
-                                        F.max("distance").alias("radius"),
-                                        F.count_if("wanted").alias("queries")).collect()
-    chunks = {r["cell"]: -(-r["rows"] // CHUNK_ROWS) for r in totals}
-    parts = -(-sum(r["queries"] for r in totals) // QUERY_PART_ROWS) or 1
-
-    routed = _route(placed.where("wanted").select("id", "v"), pivots, nearest,
-                    {r["cell"]: r["radius"] for r in totals}, chunks, k)
-    routed = routed.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-    sizes = spark.createDataFrame(list(chunks.items()) or [(0, 1)], "cell int, chunks int")
-    data = (placed.join(F.broadcast(sizes), "cell")
-            .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-            .select("id", "v", "cell", "chunk", "part"))
+    radius = {r["cell"]: r["radius"] for r in
+              placed.groupBy("cell").agg(F.max("distance").alias("radius")).collect()}
+    routed = cut_lineage(_route(placed.where("wanted").select("id", "v"), pivots, nearest, radius, k),
+                         "routes")
+    routed, data = _replicated(placed, routed)
     keys = ["cell", "chunk", "part"]
     partial = routed.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInPandas(
         _solve(k), "query_id long, vec_id long, score long")

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,7 +116,7 @@ def pack_group(sizes: list[int], capacity: int) -> list[list[Piece]]:
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text",
                    key: str = "doc_id", capacity: int = 2048, seed: int = 5,
-                   group_tokens: int = 4_000_000) -> DataFrame:
+                   group_tokens: int = 4_000_000, place: Column | None = None) -> DataFrame:
     """One row per piece: ``(key, start, length, doc_tokens, sequence_id, offset, ids)``.
 
     A document is the ids of its ``text`` by the tokenizer file, then
@@ -125,6 +125,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, text: str = "te
     sequence, and ``ids`` holds the piece as little-endian unsigned 32-bit
     integers.  ``sequence_id`` is unique in the result.  Rows that repeat a
     key are documents of their own.  An empty input gives an empty result.
+
+    Equal rows go to the same group, and so often to the same sequence, unless
+    ``place`` tells them apart.  It must be the same when a lost task runs
+    again: a column, or the number of a row in a written table.
     """
     kind = docs.schema[key].dataType
 
@@ -162,7 +166,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, text: str = "te
     schema = T.StructType([T.StructField("key", kind),
                            *[T.StructField(n, T.LongType()) for n in names[1:-1]],
                            T.StructField("ids", T.BinaryType())])
-    order = F.xxhash64(F.lit(seed), "key", "text")
-    dealt = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    return (dealt.withColumn("deal", order).repartition("deal").sortWithinPartitions("deal")
+    order = F.xxhash64(F.lit(seed), "key", "text", "place")
+    dealt = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"),
+                        (F.lit(None) if place is None else place).cast("string").alias("place"))
+    return (dealt.withColumn("deal", order).drop("place").repartition("deal").sortWithinPartitions("deal")
             .mapInPandas(pack, schema).withColumnRenamed("key", key))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import time
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -65,6 +67,18 @@ def test_packed_ids_are_the_texts(odd_docs, no_docs):
     assert packing.pack_documents(no_docs, TOKENIZER, 2).count() == 0
 
 
+def test_copies_with_places_of_their_own_are_spread(spark):
+    rows = [(i, f"text {i} " + "word " * (i % 50), copy) for i in range(200) for copy in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy int")
+
+    def together(place):
+        pieces = packing.pack_documents(docs, TOKENIZER, 2, capacity=256, group_tokens=1500, place=place)
+        return pieces.groupBy("doc_id", "sequence_id").count().where("count > 1").count()
+
+    # With about 11 groups, two copies meet in one by chance only.
+    assert 3 * together(F.col("copy")) < together(None)
+
+
 def test_token_store_round_trip(spark, odd_docs, no_docs, scratch):
     token_store.write_token_store(odd_docs, scratch + "/store", TOKENIZER, 2, block_tokens=20)
     back = token_store.read_token_store(spark, scratch + "/store").orderBy("start").collect()
@@ -129,6 +143,57 @@ def test_teasers_do_not_hide_a_story_outside_them():
     assert html_text.main_text(f"<div>Aside</div><main>{story}</main>", set()) == story.strip()
 
 
+def test_markup_is_read_as_browsers_read_it():
+    for page, text in (
+            # The whole page in a form, as some web frameworks write it.
+            ("<form><ul class=menu><li>m</ul><article><p>Story</p></article></form>", "Story"),
+            ("<form><h1>Title</h1><div>Story</div></form>", "Title\nStory"),
+            ("<p>Story</p><form><p>Your name</p></form>", "Story"),
+            ("<p>Story <span class=ad>Buy <span>now</span> today</span></p>", "Story"),
+            ("<article>Story<ul class='comment-list'><li>c</ul><div id=comments-section>c</div></article>",
+             "Story"),
+            ("<p title=don't>Story</p><p>isn't over</p>", "Story\nisn't over"),
+            ("<head><title>t</title><body><p>Story</p>", "Story"),
+            ("<svg/><p>Story</p><li class=ad><p>Buy<li>More", "Story\nMore"),
+            ("<p>Story</p><a href='never closed", "Story")):
+        assert html_text.main_text(page, set()) == text, page
+
+
+def test_broken_pages_take_linear_time():
+    for part in ("<a ", "<!", "<a x='", "<div>x", "<span class=ad><span>y", "</script"):
+        start = time.perf_counter()
+        html_text.subtree_hashes(part * (1_000_000 // len(part)))
+        assert time.perf_counter() - start < 20, part
+
+
+def test_template_is_what_a_count_of_subtrees_finds(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(300):
+        lines = [f"line {int(rng.paretovariate(0.7))}" for _ in range(6)] + [f"story {i}"]
+        rows.append((i, f"https://{'ab'[i % 3 == 0]}.example/{i}", lines))
+    count = Counter((url[8], line) for _, url, lines in rows for line in set(lines))
+    pages = Counter(url[8] for _, url, _ in rows)
+    want = {i: "\n".join(x for x in lines if count[url[8], x] < max(10, 0.02 * pages[url[8]]))
+            for i, url, lines in rows}
+    # The second column has the name of one that the operator adds.
+    df = spark.createDataFrame([(i, "x", url, "".join(f"<div>{x}</div>" for x in lines))
+                                for i, url, lines in rows], "page_id long, template string, url string, html string")
+    got = html_text.extract_text(df)
+    assert got.columns == [*df.columns, "text"]
+    assert {r["page_id"]: r["text"] for r in got.collect()} == want
+    assert html_text.extract_text(df.limit(0)).count() == 0
+
+
+def test_quotes_and_dashes_belong_to_no_script(spark):
+    rows = [(i, *(("the cat sat in the house and slept", "en"), ("猫坐在房子里 然后睡着了", "zh"))[i % 2])
+            for i in range(40)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = ["“the” “cat” “sat” “house”", "the cat — the house", "「猫坐在房子里」。", "—"]
+    assert [[s[0] for s in spans] for spans in language.label_spans(model, texts)] == \
+        [["en"], ["en"], ["zh"], []]
+
+
 def test_mixed_text_gets_a_span_per_language(spark):
     # Made-up words: one language with many "th", one with many "sch", one in Cyrillic.
     rng = random.Random(2)
@@ -196,6 +261,24 @@ def test_top_matches_equal_brute_force(spark):
     assert nearest.top_matches(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(i % 9, [float(i % 9), 1.0]) for i in range(60)]
+    got = nearest.top_matches(spark.createDataFrame(rows, "id long, v array<double>"), F.col("id") == 0)
+    assert sorted((r[1], r[2]) for r in got.collect()) == [(i + 1, i + 1) for i in range(5)]
+
+
+def test_vectors_go_only_where_queries_go(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "CHUNK_ROWS", 10)
+    monkeypatch.setattr(nearest, "QUERY_PART_ROWS", 4)
+    # 30 vectors in each of three cells; 12 queries reach the first, 3 the second, none the third.
+    placed = spark.createDataFrame([(i, b"", i % 3) for i in range(90)], "id long, v binary, cell int")
+    routed = spark.createDataFrame([(i, b"", [0, 1] if i < 3 else [0]) for i in range(12)],
+                                   "id long, v binary, cells array<int>")
+    queries, data = nearest._replicated(placed, routed)
+    assert dict(map(tuple, queries.groupBy("cell").count().collect())) == {0: 12 * 3, 1: 3 * 3}
+    assert dict(map(tuple, data.groupBy("cell").count().collect())) == {0: 30 * 3, 1: 30}
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(1, [0.5, 0.25]), (2, None), (3, [None, 1.0]), (4, [float("nan"), 1.0]),
             (5, [float("inf"), 1.0]), (6, [-0.001, 1.0])]

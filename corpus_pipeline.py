@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents that
 go on, in their own columns; the last returns the pieces of the sequences.
 ``run`` writes what a stage returns before the next one reads it.
+
+Null texts count as empty ones, which are all copies of each other.  Of equal
+documents the one with the smallest id stays, a null id last.  A null source
+is a source of its own.  Extra columns go along, whatever their names, up to
+the packing.  An empty table gives empty stages.
 """
 
 from __future__ import annotations
@@ -10,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coedit.llm import exact_dedup, mixing, packing, queries, simhash, toxicity
 from coedit.sources.tables import cut_lineage
@@ -38,8 +44,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents, placed in sequences of 2048."""
-    return packing.pack_documents(docs, queries.tokenizer_file("word_bpe_49k.json"), end_id=1)
+    """Token ids of all documents, placed in sequences of 2048.
+
+    ``docs`` is a written table, whose rows keep their numbers, so these can
+    spread the copies of a document.
+    """
+    return packing.pack_documents(docs, queries.tokenizer_file("word_bpe_49k.json"), end_id=1,
+                                  place=F.monotonically_increasing_id())
 
 
 STAGES: list[tuple[str, Stage]] = [

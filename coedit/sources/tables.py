@@ -3,8 +3,9 @@
 A stage writes into a new ``attempt-*`` folder under its table path and is
 committed once Spark's job commit has left ``_SUCCESS`` there.  A restarted
 job reuses the first committed attempt instead of recomputing it, and never
-sees a half-written one.  Nothing is deleted: an attempt that died stays as
-it was and is ignored.
+sees a half-written one.  Such tables are never deleted: an attempt that died
+stays as it was and is ignored.  Tables that only cut a plan belong to one run
+and go with it if the run is inside :func:`temporary_tables`.
 """
 
 from __future__ import annotations
@@ -12,12 +13,17 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Folders that cut_lineage has made inside the innermost temporary_tables block.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -102,6 +108,26 @@ def stage_table(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     return spark.read.parquet(done)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes, at the end of the block, the tables that :func:`cut_lineage` wrote in it.
+
+    Write a job's result inside the block, as a DataFrame that reads removed
+    tables fails later.  The block removes only folders made in it, each of
+    which has a fresh name, so neither another job nor a restart can need
+    them; stage tables, which a restart reads back, stay.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for folder in made:
+            fs, path = _hadoop_fs(spark, folder)
+            fs.delete(path, True)
+
+
 def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` once to a fresh table in the shared checkpoint folder and reads it back.
 
@@ -112,4 +138,8 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     from coedit.session import work_dir
 
     spark = df.sparkSession
-    return spark.read.parquet(write_table(df, work_dir(spark, f"stage-{name}")))
+    folder = work_dir(spark, f"stage-{name}")
+    made = _made.get()
+    if made is not None:
+        made.append(folder)
+    return spark.read.parquet(write_table(df, folder))

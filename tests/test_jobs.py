@@ -225,3 +225,18 @@ def test_searches_read_the_written_index(spark, scratch, monkeypatch):
     assert rows(search.build_title_index(spark, data, out)) == index
     assert rows(search.autocomplete(spark, data, out_dir=out)) == [(1, 1, 1), (1, 2, 2)]
     assert rows(search.title_search_report(spark, data, out)) == [("alpha", 1, 1, 2)]
+
+
+def test_temporary_tables_go_with_their_block(spark, scratch):
+    kept = tables.cut_lineage(spark.range(5), "kept")
+    with pytest.raises(RuntimeError), tables.temporary_tables(spark):
+        lost = tables.cut_lineage(spark.range(3), "lost")
+        tables.stage_table(spark, f"{scratch}/stage", lambda: lost)
+        with tables.temporary_tables(spark):
+            inner = tables.cut_lineage(spark.range(4), "inner")
+        assert not os.path.exists(inner.inputFiles()[0].removeprefix("file://"))
+        assert lost.count() == 3
+        raise RuntimeError("the job failed")
+    assert not os.path.exists(lost.inputFiles()[0].removeprefix("file://"))
+    # What a restart can read back stays, and so do tables of other runs.
+    assert tables.stage_table(spark, f"{scratch}/stage", lambda: None).count() == 3 and kept.count() == 5

@@ -147,7 +147,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
         seen = np.bincount(script, minlength=scripts.shape[1])
         scripts[i] = seen > 0.01 * max(len(script), 1)
     table = np.log(table / table.sum(axis=1, keepdims=True))
-    return LanguageModel([r["language"] for r in rows], table - table.mean(axis=0), scripts)
+    return LanguageModel([r["language"] for r in rows], table - (table.mean(axis=0) if rows else 0), scripts)
 
 
 def label_spans(model: LanguageModel, texts: list[str],

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coedit.operators import bounded, similarity
+from coedit.sources.tables import cut_lineage
 
 
 def wiki_inputs(spark, pages, rare, busy):
@@ -63,3 +64,35 @@ def test_near_pairs_are_never_summed(spark):
     assert km.where("km < 4999.9").count() == 0
     every = similarity.scored(similarity.pair_products(inputs, inputs)).select("km")
     assert km.count() == every.where("km is null or km >= 5000").count()
+
+
+def test_pairs_are_summed_and_ranked_where_their_page_is(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LEAST_PRODUCTS", 1)
+    inputs = cut_lineage(wiki_inputs(spark, 60, 200, 0), "test-inputs")
+    ranked_pairs = similarity.rank_top(similarity.scored(similarity.summed(similarity.page_products(inputs))), 5)
+    plan = ranked_pairs._jdf.queryExecution().executedPlan().toString()
+    # One exchange makes the contributors' lists and one deals them by page; pairs are never dealt.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "hashpartitioning(page" in plan and "hashpartitioning(neighbor" not in plan
+
+
+def test_cells_of_busy_contributors_are_dealt_before_they_meet(spark, monkeypatch):
+    made = []
+
+    def kept(left, *args):
+        made.append(left.rdd.getNumPartitions())
+        return similarity.pair_products(left, *args)
+
+    monkeypatch.setattr(bounded, "pair_products", kept)
+    bounded.top_pairs(wiki_inputs(spark, 120, 300, 5), 5, many_pages=20, cheap_products=1000)
+    assert made[0] > 20
+
+
+def test_near_and_far_rankings_never_sum_all_pairs(spark, monkeypatch):
+    inputs = wiki_inputs(spark, 120, 300, 5)
+    want = {(r["variant"], r["page"], r["rank"]): r["neighbor"] for r in similarity.rank_near_far(
+        similarity.pairs_from_inputs(inputs), 5, 9000.0).collect()}
+    monkeypatch.setattr(similarity, "pairs_from_inputs", None)
+    got = {(r["variant"], r["page"], r["rank"]): r["neighbor"]
+           for r in bounded.near_and_far(inputs, 5, 9000.0).collect()}
+    assert got == want

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coedit.functions.scalar import pack_neighbor
-from coedit.operators import encoding, export, ingest, search, similarity
+from coedit.operators import bounded, encoding, export, ingest, search, similarity
 from coedit.operators.numbering import frequency_dictionary
 from coedit.plans.frames import DEFAULT_K, DEFAULT_MIN_KM, HistoryFrames
 from coedit.session import work_dir
@@ -157,8 +157,7 @@ def related_pages_full_run(spark: SparkSession, data_dir: str, out_dir: str | No
 
     cells, inv = _weights_stages(spark, out, d, h.center, h.width, identity)
     inputs = stage("pair_inputs", lambda: similarity.pair_inputs(cells, inv, d.pages))
-    ranked = stage("ranked", lambda: similarity.rank_near_far(
-        similarity.pairs_from_inputs(inputs), k, min_km), ["variant"])
+    ranked = stage("ranked", lambda: bounded.near_and_far(inputs, k, min_km), ["variant"])
     codes = stage("codes", lambda: export.log_code_neighbors(ranked))
     max_id = export.largest_id(d.pages)
     near_codes = codes.where(F.col("variant") == "near")

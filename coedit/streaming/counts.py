@@ -22,14 +22,22 @@ from coedit.sources import tables
 from coedit.sources.records import REV_RECORD_SCHEMA
 
 
-def read_history_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """History record files under ``path`` as a stream, a few files per batch.
+# Bytes of new files that one micro-batch reads, at least one file.
+BATCH_BYTES = 1 << 30
+
+
+def read_history_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """History record files under ``path`` as a stream, in batches of ``BATCH_BYTES``.
+
+    Every batch updates all partitions of the state, so many small batches take
+    far longer than a few large ones.  ``files_per_batch`` sets a number of files
+    instead.
 
     ``path`` is the folder new files arrive in; a single file is watched
     through its folder with a filter on its name.
     """
-    reader = (spark.readStream.schema(REV_RECORD_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch))
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(REV_RECORD_SCHEMA).option(*limit)
     if tables.path_is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coedit.plans import jobs, maintenance, related, search
 from coedit.plans.frames import HistoryFrames
 from coedit.sources import tables
+from coedit.streaming import counts
 from coedit.streaming import jobs as streaming
 
 from corpus import write_corpus
@@ -113,6 +114,21 @@ def test_stream_daily_edits_counts_each_revision_once(spark, tiny_dir, scratch):
     assert got.groupBy("rpageid", "day").count().where("count > 1").count() == 0
 
 
+def test_batches_of_a_stream_follow_the_size_of_its_files(spark, tiny_dir, scratch, monkeypatch):
+    source = os.path.join(scratch, "source")
+    spark.read.parquet(os.path.join(tiny_dir, "rev_records.parquet")).repartition(4).write.parquet(source)
+
+    def run(name):
+        out = os.path.join(scratch, name)
+        edits = streaming.stream_daily_page_edits(spark, tiny_dir, out, source)
+        return rows(edits), len(tables.list_dirs(spark, os.path.join(out, "daily_edits_changes")))
+
+    together, batches = run("together")
+    assert batches == 1
+    monkeypatch.setattr(counts, "BATCH_BYTES", 1)
+    assert run("apart") == (together, 4)
+
+
 def test_full_run_writes_every_export(spark, tiny_dir, scratch):
     out = jobs.related_pages_full_run(spark, tiny_dir, scratch)
     assert out.where(F.col("packed") != F.col("neighbor") * 256 + F.col("code")).count() == 0

@@ -96,3 +96,37 @@ def test_near_and_far_rankings_never_sum_all_pairs(spark, monkeypatch):
     got = {(r["variant"], r["page"], r["rank"]): r["neighbor"]
            for r in bounded.near_and_far(inputs, 5, 9000.0).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("min_km", [None, 5000.0])
+def test_pages_known_only_to_busy_contributors_join_few_neighbours(spark, monkeypatch, min_km):
+    # Made-up edits: each page has one of four busy contributors and one of its own.
+    rng = random.Random(4)
+    cells = [(p, u, n) for p in range(1000) for u, n in ((p % 4, rng.randint(1, 3)), (p + 10, rng.randint(1, 10 ** 6)))]
+    weighted = similarity.weighted_cells(counts := spark.createDataFrame(cells, "page int, user int, count int"),
+                                         similarity.user_weight_factors(counts))
+    places = [(p, rng.uniform(-85, 85), rng.uniform(-180, 180)) for p in range(1000)]
+    inputs = cut_lineage(similarity.pair_inputs(
+        weighted, similarity.inverse_norms(weighted.select("page", "user", "weight")),
+        spark.createDataFrame(places, "id int, lat double, lng double")), "test-inputs")
+    pairs = similarity.pairs_from_inputs(inputs)
+    want = ranked(similarity.rank_top(pairs if min_km is None else similarity.far_candidates(pairs, min_km), 5))
+    made = []
+
+    def counted(products):
+        made.append(products.count())
+        return similarity.summed(products)
+
+    monkeypatch.setattr(bounded, "summed", counted)
+    got = ranked(bounded.top_pairs(inputs, 5, min_km, many_pages=20, cheap_products=0))
+    assert {key: row[0] for key, row in got.items()} == {key: row[0] for key, row in want.items()}
+    assert sum(made) < 4 * 250 * 249 / 4
+
+
+def test_some_pages_get_the_same_neighbours_as_among_all(spark):
+    inputs = wiki_inputs(spark, 120, 300, 5)
+    for cheap in (0, 10 ** 9):
+        every = ranked(bounded.top_pairs(inputs, 5, many_pages=20, cheap_products=cheap))
+        some = ranked(bounded.top_pairs(inputs, 5, many_pages=20, cheap_products=cheap,
+                                        sources=F.col("page").between(30, 50)))
+        assert {k: v[0] for k, v in some.items()} == {k: v[0] for k, v in every.items() if 30 <= k[0] <= 50}

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coedit.operators import bounded, similarity
+from coedit.plans import related
 from coedit.sources.tables import cut_lineage
 
 
@@ -130,3 +131,9 @@ def test_some_pages_get_the_same_neighbours_as_among_all(spark):
         some = ranked(bounded.top_pairs(inputs, 5, many_pages=20, cheap_products=cheap,
                                         sources=F.col("page").between(30, 50)))
         assert {k: v[0] for k, v in some.items()} == {k: v[0] for k, v in every.items() if 30 <= k[0] <= 50}
+
+
+@pytest.mark.parametrize("job", [related.approx_top_similar])
+def test_jobs_rank_without_summing_all_pairs(spark, tiny_dir, monkeypatch, job):
+    monkeypatch.setattr(similarity, "pairs_from_inputs", None)
+    assert job(spark, tiny_dir).count() > 0

@@ -197,11 +197,9 @@ def resume_top_similar_in_blocks(spark: SparkSession, data_dir: str, out_dir: st
     parts = []
     for b in range(math.ceil(max_id / size) if max_id else 0):
         lo, hi = b * size + 1, min(max_id, (b + 1) * size)
-        sources = spark.range(lo, hi + 1).select(F.col("id").cast("int").alias("page"))
         path = f"{out}/blocks/block={b:06d}"
-        tables.stage_table(spark, path, lambda s=sources: similarity.rank_top(
-            similarity.pairs_from_inputs(inputs, sources=s), k)
-            .select("page", "rank", "neighbor", "score", "cosine"), identity=identity)
+        tables.stage_table(spark, path, lambda s=F.col("page").between(lo, hi): bounded.top_pairs(
+            inputs, k, sources=s).select("page", "rank", "neighbor", "score", "cosine"), identity=identity)
         parts.append(tables.committed_attempt(spark, path, identity))
 
     def publish():

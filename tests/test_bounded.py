@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coedit.operators import bounded, similarity
-from coedit.plans import related
+from coedit.plans import jobs, related
 from coedit.sources.tables import cut_lineage
 
 
@@ -133,7 +133,7 @@ def test_some_pages_get_the_same_neighbours_as_among_all(spark):
         assert {k: v[0] for k, v in some.items()} == {k: v[0] for k, v in every.items() if 30 <= k[0] <= 50}
 
 
-@pytest.mark.parametrize("job", [related.approx_top_similar])
+@pytest.mark.parametrize("job", [related.approx_top_similar, jobs.resume_top_similar_in_blocks])
 def test_jobs_rank_without_summing_all_pairs(spark, tiny_dir, monkeypatch, job):
     monkeypatch.setattr(similarity, "pairs_from_inputs", None)
     assert job(spark, tiny_dir).count() > 0

@@ -76,18 +76,35 @@ def _prefix_pages(searches: DataFrame, postings: DataFrame) -> DataFrame:
     return tokens.join(postings, "token").select("prefix", "id").distinct()
 
 
+def _rarest_words(longer: DataFrame, postings: DataFrame) -> DataFrame:
+    """``(qkey, prefix, words, term)``: the whole words of each search, and the one in the fewest titles.
+
+    Searches with a word that no title has are left out.
+    """
+    whole = longer.select("qkey", F.col("last").alias("prefix"),
+                          F.array_distinct(F.slice("qt", 1, F.col("m") - 1)).alias("words"))
+    titles = postings.groupBy(F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("_n"))
+    rarest = (whole.select("qkey", F.explode("words").alias("term")).join(titles, "term", "left")
+              .groupBy("qkey").agg(F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), "term")).alias("_rarest"))
+              .where(F.col("_rarest.n") > 0))
+    return whole.join(rarest, "qkey").select("qkey", "prefix", "words", F.col("_rarest.term").alias("term"))
+
+
 def _long_search_pages(searches: DataFrame, postings: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """``(qkey, id)``: all pages that match the searches of two words and more."""
-    longer = searches.where(F.col("m") >= 2)
-    words = longer.select("qkey", "m", F.posexplode(F.slice("qt", 1, F.col("m") - 1))
-                          .alias("qpos", "term"))
-    candidates = (words.join(postings, F.col("term") == F.col("token"))
-                  .groupBy("qkey", "id")
-                  .agg(F.count_distinct("qpos").alias("_got"), F.max("m").alias("m"))
-                  .where(F.col("_got") == F.col("m") - 1)
-                  .select("qkey", "id"))
-    return (candidates.join(longer.select("qkey", F.col("last").alias("prefix")), "qkey")
-            .join(prefixes, ["prefix", "id"], "left_semi").select("qkey", "id"))
+    """``(qkey, id)``: all pages that match the searches of two words and more.
+
+    The rarest whole word and the prefix are sought together, title by title, so
+    a common word costs what its titles hold and not that for every search with it.
+    """
+    longer = _rarest_words(searches.where(F.col("m") >= 2), postings)
+    terms = postings.join(longer.select(F.col("term").alias("token")).distinct(), "token", "left_semi")
+    both = (terms.select("id", F.col("token").alias("term")).join(prefixes, "id")
+            .join(longer, ["term", "prefix"]).select("qkey", "id", "words"))
+    several = F.size("words") > 1
+    titles = postings.groupBy("id").agg(F.collect_set("token").alias("_title"))
+    checked = (both.where(several).join(titles, "id")
+               .where(F.size(F.array_except("words", "_title")) == 0))
+    return both.where(~several).select("qkey", "id").unionByName(checked.select("qkey", "id"))
 
 
 def _first_pages(longer: DataFrame, index: DataFrame, limit: int) -> DataFrame:

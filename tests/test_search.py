@@ -63,3 +63,17 @@ def test_full_searches_read_no_further_blocks(spark, monkeypatch):
     search.autocomplete(queries, index).count()
     assert read[0] == ["la l", "w5 w"]
     assert all(keys == ["w5 w"] for keys in read[1:])
+
+
+def test_searches_start_from_their_rarest_word(spark):
+    # Made-up titles and a long text pasted into the search field.
+    pages = [(i, f"lake town w{i}") for i in range(1, 40)] + [(40, "lake gate")]
+    postings = search.build_title_index(spark.createDataFrame(pages, "id int, title string")).select("token", "id")
+    typed = ["lake town w7 l", "town lake gate t", "lake lake l", "lake town " * 30 + "unknown l"]
+    queries = spark.createDataFrame([(i, "s", t) for i, t in enumerate(typed)],
+                                    "query_id long, session string, typed string")
+    searches = search._distinct_searches(search._logged(queries))
+    got = {r["qkey"]: r["term"] for r in search._rarest_words(searches, postings).collect()}
+    assert got == {typed[0]: "w7", typed[1]: "gate", typed[2]: "lake"}
+    found = {r["search"]: r["pages"] for r in search.search_report(queries, postings).collect()}
+    assert found == {typed[0]: 1, typed[1]: 0, typed[2]: 40, typed[3]: 0}

@@ -77,3 +77,19 @@ def test_searches_start_from_their_rarest_word(spark):
     assert got == {typed[0]: "w7", typed[1]: "gate", typed[2]: "lake"}
     found = {r["search"]: r["pages"] for r in search.search_report(queries, postings).collect()}
     assert found == {typed[0]: 1, typed[1]: 0, typed[2]: 40, typed[3]: 0}
+
+
+def test_common_words_are_answered_from_the_rarest(spark):
+    pages = titles(300)
+    index = search.build_title_index(spark.createDataFrame(pages, "id int, title string"))
+    # Made-up searches, each of common words around another rare one, and one with an unknown word.
+    typed = [f"lake w{i} town l" for i in range(40)] + ["town lake san t", "lake town san unknown l"]
+    queries = spark.createDataFrame([(i, "s", t) for i, t in enumerate(typed)],
+                                    "query_id long, session string, typed string")
+    searches = search._distinct_searches(search._logged(queries))
+    terms = {r["qkey"]: r["term"] for r in search._rarest_words(searches, index.select("token", "id").distinct()).collect()}
+    assert typed[-1] not in terms and not {"lake", "town"} & {terms.get(t) for t in typed[:40]}
+    got = {}
+    for r in search.autocomplete(queries, index).orderBy("rank").collect():
+        got.setdefault(r["query_id"], []).append(r["id"])
+    assert got == {i: a for i, t in enumerate(typed) if (a := answers(pages, t))}

@@ -137,3 +137,21 @@ def test_some_pages_get_the_same_neighbours_as_among_all(spark):
 def test_jobs_rank_without_summing_all_pairs(spark, tiny_dir, monkeypatch, job):
     monkeypatch.setattr(similarity, "pairs_from_inputs", None)
     assert job(spark, tiny_dir).count() > 0
+
+
+def test_near_and_far_rankings_share_their_products(spark, monkeypatch):
+    inputs = cut_lineage(wiki_inputs(spark, 120, 300, 5), "test-inputs")
+    want = {(r["variant"], r["page"], r["rank"]): r["neighbor"] for r in similarity.rank_near_far(
+        similarity.pairs_from_inputs(inputs), 5, 9000.0).collect()}
+    made = []
+
+    def counted(*args):
+        made.append(args)
+        return similarity.page_products(*args)
+
+    monkeypatch.setattr(bounded, "page_products", counted)
+    for cheap in (0, 10 ** 9):
+        made.clear()
+        got = bounded.near_and_far(inputs, 5, 9000.0, many_pages=20, cheap_products=cheap)
+        assert {(r["variant"], r["page"], r["rank"]): r["neighbor"] for r in got.collect()} == want
+        assert len(made) == 1

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coedit.operators import bounded, similarity
-from coedit.plans import jobs, related
+from coedit.plans import jobs, refresh, related, review
 from coedit.sources.tables import cut_lineage
 
 
@@ -155,3 +155,18 @@ def test_near_and_far_rankings_share_their_products(spark, monkeypatch):
         got = bounded.near_and_far(inputs, 5, 9000.0, many_pages=20, cheap_products=cheap)
         assert {(r["variant"], r["page"], r["rank"]): r["neighbor"] for r in got.collect()} == want
         assert len(made) == 1
+
+
+@pytest.mark.parametrize("job, rankings", [
+    (related.pad_slots, 1), (related.unpack_neighbors, 1), (related.rank_slices_export, 1),
+    (related.neighbor_titles_report, 1), (review.page_neighbor_overlap, 1), (refresh.refresh_related_pages, 2)])
+def test_jobs_make_the_products_of_both_rankings_once(spark, tiny_dir, monkeypatch, job, rankings):
+    made = []
+
+    def counted(*args):
+        made.append(args)
+        return similarity.page_products(*args)
+
+    monkeypatch.setattr(bounded, "page_products", counted)
+    job(spark, tiny_dir)
+    assert len(made) == rankings
